@@ -16,7 +16,6 @@ LOSSLESS_CSV = {
     "header": "true",
     "escape": '"',
     "nullValue": NULL_MARKER,
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
