@@ -90,7 +90,7 @@ def read_version(spark: SparkSession, root: str, name: str, fmt: str = "parquet"
     return spark.read.format(fmt).load(f"{root.rstrip('/')}/{dir_name}").select(*CATALOG_COLUMNS)
 
 
-def publish_snapshot(df: DataFrame, root: str, name: str, version: int, keep: int = 2,
+def publish_snapshot(df: DataFrame, root: str, name: str, version: int, keep: int | None = 2,
                      fmt: str = "parquet", replace_partial: bool = False) -> str:
     """Publish rows as committed version ``<name>_<version>`` and retire older versions.
 
@@ -111,7 +111,8 @@ def publish_snapshot(df: DataFrame, root: str, name: str, version: int, keep: in
     df.hint("rebalance").write.mode(mode).format(fmt).save(target)
     if not fs.exists(spark, f"{target}/{SUCCESS}"):
         fs.touch(spark, f"{target}/{SUCCESS}")
-    retire_versions(spark, root, name, keep)
+    if keep is not None:
+        retire_versions(spark, root, name, keep)
     return target
 
 
