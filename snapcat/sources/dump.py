@@ -30,5 +30,12 @@ def read_dump(spark: SparkSession, path: str, sep: str = "\t", quote: str | None
 
 
 def dump_text(df: DataFrame) -> DataFrame:
-    """The 33 dump columns by name, as text, with '' turned into NULL."""
-    return df.select(*[blank_to_null(F.col(c).cast("string")).alias(c) for c in DUMP_COLUMNS])
+    """The 33 dump columns by name, as text, with '' turned into NULL.
+
+    A column the dump does not carry is NULL; extra columns are dropped.
+    """
+    present = set(df.columns)
+    return df.select(*[
+        (blank_to_null(F.col(c).cast("string")) if c in present else F.lit(None).cast("string")).alias(c)
+        for c in DUMP_COLUMNS
+    ])
