@@ -106,7 +106,7 @@ def nutrient_clusters(rows: DataFrame, k: int = 8, seed: int = 7, max_rounds: in
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(vec)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     spark = rows.sparkSession
-    pts = pts.cache()
+    pts = pts.persist()
     try:
         assigned = None
         for _ in range(max_rounds):
@@ -126,7 +126,7 @@ def nutrient_clusters(rows: DataFrame, k: int = 8, seed: int = 7, max_rounds: in
         return _assign(pts, centres).select("code", "cluster").join(F.broadcast(table), "cluster").select(
             "code", "cluster", "c_energy", "c_fat", "c_saturated_fat", "c_carbohydrates", "c_sugars", "c_proteins")
     finally:
-        pass
+        pts.unpersist()
 
 
 def _assign(pts: DataFrame, centres: list[list[float]]) -> DataFrame:

@@ -170,10 +170,11 @@ def approx_top_creators(spark: SparkSession, tables_dir: str, share: float = 0.0
     """Creators with at least ``share`` of the dump's rows, with their row counts.
 
     Counts are exact: a grouped count combines map-side, so a creator holding
-    a large share of the rows costs one partial count per task.
+    a large share of the rows costs one partial count per task.  The total is
+    a row count (answered from Parquet footers) used as a literal threshold.
     """
     dump = inputs.raw_dump(spark, tables_dir)
+    total = dump.count()
     counts = dump.groupBy("creator").agg(F.count(F.lit(1)).alias("est_rows"))
-    total = dump.agg(F.count(F.lit(1)).alias("total"))
-    return (counts.crossJoin(total).filter(F.col("est_rows") >= F.col("total") * share)
+    return (counts.filter(F.col("est_rows") >= F.lit(total * share))
             .select("creator", F.col("est_rows").cast("double").alias("est_rows")))

@@ -50,8 +50,9 @@ def replay_versions(spark: SparkSession, base: DataFrame, landed: DataFrame, wat
     for t in times:
         batch = landed.filter(F.unix_seconds("landed_at") == F.lit(t))
         delta = jobs.staged_rows(batch, w)
-        counts = jobs.merge_counts(prev, delta, spec)
-        target = publish_snapshot(jobs.applied_rows(prev, delta, spec), root, spec.name, t, keep=keep)
+        winners = jobs.materialized_winners(delta, spec)
+        counts = jobs.merge_counts(prev, delta, spec, winners)
+        target = publish_snapshot(jobs.applied_rows(prev, delta, spec, winners), root, spec.name, t, keep=keep)
         out.append((t, counts.rows_after, counts.inserted, counts.updated, counts.untouched))
         prev = spark.read.parquet(target).select(*CATALOG_COLUMNS)
         w = t

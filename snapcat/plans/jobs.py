@@ -60,14 +60,33 @@ def refresh_winners(delta: DataFrame, spec: CatalogSpec = CHOCOLATES_FR) -> Data
     return merge.newest_per_key(segment.require_complete(delta, spec.required), key=spec.key, order=spec.change_column)
 
 
-def applied_rows(base: DataFrame, delta: DataFrame, spec: CatalogSpec = CHOCOLATES_FR) -> DataFrame:
+def applied_rows(base: DataFrame, delta: DataFrame, spec: CatalogSpec = CHOCOLATES_FR,
+                 winners: DataFrame | None = None) -> DataFrame:
     """The next catalog: the base with the delta's complete newest rows upserted."""
-    return merge.upsert(base, refresh_winners(delta, spec), key=spec.key)
+    w = winners if winners is not None else refresh_winners(delta, spec)
+    return merge.upsert(base, w, key=spec.key)
 
 
-def merge_counts(base: DataFrame, delta: DataFrame, spec: CatalogSpec = CHOCOLATES_FR) -> MergeCounts:
+def materialized_winners(delta: DataFrame, spec: CatalogSpec = CHOCOLATES_FR) -> DataFrame:
+    """Newest complete row per code, computed once and checkpointed.
+
+    The winners feed both sides of the upsert (their keys for the anti join,
+    their rows for the union) and the merge counts; checkpointing them into
+    the session's checkpoint folder parses the delta once and cuts its lineage,
+    so a lost executor recomputes from the checkpoint, not from the landing.
+    """
+    fs.scratch_root(delta.sparkSession)
+    return refresh_winners(delta, spec).checkpoint(eager=True)
+
+
+def merge_counts(base: DataFrame, delta: DataFrame, spec: CatalogSpec = CHOCOLATES_FR,
+                 winners: DataFrame | None = None) -> MergeCounts:
     """Counts of applying a delta (one small aggregation job)."""
-    keys = segment.require_complete(delta, spec.required).filter(F.col(spec.key).isNotNull()).select(spec.key).distinct()
+    if winners is not None:
+        keys = winners.select(spec.key)
+    else:
+        keys = (segment.require_complete(delta, spec.required).filter(F.col(spec.key).isNotNull())
+                .select(spec.key).distinct())
     row = merge.merge_report(base, keys, spec.key).first()
     return MergeCounts(**row.asDict())
 
@@ -104,9 +123,10 @@ def run_apply(spark: SparkSession, delta: DataFrame, root: str, as_of: int,
     """
     _, cur_dir = current_version(list_catalog_root(spark, root), spec.name)
     base = spark.read.format(fmt).load(f"{root.rstrip('/')}/{cur_dir}").select(*CATALOG_COLUMNS)
-    counts = merge_counts(base, delta, spec)
+    winners = materialized_winners(delta, spec)
+    counts = merge_counts(base, delta, spec, winners)
     log.info("merge into %s: %s", cur_dir, counts)
-    target = publish_snapshot(applied_rows(base, delta, spec), root, spec.name, as_of, keep=keep, fmt=fmt,
+    target = publish_snapshot(applied_rows(base, delta, spec, winners), root, spec.name, as_of, keep=keep, fmt=fmt,
                               replace_partial=replace_partial)
     return target, counts
 
@@ -187,7 +207,8 @@ def refresh_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole refresh from the landing in one job: the next version's rows."""
     w = inputs.watermark(spark, tables_dir)
     base = inputs.current(spark, tables_dir)
-    return applied_rows(base, staged_rows(inputs.landed(spark, tables_dir), w))
+    delta = staged_rows(inputs.landed(spark, tables_dir), w)
+    return applied_rows(base, delta, winners=materialized_winners(delta))
 
 
 REFRESH_CATALOG_SQL = _apply_sql(f"(SELECT * FROM (SELECT {FLAT_FIELDS} FROM {OBJECTS}) WHERE last_updated_t >= {WATERMARK})")

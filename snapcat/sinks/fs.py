@@ -97,6 +97,7 @@ def scratch_root(spark: SparkSession) -> str:
         import tempfile
 
         root = tempfile.mkdtemp(prefix="snapcat-")
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
