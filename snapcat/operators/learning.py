@@ -11,7 +11,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
-    CountVectorizer, HashingTF, IDF, Imputer, NGram, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler,
+    CountVectorizer, HashingTF, IDF, Imputer, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler,
 )
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -69,14 +69,10 @@ def name_features(dump: DataFrame, tag: str = "en:chocolates") -> DataFrame:
 
 
 def fit_name_classifier(labeled: DataFrame) -> PipelineModel:
-    """Logistic regression on hashed words and character trigrams of the name."""
+    """Logistic regression on the hashed, IDF-weighted words of the name (letters and digits, any script)."""
     stages = [
         RegexTokenizer(inputCol="product_name", outputCol="words", pattern=r"[^\p{L}\p{N}%]+", toLowercase=True),
-        RegexTokenizer(inputCol="product_name", outputCol="chars", pattern="", toLowercase=True, gaps=True),
-        NGram(n=3, inputCol="chars", outputCol="trigrams"),
-        HashingTF(inputCol="words", outputCol="w_tf", numFeatures=1 << 14),
-        HashingTF(inputCol="trigrams", outputCol="t_tf", numFeatures=1 << 14),
-        VectorAssembler(inputCols=["w_tf", "t_tf"], outputCol="tf"),
+        HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50),
     ]
