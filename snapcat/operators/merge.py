@@ -8,7 +8,7 @@ the delta's columns and blanks every product missing from the delta.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapcat.spec import CATALOG_COLUMNS
@@ -31,34 +31,48 @@ def newest_per_key(df: DataFrame, key: str = "code", order: str = "last_updated_
     return best.select(*[(F.col(key) if c == key else F.col(f"w.{c}")).alias(c) for c in columns])
 
 
+def _replicate(n: Column) -> Column:
+    """Explode a row ``n`` times (n >= 1)."""
+    return F.explode(F.array_repeat(F.lit(0), n.cast("int")))
+
+
 def align_on_key(base: DataFrame, delta: DataFrame, key: str = "code") -> DataFrame:
     """Full outer match on the key; NULL keys never match and repeated keys multiply.
 
     Returns the key from whichever side has it, presence flags for both sides
-    and each side's ``last_updated_t``.
+    and each side's ``last_updated_t``.  Each side is first reduced to counts
+    per (key, update time), so a key repeated millions of times enters the join
+    as a handful of rows; matching pairs are multiplied back out afterwards.
     """
-    b = base.select(F.col(key).alias("_bk"), F.col("last_updated_t").alias("base_t"), F.lit(True).alias("_b"))
-    d = delta.select(F.col(key).alias("_dk"), F.col("last_updated_t").alias("delta_t"), F.lit(True).alias("_d"))
+    b = base.groupBy(F.col(key).alias("_bk"), F.col("last_updated_t").alias("base_t")).agg(F.count(F.lit(1)).alias("_bn"))
+    d = delta.groupBy(F.col(key).alias("_dk"), F.col("last_updated_t").alias("delta_t")).agg(F.count(F.lit(1)).alias("_dn"))
     j = b.join(d, F.col("_bk") == F.col("_dk"), "full_outer")
+    n = F.coalesce(F.col("_bn"), F.lit(1)) * F.coalesce(F.col("_dn"), F.lit(1))
     return j.select(
         F.coalesce("_bk", "_dk").alias(key),
-        F.coalesce("_b", F.lit(False)).alias("in_base"),
-        F.coalesce("_d", F.lit(False)).alias("in_delta"),
+        F.col("_bn").isNotNull().alias("in_base"),
+        F.col("_dn").isNotNull().alias("in_delta"),
         "base_t",
         "delta_t",
-    )
+        _replicate(n).alias("_r"),
+    ).drop("_r")
 
 
 def merge_delta_side(base: DataFrame, delta: DataFrame, key: str = "code", columns=CATALOG_COLUMNS) -> DataFrame:
     """The literal historical merge: full outer match on the key, delta columns only.
 
     Matched and delta-only rows carry delta values; a base row without a match
-    becomes a row of NULLs, key included.  Kept to audit old snapshots; new
+    becomes a row of NULLs, key included.  Only the base's row count per key
+    matters, so the base enters the join as one row per key and matched delta
+    rows are repeated that many times.  Kept to audit old snapshots; new
     versions are built with ``upsert``.
     """
-    b = base.select(F.col(key).alias("_bk"))
+    b = base.groupBy(F.col(key).alias("_bk")).agg(F.count(F.lit(1)).alias("_bn"))
     d = delta.select(*columns)
-    return b.join(d, F.col("_bk") == F.col(key), "full_outer").select(*columns)
+    j = b.join(d, F.col("_bk") == F.col(key), "full_outer")
+    matched = F.col(key).isNotNull() | F.col("_bk").isNull()
+    n = F.coalesce(F.col("_bn"), F.lit(1))
+    return j.select(*[F.when(matched, F.col(c)).alias(c) for c in columns], _replicate(n).alias("_r")).drop("_r")
 
 
 def upsert(base: DataFrame, winners: DataFrame, key: str = "code", columns=CATALOG_COLUMNS) -> DataFrame:

@@ -106,16 +106,20 @@ WHERE editor IS NOT NULL GROUP BY editor
 
 
 def freshness_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per landing run: how long after their update the records landed (lower median and maximum)."""
+    """Per landing run: how long after their update the records landed (lower median and maximum).
+
+    The (run, lag) pairs are checkpointed once, since the exact median reads
+    them three times; the median itself never gathers a run in one task.
+    """
+    from snapcat.sinks import fs
+
     df = _landed_fields(spark, tables_dir, "last_updated_t").filter(F.col("last_updated_t").isNotNull())
-    lag = (F.unix_seconds("landed_at") - F.col("last_updated_t")).alias("lag")
-    return df.select("run_id", lag).groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.percentile_disc(F.lit(0.5), F.col("lag").asc()).cast("bigint").alias("median_lag") if hasattr(F, "percentile_disc")
-        else F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lag)").cast("bigint").alias("median_lag"),
-        F.max("lag").alias("max_lag"),
-        F.count_if(F.col("lag") < 0).alias("ahead"),
-    )
+    fs.scratch_root(spark)
+    lags = df.select("run_id", (F.unix_seconds("landed_at") - F.col("last_updated_t")).alias("lag")).checkpoint(eager=True)
+    per_run = lags.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("records"), F.max("lag").alias("max_lag"), F.count_if(F.col("lag") < 0).alias("ahead"))
+    median = ops.exact_lower_quantile(lags, "run_id", "lag", 0.5).withColumnRenamed("quantile", "median_lag")
+    return per_run.join(median, "run_id").select("run_id", "records", "median_lag", "max_lag", "ahead")
 
 
 FRESHNESS_LAG_SQL = f"""

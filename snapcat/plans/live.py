@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,19 +31,16 @@ def land_complete(pages: DataFrame) -> DataFrame:
     )
 
 
-def fetch_feed_live(spark: SparkSession, tables_dir: str, max_retries: int = 3, max_partitions: int = 8) -> DataFrame:
+def fetch_feed_live(spark: SparkSession, tables_dir: str, max_retries: int = 3, parallelism: int = 8) -> DataFrame:
     """Re-run every logged fetch run against its recorded responses, with bounded retries.
 
-    Each run is scanned through the ``paged_search`` source (its pages split
-    over parallel partitions); runs with a page unanswered after the retries
-    land nothing.
+    The searches (one per run) come from the log itself; their pages are
+    fetched by executors, ``parallelism`` tasks at a time, and runs with a page
+    unanswered after the retries land nothing.
     """
     log_path = f"{tables_dir.rstrip('/')}/feed_pages.parquet"
-    runs = [r[0] for r in table(spark, tables_dir, "feed_pages").select("run_id").distinct().orderBy("run_id").collect()]
-    scans = [scan_pages(spark, {"transport": "recorded", "log_path": log_path, "run_id": run,
-                                "max_retries": max_retries, "max_partitions": max_partitions}) for run in runs]
-    if not scans:
-        return land_complete(spark.createDataFrame([], paged.PAGE_SCHEMA))
-    return land_complete(reduce(DataFrame.unionByName, scans))
-
-
+    searches = (table(spark, tables_dir, "feed_pages").groupBy("run_id")
+                .agg(F.first("category_tag").alias("category_tag"), F.first("country_tag").alias("country_tag")))
+    pages = paged.fetch_runs(searches, {"transport": "recorded", "log_path": log_path, "max_retries": max_retries},
+                             parallelism)
+    return land_complete(pages)

@@ -19,7 +19,9 @@ def land_records(records: DataFrame, path: str, run_column: str = "run_id", repl
     """
     objs = rec.json_objects(records)
     lines = objs.select(run_column, F.to_json(F.col(rec.PARSED)).alias("value"))
-    writer = lines.write.mode("overwrite").partitionBy(run_column)
+    # Rebalance by run so each run's files come from few tasks, while AQE still
+    # splits a run that holds a large share of the records.
+    writer = lines.hint("rebalance", run_column).write.mode("overwrite").partitionBy(run_column)
     if replace == "runs":
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.text(path)

@@ -39,12 +39,15 @@ class HttpTransport:
         self.params = {k[len("param."):]: v for k, v in options.items() if k.startswith("param.")}
         self.timeout = float(options.get("timeout", "30"))
 
-    def fetch(self, page: int, attempt: int) -> tuple[int, str | None]:
+    def preload(self, run_ids, pages=None) -> None:
+        return None
+
+    def fetch(self, page: int, attempt: int, run_id: int | None = None, params: dict | None = None):
         import urllib.error
         import urllib.parse
         import urllib.request
 
-        query = urllib.parse.urlencode({**self.params, "page": page})
+        query = urllib.parse.urlencode({**self.params, **(params or {}), "page": page})
         try:
             with urllib.request.urlopen(f"{self.endpoint}?{query}", timeout=self.timeout) as resp:
                 return resp.status, resp.read().decode("utf-8")
@@ -55,35 +58,40 @@ class HttpTransport:
 
 
 class RecordedTransport:
-    """Replays a response log (run_id, page, requested_at, fetch_id, status_code, body) for one run.
+    """Replays a response log (run_id, page, requested_at, fetch_id, status_code, body).
 
     Attempt k of a page gets the k-th logged response of that page in request
-    order; past the log's end the page is unanswered.  Each task reads only its
-    run's rows of the log (Parquet filter pushdown).
+    order; past the log's end the page is unanswered.  A task reads only the
+    log rows of the runs and pages it fetches (Parquet filter pushdown).
     """
 
     def __init__(self, options: dict):
         self.path = options["log_path"]
-        self.run_id = int(options["run_id"])
-        self._pages = None
+        self.run_id = int(options.get("run_id", "0"))
+        self._log: dict[tuple[int, int], list] = {}
+        self._loaded: set[int] = set()
 
-    def _load(self, pages: list[int] | None = None):
+    def preload(self, run_ids, pages=None) -> None:
         import pyarrow.dataset as ds
 
-        filt = ds.field("run_id") == self.run_id
+        runs = sorted({int(r) for r in run_ids} - self._loaded)
+        if not runs:
+            return
+        filt = ds.field("run_id").isin(runs)
         if pages is not None:
-            filt = filt & ds.field("page").isin(pages)
+            filt = filt & ds.field("page").isin(sorted({int(p) for p in pages}))
         table = ds.dataset(self.path, format="parquet").to_table(
-            columns=["page", "requested_at", "fetch_id", "status_code", "body"], filter=filt)
-        log: dict[int, list] = {}
+            columns=["run_id", "page", "requested_at", "fetch_id", "status_code", "body"], filter=filt)
         for r in sorted(table.to_pylist(), key=lambda r: (r["requested_at"], r["fetch_id"])):
-            log.setdefault(int(r["page"]), []).append((int(r["status_code"]), r["body"]))
-        return log
-
-    def fetch(self, page: int, attempt: int) -> tuple[int, str | None]:
-        if self._pages is None:
-            self._pages = self._load()
-        answers = self._pages.get(page, [])
+            self._log.setdefault((int(r["run_id"]), int(r["page"])), []).append((int(r["status_code"]), r["body"]))
+        if pages is None:
+            self._loaded.update(runs)
+
+    def fetch(self, page: int, attempt: int, run_id: int | None = None, params: dict | None = None):
+        run = self.run_id if run_id is None else int(run_id)
+        if run not in self._loaded and (run, page) not in self._log:
+            self.preload([run])
+        answers = self._log.get((run, page), [])
         return answers[attempt] if attempt < len(answers) else (0, None)
 
 
@@ -161,3 +169,63 @@ class PagedSearchSource(DataSource):
 def register(spark) -> None:
     """Make ``paged_search`` available to ``spark.read.format``."""
     spark.dataSource.register(PagedSearchSource)
+
+
+def _fetch_batches(options: dict):
+    """mapInPandas body: fetch every requested (run, page) with bounded retries and request rate."""
+    kind = options.get("transport", "http")
+    retries = int(options.get("max_retries", "3"))
+    rate = float(options.get("requests_per_second", "2"))
+
+    def run(batches):
+        import pandas as pd
+
+        transport = TRANSPORTS[kind](options)
+        gap = 1.0 / rate if rate > 0 else 0.0
+        for batch in batches:
+            transport.preload(batch["run_id"].tolist(), batch["page"].tolist())
+            out = []
+            for rec in batch.itertuples(index=False):
+                started = time.monotonic()
+                params = {"categories_tags": rec.category_tag, "countries_tags": rec.country_tag}
+                status, body, attempts = 0, None, 0
+                for attempt in range(retries + 1):
+                    attempts = attempt + 1
+                    status, body = transport.fetch(int(rec.page), attempt, int(rec.run_id), params)
+                    if _answered_json(status, body) is not None:
+                        break
+                    if kind == "http" and attempt < retries:
+                        time.sleep(min(2 ** attempt, 30))
+                ok = _answered_json(status, body) is not None
+                out.append((int(rec.run_id), int(rec.page), ok, attempts, int(status), body if ok else None))
+                wait = gap - (time.monotonic() - started)
+                if kind == "http" and wait > 0:
+                    time.sleep(wait)
+            yield pd.DataFrame(out, columns=["run_id", "page", "answered", "attempts", "status_code", "body"])
+
+    return run
+
+
+def fetch_runs(searches, options: dict, parallelism: int = 8):
+    """Fetch every page of many searches, distributed over executors.
+
+    ``searches`` holds one row per run: (run_id, category_tag, country_tag).
+    Page 1 of every run is fetched first to learn the result count; the pages
+    that count requires are then spread over ``parallelism`` tasks, which
+    bounds the service's load to ``parallelism * requests_per_second``.  No
+    page list or response passes through the driver.
+    """
+    from pyspark.sql import functions as F
+
+    opts = {k: str(v) for k, v in options.items()}
+    fetch = _fetch_batches(opts)
+    first = (searches.select("run_id", F.lit(1).cast("bigint").alias("page"), "category_tag", "country_tag")
+             .repartition(parallelism).mapInPandas(fetch, PAGE_SCHEMA))
+    size = F.get_json_object("body", "$.page_size").cast("bigint")
+    count = F.get_json_object("body", "$.count").cast("bigint")
+    needed = first.filter("answered").select("run_id", F.when(size > 0, F.ceil(count / size)).alias("needed"))
+    rest = (needed.filter(F.col("needed") >= 2).join(searches, "run_id")
+            .select("run_id", F.explode(F.sequence(F.lit(2).cast("bigint"), F.col("needed").cast("bigint"))).alias("page"),
+                    "category_tag", "country_tag")
+            .repartition(parallelism).mapInPandas(fetch, PAGE_SCHEMA))
+    return first.unionByName(rest)

@@ -108,7 +108,7 @@ def publish_snapshot(df: DataFrame, root: str, name: str, version: int, keep: in
         if fs.exists(spark, f"{target}/{SUCCESS}") or not replace_partial:
             raise FileExistsError(f"version {name}_{version} already exists under {root}")
         mode = "overwrite"
-    df.hint("rebalance").write.mode(mode).format(fmt).save(target)
+    df.write.mode(mode).format(fmt).save(target)
     if not fs.exists(spark, f"{target}/{SUCCESS}"):
         fs.touch(spark, f"{target}/{SUCCESS}")
     if keep is not None:

@@ -38,3 +38,17 @@ def test_run_with_unanswered_page_lands_nothing(spark, scratch):
     pages = scan_pages(spark, {"transport": "recorded", "log_path": log, "run_id": 1, "max_retries": 3})
     assert sorted((r.page, r.answered) for r in pages.collect()) == [(1, True), (2, False), (3, True)]
     assert land_complete(pages).count() == 0
+
+
+def test_many_runs_are_fetched_by_executors(spark, scratch):
+    from snapcat.sources.paged import fetch_runs
+
+    log = f"{scratch}/log"
+    write_log(spark, log, [(1, 1, 200, body(1, 2)), (1, 2, 200, body(2, 2)), (1, 3, 200, body(3, 1)),
+                           (2, 1, 200, body(1, 2, count=4)), (2, 2, 503, None)])
+    searches = spark.createDataFrame([(1, "en:chocolates", "en:france"), (2, "en:chocolates", "en:france")],
+                                     "run_id bigint, category_tag string, country_tag string")
+    pages = fetch_runs(searches, {"transport": "recorded", "log_path": log, "max_retries": 1}, parallelism=3)
+    got = sorted((r.run_id, r.page, r.answered) for r in pages.collect())
+    assert got == [(1, 1, True), (1, 2, True), (1, 3, True), (2, 1, True), (2, 2, False)]
+    assert sorted({r.run_id for r in land_complete(pages).collect()}) == [1]
