@@ -213,3 +213,26 @@ def refresh_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 REFRESH_CATALOG_SQL = _apply_sql(f"(SELECT * FROM (SELECT {FLAT_FIELDS} FROM {OBJECTS}) WHERE last_updated_t >= {WATERMARK})")
 
+
+
+def run_land_feed(spark: SparkSession, pages: DataFrame, landing_path: str, report_path: str) -> None:
+    """Land the products of complete fetch runs as JSON Lines and report incomplete runs.
+
+    Each complete run replaces only its own previous landing (dynamic
+    partition overwrite); an incomplete run lands nothing and is written to
+    the report with its missing pages.
+    """
+    from snapcat.operators import feed as feed_ops
+    from snapcat.sinks.landing import land_records
+
+    land_records(feed_ops.landed_products(pages).select("run_id", "record"), landing_path, replace="runs")
+    feed_ops.missing_pages(pages).write.mode("overwrite").parquet(report_path)
+
+
+def run_quarantine(delta: DataFrame, accepted_path: str, quarantine_path: str,
+                   spec: CatalogSpec = CHOCOLATES_FR) -> None:
+    """Write complete typed delta rows and incomplete ones (with what they lack) apart."""
+    segment.require_complete(delta, spec.required).write.mode("overwrite").parquet(accepted_path)
+    (delta.filter(~segment.complete_condition(spec.required))
+     .withColumn("failed_columns", segment.missing_columns(spec.required))
+     .write.mode("overwrite").parquet(quarantine_path))

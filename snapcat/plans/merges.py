@@ -101,9 +101,17 @@ DEDUPE_DELTA_NEWEST_SQL = f"SELECT * FROM {_winners_sql(COMPLETE)}"
 
 
 def quarantine_incomplete_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staged delta rows that fail completeness, with the required columns each one lacks."""
-    delta = inputs.typed_delta(spark, tables_dir)
-    return delta.filter(~segment.complete_condition()).withColumn("failed_columns", segment.missing_columns())
+    """Staged delta rows that fail completeness, with the required columns each one lacks.
+
+    Accepted and quarantined rows are written apart (Parquet keeps every
+    value) and the quarantine is read back.
+    """
+    from snapcat.plans.jobs import run_quarantine
+    from snapcat.sinks import fs
+
+    out = fs.fresh_dir(spark, "quarantine")
+    run_quarantine(inputs.typed_delta(spark, tables_dir), f"{out}/accepted", f"{out}/quarantined")
+    return spark.read.parquet(f"{out}/quarantined")
 
 
 QUARANTINE_INCOMPLETE_RECORDS_SQL = (

@@ -31,17 +31,27 @@ def _run(writer, once: bool = True):
 
 
 def stage_landing(spark: SparkSession, landing_dir: str, delta_dir: str, checkpoint: str, watermark: int,
-                  once: bool = True):
+                  once: bool = True, quarantine_dir: str | None = None):
     """Append flattened records changed at or after ``watermark`` to the delta (Parquet).
 
-    Stateless: every landed row is staged once, repeated lines included; the
-    file sink and the checkpoint together make each row land exactly once
-    across restarts.  Rows that are not JSON objects are left out here; the
-    batch stage job writes them to quarantine.
+    Every landed row is staged once, repeated lines included.  Each
+    micro-batch writes its rows under ``batch_id=<id>`` and replaces an earlier
+    attempt of the same batch, so together with the checkpoint a restart never
+    loses or repeats a row.  Rows that are not JSON objects go to
+    ``quarantine_dir`` the same way.
     """
-    staged = jobs.staged_rows(landing_stream(spark, landing_dir), watermark)
-    writer = staged.writeStream.format("parquet").option("path", delta_dir).option("checkpointLocation", checkpoint)
-    return _run(writer.outputMode("append"), once)
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        jobs.staged_rows(batch, watermark).write.mode("overwrite").parquet(f"{delta_dir}/batch_id={batch_id}")
+        if quarantine_dir:
+            rec.not_json_objects(batch).write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
+
+    writer = landing_stream(spark, landing_dir).writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    return _run(writer, once)
+
+
+def read_staged(spark: SparkSession, delta_dir: str) -> DataFrame:
+    """The delta written by ``stage_landing``, all batches."""
+    return spark.read.parquet(delta_dir).drop("batch_id")
 
 
 def dedupe_landing(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, once: bool = True):
@@ -103,7 +113,7 @@ def read_change_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def continuous_refresh(spark: SparkSession, landing_dir: str, root: str, checkpoint: str, watermark: int,
-                       spec=CHOCOLATES_FR, keep: int | None = 2, once: bool = True):
+                       spec=CHOCOLATES_FR, keep: int | None = 2, once: bool = True, quarantine_dir: str | None = None):
     """Keep the catalog current: every micro-batch of landings is upserted and committed.
 
     The watermark stays fixed at the version the stream started from.  Within
@@ -114,6 +124,8 @@ def continuous_refresh(spark: SparkSession, landing_dir: str, root: str, checkpo
     name = spec.name
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        if quarantine_dir:
+            rec.not_json_objects(batch).write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
         records = rec.read_records(batch, keep=("landed_at",))
         flat = rec.flatten_records(segment.changed_since(records, watermark), keep=("landed_at",))
         complete = segment.require_complete(flat, spec.required)

@@ -41,8 +41,10 @@ def replay(spark, work, run):
 
 
 def test_stage_landing_stages_each_row_once(spark, scratch):
-    replay(spark, scratch, lambda landing: stream.stage_landing(spark, landing, f"{scratch}/delta", f"{scratch}/ck", 100_000))
-    got = sorted((r.code, r.last_updated_t) for r in spark.read.parquet(f"{scratch}/delta").collect())
+    replay(spark, scratch, lambda landing: stream.stage_landing(spark, landing, f"{scratch}/delta", f"{scratch}/ck", 100_000,
+                                                                quarantine_dir=f"{scratch}/q"))
+    got = sorted((r.code, r.last_updated_t) for r in stream.read_staged(spark, f"{scratch}/delta").collect())
+    assert [r.record for r in spark.read.parquet(f"{scratch}/q").collect()] == ["{broken"]
     assert got == [("1", 200_000), ("1", 200_000), ("1", 300_000), ("2", 200_100), ("2", 200_100), ("4", 400_000), ("5", 213_599)]
 
 
