@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from snapcat.operators import merge, segment
 from snapcat.plans import inputs
-from snapcat.plans.sqlparts import COLS, COMPLETE, CUR_ROWS, FLAT_FIELDS, NEWEST_ORDER, OBJECTS, WATERMARK
+from snapcat.plans.sqlparts import (
+    COLS, COMPLETE, CUR_ROWS, FLAT_FIELDS, NEWEST_ORDER, NON_NULL, OBJECTS, TYPED_DELTA, WATERMARK, typed,
+)
 from snapcat.plans.reads import REQUIRE_NON_BLANK_SQL, SEGMENT_SQL
 from snapcat.sinks import fs
 from snapcat.sources import records as rec
-from snapcat.sources.delimited import type_catalog_text, write_csv_table
+from snapcat.sources.delimited import read_csv_table, type_catalog_text, write_csv_table
 from snapcat.sources.snapshots import list_catalog_root, current_version, publish_snapshot, read_version
 from snapcat.spec import CATALOG_COLUMNS, CHOCOLATES_FR, CatalogSpec
 
@@ -155,22 +157,14 @@ def bootstrap_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_version(spark, root, CHOCOLATES_FR.name)
 
 
-def _typed_dump_sql() -> str:
-    from snapcat.plans.sqlparts import typed
-    return ", ".join(typed(c) for c in CATALOG_COLUMNS)
-
-
 BOOTSTRAP_CATALOG_SQL = (
-    f"SELECT * FROM (SELECT {_typed_dump_sql()} FROM ({REQUIRE_NON_BLANK_SQL} AND {SEGMENT_SQL})) WHERE "
-    + " AND ".join(f"{c} IS NOT NULL" + (f" AND NOT isnan({c})" if c in ("ecoscore_score",) or c.endswith("_100g") else "")
-                   for c in CHOCOLATES_FR.required)
+    f"SELECT * FROM (SELECT {', '.join(typed(c) for c in CATALOG_COLUMNS)} FROM ({REQUIRE_NON_BLANK_SQL} AND {SEGMENT_SQL})) "
+    f"WHERE {NON_NULL}"
 )
 
 
 def stage_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed records changed since the current version, flat, staged as text and read back typed."""
-    from snapcat.sources.delimited import read_csv_table
-
     w = inputs.watermark(spark, tables_dir)
     landed = inputs.landed(spark, tables_dir)
     out = fs.fresh_dir(spark, "staged")
@@ -195,12 +189,7 @@ def _apply_sql(delta: str) -> str:
             f"UNION ALL SELECT * FROM {winners}")
 
 
-def _typed_delta_sql() -> str:
-    from snapcat.plans.sqlparts import TYPED_DELTA
-    return TYPED_DELTA
-
-
-APPLY_CHANGES_SQL = _apply_sql(_typed_delta_sql())
+APPLY_CHANGES_SQL = _apply_sql(TYPED_DELTA)
 
 
 def refresh_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,3 +59,21 @@ def flatten_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
         else:
             cols.append(F.col(c))
     return records.select(*keep, *cols)
+
+
+def read_record_files(spark, path: str, layout: str = "lines") -> DataFrame:
+    """Read landed record files as rows of (record) JSON text, ready for ``read_records``.
+
+    ``layout="lines"``: JSON Lines, one object per line; files split across
+    tasks, which is how landings are written.  ``layout="array"``: each file
+    is one JSON array of objects (possibly pretty-printed), as a single-machine
+    fetch writes it; such a file is parsed whole by one task, so this layout
+    suits small landings only.  An empty array gives no rows.
+    """
+    if layout == "lines":
+        return spark.read.text(path).select(F.col("value").alias("record")).filter(F.trim("record") != "")
+    if layout != "array":
+        raise ValueError(f"unknown layout {layout!r}; use 'lines' or 'array'")
+    whole = spark.read.text(path, wholetext=True)
+    items = F.try_variant_get(F.try_parse_json("value"), "$", "array<variant>")
+    return whole.select(F.explode(items).alias("_v")).select(F.to_json("_v").alias("record"))

@@ -12,6 +12,11 @@ from tests.compare import duck
 from tests.conftest import data_dir
 
 
+def lower_quantile(ordered, q):
+    """The smallest value with at least q * n values at or below it."""
+    return ordered[max(0, math.ceil(q * len(ordered)) - 1)]
+
+
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def tables(request):
     d = data_dir(request.param)
@@ -35,8 +40,7 @@ def test_energy_quantiles_within_two_percent(spark, tables):
     exact = {}
     for cat, values in rows:
         v = sorted(values)
-        q = lambda p: v[max(0, math.ceil(p * len(v)) - 1)]
-        exact[cat] = (len(v), q(0.5), q(0.9))
+        exact[cat] = (len(v), lower_quantile(v, 0.5), lower_quantile(v, 0.9))
     got = {r.main_category: (r.n, r.p50, r.p90) for r in analytics.approx_energy_quantiles(spark, d).collect()}
     assert got.keys() == exact.keys()
     for cat, (n, p50, p90) in exact.items():

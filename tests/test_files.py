@@ -54,3 +54,19 @@ def test_json_lines_landing_keeps_keys_values_and_text(spark, scratch):
     got = sorted((r.run_id, json.dumps(json.loads(r.record), sort_keys=True)) for r in back.collect())
     want = sorted((rid, json.dumps(json.loads(t), sort_keys=True)) for rid, t in records[:3])
     assert got == want
+
+
+def test_record_files_in_both_layouts(spark, scratch):
+    from snapcat.sources.records import read_record_files, read_records
+
+    # Made-up landing files: a pretty-printed array, an empty array and JSON Lines.
+    with open(f"{scratch}/a.json", "w", encoding="utf-8") as f:
+        f.write('[\n  {"code": "0012", "fat_100g": 1.5},\n  {"code": "12", "brands_tags": ["x"]}\n]\n')
+    with open(f"{scratch}/empty.json", "w", encoding="utf-8") as f:
+        f.write("[]")
+    with open(f"{scratch}/b.jsonl", "w", encoding="utf-8") as f:
+        f.write('{"code": "1"}\n{"code": "2", "fat_100g": "3"}\n')
+    arr = read_records(read_record_files(spark, f"{scratch}/*.json", layout="array"), keep=())
+    assert sorted((r.code, r.fat_100g, r.brands_tags) for r in arr.collect()) == [("0012", 1.5, None), ("12", None, ["x"])]
+    lines = read_records(read_record_files(spark, f"{scratch}/b.jsonl"), keep=())
+    assert sorted((r.code, r.fat_100g) for r in lines.collect()) == [("1", None), ("2", 3.0)]

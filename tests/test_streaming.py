@@ -32,6 +32,10 @@ LANDINGS = [
 ]
 
 
+def hour_start(t):
+    return t - t % 3600
+
+
 def replay(spark, work, run):
     """Write each landing, then run the job once, so each landing restarts it from its checkpoint."""
     for run_id, at, recs in LANDINGS:
@@ -61,8 +65,7 @@ def test_hourly_counts_drop_late_records_once(spark, scratch):
     got = sorted((r.h, r.records) for r in counts)
     # Landing 2: watermark 200100 - 86400 drops t=10 and keeps the repeated 200100.
     # Landing 3: watermark 300000 - 86400 = 213600 drops 213599.
-    hour = lambda t: t - t % 3600
-    assert got == sorted([(hour(200_000), 4), (hour(300_000), 1), (hour(400_000), 1)])
+    assert got == sorted([(hour_start(200_000), 4), (hour_start(300_000), 1), (hour_start(400_000), 1)])
 
 
 def test_continuous_refresh_commits_each_batch(spark, scratch):
