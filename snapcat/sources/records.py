@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from snapcat.functions.json_records import is_json_object, parse_record, record_field
 from snapcat.functions.tags import join_tags
+from snapcat.functions.text import parse_decimal, parse_integer
 from snapcat.functions.time import epoch_to_iso
-from snapcat.spec import CATALOG_COLUMNS, RECORD_FIELDS, TAG_COLUMNS
+from snapcat.spec import BIGINT_COLUMNS, CATALOG_COLUMNS, DOUBLE_COLUMNS, RECORD_FIELDS, RECORD_KEYS, TAG_COLUMNS
 
 PARSED = "_record"
 
@@ -29,9 +31,25 @@ def not_json_objects(df: DataFrame, text: str = "record") -> DataFrame:
     return with_parsed_record(df, text).filter(~F.col("_is_object")).drop("_is_object", PARSED)
 
 
-def typed_record_columns(fields=RECORD_FIELDS) -> list:
-    """Typed columns read from the parsed record, in the record layout order."""
-    return [record_field(PARSED, c).alias(c) for c in fields]
+def record_schema(fields=RECORD_FIELDS) -> StructType:
+    """Declared fields of a record under their feed keys: tag lists as string arrays, everything else as text.
+
+    Reading numbers as text keeps integers, fractions and quoted numbers
+    alike; they are parsed strictly afterwards.
+    """
+    return StructType([
+        StructField(RECORD_KEYS.get(c, c), ArrayType(StringType()) if c in TAG_COLUMNS else StringType())
+        for c in fields
+    ])
+
+
+def _typed(c: str):
+    x = F.col("_fields." + RECORD_KEYS.get(c, c))
+    if c in DOUBLE_COLUMNS:
+        return parse_decimal(x).alias(c)
+    if c in BIGINT_COLUMNS:
+        return parse_integer(x).alias(c)
+    return x.alias(c)
 
 
 def read_records(landed: DataFrame, keep: tuple[str, ...] = ("run_id",), text: str = "record") -> DataFrame:
@@ -39,9 +57,13 @@ def read_records(landed: DataFrame, keep: tuple[str, ...] = ("run_id",), text: s
 
     Tag lists stay arrays in order, [] stays empty and an absent list is NULL.
     Rows that are not JSON objects are left out; see ``not_json_objects``.
+    Validity is decided by a strict parse; the declared fields are then read
+    in one ``from_json`` pass, which is several times cheaper than extracting
+    each field separately.  A field of the wrong JSON type is NULL on its own.
     """
     objs = json_objects(landed, text)
-    return objs.select(*keep, *typed_record_columns())
+    fields = objs.select(*keep, F.from_json(F.col(text), record_schema()).alias("_fields"))
+    return fields.select(*keep, *[_typed(c) for c in RECORD_FIELDS])
 
 
 def flatten_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
