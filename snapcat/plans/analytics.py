@@ -11,6 +11,7 @@ from snapcat.functions.time import epoch_day
 from snapcat.operators import analytics as ops
 from snapcat.plans import inputs
 from snapcat.plans.sqlparts import COLS, CUR_ROWS, OBJECTS, dec, jfield
+from snapcat.plans.sqlparts import VERSIONS as VERSIONS_SQL
 from snapcat.sources import records as rec
 from snapcat.spec import CHOCOLATES_FR
 
@@ -182,3 +183,49 @@ def approx_top_creators(spark: SparkSession, tables_dir: str, share: float = 0.0
     counts = dump.groupBy("creator").agg(F.count(F.lit(1)).alias("est_rows"))
     return (counts.filter(F.col("est_rows") >= F.lit(total * share))
             .select("creator", F.col("est_rows").cast("double").alias("est_rows")))
+
+
+def label_coverage_by_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per committed catalog version and label tag: products carrying it and their share of the version.
+
+    Follows catalog quality across versions (for example the share of organic
+    or fair-trade products), reading every committed version at once.
+    """
+    from snapcat.sources.snapshots import committed_versions
+
+    versions = committed_versions(inputs.listing(spark, tables_dir), inputs.CATALOG)
+    rows = inputs.snapshot_table(spark, tables_dir).join(
+        F.broadcast(versions.withColumnRenamed("dir_name", "snapshot")), "snapshot")
+    out = ops.tag_coverage(rows, "version", "labels_tags")
+    return out.select("version", F.col("tag").alias("label"), "products", "share")
+
+
+LABEL_COVERAGE_BY_VERSION_SQL = f"""
+WITH v AS {VERSIONS_SQL},
+r AS (SELECT v.version, s.code, s.labels_tags FROM snapshot_rows s JOIN v ON s.snapshot = v.dir_name WHERE s.code IS NOT NULL),
+t AS (SELECT version, count(DISTINCT code) AS total FROM r GROUP BY version),
+l AS (SELECT version, label, count(DISTINCT code) AS products FROM
+      (SELECT version, code, unnest(list_distinct(list_filter(string_split(labels_tags, ','), lambda x: x <> ''))) AS label FROM r)
+      GROUP BY version, label)
+SELECT l.version, l.label, l.products, l.products / t.total AS share FROM l JOIN t ON l.version = t.version
+"""
+
+
+def brand_share_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country tag of the current catalog: each brand's products and share of the country's products."""
+    cur = inputs.current(spark, tables_dir).filter(F.col("code").isNotNull())
+    per_country = cur.select("code", "brands_tags", F.explode(F.array_distinct(F.filter(
+        F.split("countries_tags", ","), lambda t: t != ""))).alias("country"))
+    out = ops.tag_coverage(per_country, "country", "brands_tags")
+    return out.select("country", F.col("tag").alias("brand"), "products", "share")
+
+
+BRAND_SHARE_BY_COUNTRY_SQL = f"""
+WITH r AS (SELECT code, brands_tags, unnest(list_distinct(list_filter(string_split(countries_tags, ','), lambda x: x <> ''))) AS country
+           FROM {CUR_ROWS} WHERE code IS NOT NULL),
+t AS (SELECT country, count(DISTINCT code) AS total FROM r GROUP BY country),
+b AS (SELECT country, brand, count(DISTINCT code) AS products FROM
+      (SELECT country, code, unnest(list_distinct(list_filter(string_split(brands_tags, ','), lambda x: x <> ''))) AS brand FROM r)
+      GROUP BY country, brand)
+SELECT b.country, b.brand, b.products, b.products / t.total AS share FROM b JOIN t ON b.country = t.country
+"""
