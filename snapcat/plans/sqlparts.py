@@ -1,4 +1,4 @@
-"""DuckDB fragments shared by the reference statements of the catalog jobs."""
+"""DuckDB fragments shared by the statements that state what each catalog job returns."""
 
 from __future__ import annotations
 

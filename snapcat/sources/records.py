@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from snapcat.functions.json_records import is_json_object, parse_record, record_field
+from snapcat.functions.json_records import is_json_object, parse_record
 from snapcat.functions.tags import join_tags
 from snapcat.functions.text import parse_decimal, parse_integer
 from snapcat.functions.time import epoch_to_iso
