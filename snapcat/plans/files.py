@@ -12,7 +12,7 @@ from snapcat.sinks.landing import land_records as write_landing
 from snapcat.sinks.landing import read_landing
 from snapcat.sources import records as rec
 from snapcat.sources.delimited import read_csv_table, write_csv_table
-from snapcat.sources.snapshots import publish_snapshot
+from snapcat.sources.snapshots import publish_snapshot, read_committed
 from snapcat.spec import CATALOG_COLUMNS, CHOCOLATES_FR
 
 
@@ -54,7 +54,7 @@ def replay_versions(spark: SparkSession, base: DataFrame, landed: DataFrame, wat
         counts = jobs.merge_counts(prev, delta, spec, winners)
         target = publish_snapshot(jobs.applied_rows(prev, delta, spec, winners), root, spec.name, t, keep=keep)
         out.append((t, counts.rows_after, counts.inserted, counts.updated, counts.untouched))
-        prev = spark.read.parquet(target).select(*CATALOG_COLUMNS)
+        prev = read_committed(spark, target)
         w = t
     return out
 

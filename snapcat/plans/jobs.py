@@ -22,7 +22,7 @@ from snapcat.plans.reads import REQUIRE_NON_BLANK_SQL, SEGMENT_SQL
 from snapcat.sinks import fs
 from snapcat.sources import records as rec
 from snapcat.sources.delimited import read_csv_table, type_catalog_text, write_csv_table
-from snapcat.sources.snapshots import list_catalog_root, current_version, publish_snapshot, read_version
+from snapcat.sources.snapshots import current_version, list_catalog_root, publish_snapshot, read_committed, read_version
 from snapcat.spec import CATALOG_COLUMNS, CHOCOLATES_FR, CatalogSpec
 
 log = logging.getLogger(__name__)
@@ -124,7 +124,7 @@ def run_apply(spark: SparkSession, delta: DataFrame, root: str, as_of: int,
     then are versions beyond the newest ``keep`` retired.
     """
     _, cur_dir = current_version(list_catalog_root(spark, root), spec.name)
-    base = spark.read.format(fmt).load(f"{root.rstrip('/')}/{cur_dir}").select(*CATALOG_COLUMNS)
+    base = read_committed(spark, f"{root.rstrip('/')}/{cur_dir}", fmt)
     winners = materialized_winners(delta, spec)
     counts = merge_counts(base, delta, spec, winners)
     log.info("merge into %s: %s", cur_dir, counts)

@@ -69,8 +69,29 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, False).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file holding ``text``, failing if it exists."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Content of a small file as text."""
+    fs, p = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(p)
+    try:
+        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
 def delete_tree(spark: SparkSession, path: str) -> bool:
-    """Remove a directory tree.  Callers pass only directories they created or retire."""
+    """Remove a directory tree.  Callers pass only directories written earlier in the same process."""
     fs, p = _fs(spark, path)
     return bool(fs.delete(p, True))
 

@@ -8,6 +8,8 @@ copies (``_temp``), crashed writes and backups never count.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,40 +86,67 @@ def list_catalog_root(spark: SparkSession, root: str) -> DataFrame:
     return df.withColumn("modified_at", F.timestamp_millis("modified_ms")).drop("modified_ms")
 
 
+def committed_data(spark: SparkSession, version_dir: str) -> str:
+    """Folder holding the data of a committed version.
+
+    ``publish_snapshot`` writes each attempt to its own ``attempt=<id>``
+    folder and names the committed one in the version's ``_SUCCESS``; a
+    version written in one piece (an empty ``_SUCCESS``) keeps its data at
+    the top.  Readers must go through this so a crashed attempt is never read.
+    """
+    marker = f"{version_dir.rstrip('/')}/{SUCCESS}"
+    if not fs.exists(spark, marker):
+        raise NoCommittedVersion(f"{version_dir} is not committed (no {SUCCESS})")
+    attempt = fs.read_text(spark, marker).strip()
+    return f"{version_dir.rstrip('/')}/{attempt}" if attempt else version_dir
+
+
+def read_committed(spark: SparkSession, version_dir: str, fmt: str = "parquet") -> DataFrame:
+    """The catalog rows of one committed version directory."""
+    return spark.read.format(fmt).load(committed_data(spark, version_dir)).select(*CATALOG_COLUMNS)
+
+
 def read_version(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read the current committed version of catalog ``name`` stored under ``root``."""
     _, dir_name = current_version(list_catalog_root(spark, root), name)
-    return spark.read.format(fmt).load(f"{root.rstrip('/')}/{dir_name}").select(*CATALOG_COLUMNS)
+    return read_committed(spark, f"{root.rstrip('/')}/{dir_name}", fmt)
+
+
+# Version directories published by this process; only these may be retired by it.
+_PUBLISHED: set[str] = set()
 
 
 def publish_snapshot(df: DataFrame, root: str, name: str, version: int, keep: int | None = 2,
                      fmt: str = "parquet", replace_partial: bool = False) -> str:
     """Publish rows as committed version ``<name>_<version>`` and retire older versions.
 
-    The data goes to its own new directory; writing fails if that directory
-    exists, unless it is an uncommitted leftover of an interrupted publish of
-    the same version and ``replace_partial`` is set.  Spark's committer writes
-    ``_SUCCESS`` only after every data file, and older committed versions are
-    retired only after that commit, keeping the newest ``keep``.  Nothing else
-    under the root is touched.  Returns the new directory.
+    The rows are written to a fresh ``attempt=<id>`` folder inside the version
+    directory; once every data file is written, a top-level ``_SUCCESS`` naming
+    that attempt commits the version.  A committed version is never written
+    again.  An uncommitted directory of the same version, left by an
+    interrupted publish, is an error unless ``replace_partial`` is set; then
+    the new attempt is written beside the old one, which is never read and
+    never deleted.  After the commit, versions beyond the newest ``keep`` are
+    retired if this process published them; versions written by earlier runs
+    are left in place for the storage's retention rules.  Returns the version
+    directory.
     """
     spark = df.sparkSession
     target = f"{root.rstrip('/')}/{name}_{int(version)}"
-    mode = "errorifexists"
     if fs.exists(spark, target):
         if fs.exists(spark, f"{target}/{SUCCESS}") or not replace_partial:
             raise FileExistsError(f"version {name}_{version} already exists under {root}")
-        mode = "overwrite"
-    df.write.mode(mode).format(fmt).save(target)
-    if not fs.exists(spark, f"{target}/{SUCCESS}"):
-        fs.touch(spark, f"{target}/{SUCCESS}")
+    attempt = f"attempt={uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").format(fmt).save(f"{target}/{attempt}")
+    fs.write_text(spark, f"{target}/{SUCCESS}", attempt)
+    _PUBLISHED.add(fs.qualify(spark, target))
     if keep is not None:
         retire_versions(spark, root, name, keep)
     return target
 
 
 def retire_versions(spark: SparkSession, root: str, name: str, keep: int) -> list[str]:
-    """Remove committed versions of ``name`` other than the newest ``keep``."""
+    """Remove committed versions of ``name`` beyond the newest ``keep`` that this process published."""
     versions = sorted(
         ((int(m), e.path) for e in fs.list_dir(spark, root) if e.is_dir
          for m in [_digits(e.name, name)] if m is not None
@@ -126,8 +155,11 @@ def retire_versions(spark: SparkSession, root: str, name: str, keep: int) -> lis
     )
     removed = []
     for _, path in versions[keep:]:
-        fs.delete_tree(spark, path)
-        removed.append(path)
+        qualified = fs.qualify(spark, path)
+        if qualified in _PUBLISHED:
+            fs.delete_tree(spark, path)
+            _PUBLISHED.discard(qualified)
+            removed.append(path)
     return removed
 
 

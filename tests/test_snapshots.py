@@ -61,3 +61,20 @@ def test_restart_replaces_partial_write_of_same_version(spark, scratch):
     assert triples(read_version(spark, scratch, "x")) == [("9", 9, "z")]
     with pytest.raises(FileExistsError):
         publish_snapshot(catalog(spark, [("8", 8, "y")]), scratch, "x", 2, keep=None, replace_partial=True)
+
+
+def test_versions_written_by_earlier_runs_are_never_deleted(spark, scratch):
+    make_dir(f"{scratch}/x_1", True)
+    for v in (2, 3, 4):
+        publish_snapshot(catalog(spark, [(str(v), v, "p")]), scratch, "x", v, keep=2)
+    names = sorted(e.name for e in fs.list_dir(spark, scratch))
+    assert names == ["x_1", "x_3", "x_4"]
+
+
+def test_partial_attempt_is_kept_but_never_read(spark, scratch):
+    publish_snapshot(catalog(spark, [("1", 1, "a")]), scratch, "x", 1, keep=None)
+    os.makedirs(f"{scratch}/x_2/attempt=crashed")
+    open(f"{scratch}/x_2/attempt=crashed/part-0.parquet", "w").close()
+    publish_snapshot(catalog(spark, [("9", 9, "z")]), scratch, "x", 2, keep=None, replace_partial=True)
+    assert os.path.exists(f"{scratch}/x_2/attempt=crashed/part-0.parquet")
+    assert triples(read_version(spark, scratch, "x")) == [("9", 9, "z")]
