@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +15,14 @@ from snapcat.sinks.landing import land_records as write_landing
 from snapcat.sinks.landing import read_landing
 from snapcat.sources import records as rec
 from snapcat.sources.delimited import read_csv_table, write_csv_table
-from snapcat.sources.snapshots import publish_snapshot, read_committed
+from snapcat.sources.snapshots import SUCCESS, publish_snapshot, read_committed
 from snapcat.spec import CATALOG_COLUMNS, CHOCOLATES_FR
 
 
+# Per-step merge counts, written next to a replayed version after its commit.
+REPORT = "_REPORT.json"
+
+
 def write_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the current version as comma-separated parts with headers and read it back."""
     path = fs.fresh_dir(spark, "csv") + "/current"
@@ -40,7 +47,9 @@ def replay_versions(spark: SparkSession, base: DataFrame, landed: DataFrame, wat
     update times at or after the previous step's watermark, and is published
     as committed version ``<name>_<landing epoch>``, which is also the next
     watermark.  Each step reads the previous step back from its committed
-    directory, so no lineage builds up across steps.  Returns one
+    directory, so no lineage builds up across steps.  Each step's counts are
+    stored next to its version, so a replay stopped part-way resumes: steps
+    already committed are read back instead of recomputed.  Returns one
     (version, rows_after, inserted, updated, untouched) tuple per step.
     """
     times = [r[0] for r in landed.select(F.unix_seconds("landed_at").alias("t")).distinct().orderBy("t").collect()]
@@ -48,12 +57,18 @@ def replay_versions(spark: SparkSession, base: DataFrame, landed: DataFrame, wat
     w = watermark
     out = []
     for t in times:
-        batch = landed.filter(F.unix_seconds("landed_at") == F.lit(t))
-        delta = jobs.staged_rows(batch, w)
-        winners = jobs.materialized_winners(delta, spec)
-        counts = jobs.merge_counts(prev, delta, spec, winners)
-        target = publish_snapshot(jobs.applied_rows(prev, delta, spec, winners), root, spec.name, t, keep=keep)
-        out.append((t, counts.rows_after, counts.inserted, counts.updated, counts.untouched))
+        target = f"{root.rstrip('/')}/{spec.name}_{t}"
+        if fs.exists(spark, f"{target}/{SUCCESS}") and fs.exists(spark, f"{target}/{REPORT}"):
+            counts = json.loads(fs.read_text(spark, f"{target}/{REPORT}"))
+        else:
+            batch = landed.filter(F.unix_seconds("landed_at") == F.lit(t))
+            delta = jobs.staged_rows(batch, w)
+            winners = jobs.materialized_winners(delta, spec)
+            counts = asdict(jobs.merge_counts(prev, delta, spec, winners))
+            target = publish_snapshot(jobs.applied_rows(prev, delta, spec, winners), root, spec.name, t, keep=keep,
+                                      replace_partial=True)
+            fs.write_text(spark, f"{target}/{REPORT}", json.dumps(counts))
+        out.append((t, counts["rows_after"], counts["inserted"], counts["updated"], counts["untouched"]))
         prev = read_committed(spark, target)
         w = t
     return out

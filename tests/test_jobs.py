@@ -87,3 +87,20 @@ def test_feed_landing_lands_complete_runs_and_reports_missing_pages(spark, scrat
     jobs.run_land_feed(spark, pages, f"{scratch}/landing", f"{scratch}/report")
     assert sorted({r.run_id for r in read_landing(spark, f"{scratch}/landing").collect()}) == [1]
     assert [(r.run_id, r.missing_pages) for r in spark.read.parquet(f"{scratch}/report").collect()] == [(2, [2])]
+
+
+def test_replay_resumes_after_a_stop(spark, scratch):
+    from snapcat.plans.files import replay_versions
+
+    base = catalog(spark, [("1", 100, "a")])
+    landed = spark.createDataFrame([
+        (1, dt.datetime(2024, 1, 1, tzinfo=UTC), record("1", 1_704_000_000, "b")),
+        (2, dt.datetime(2024, 1, 2, tzinfo=UTC), record("2", 1_704_100_000, "c")),
+        (3, dt.datetime(2024, 1, 3, tzinfo=UTC), record("1", 1_704_200_000, "d")),
+    ], "run_id bigint, landed_at timestamp, record string")
+    root = f"{scratch}/catalog"
+    first = replay_versions(spark, base, landed.filter("run_id < 3"), 100, root)
+    full = replay_versions(spark, base, landed, 100, root)
+    assert full[:2] == first
+    assert [(v, r, i, u, k) for v, r, i, u, k in full][2][1:] == (2, 0, 1, 1)
+    assert triples(read_version(spark, root, "chocolates")) == [("1", 1_704_200_000, "d"), ("2", 1_704_100_000, "c")]
