@@ -67,3 +67,31 @@ def version_history(rows: DataFrame, versions: DataFrame) -> DataFrame:
     return starts.groupBy("code", "_grp").agg(
         F.min("version").alias("valid_from"), F.max("version").alias("valid_to"), F.first("t").alias("last_updated_t")
     ).drop("_grp")
+
+
+def version_growth(rows: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per committed version: rows, distinct codes, and codes added or removed since the previous version.
+
+    Versions are numbered densely; each version's distinct codes are matched
+    with the previous version's by an anti join on (number, code), in both
+    directions, so the work is two shuffles of distinct codes, never a
+    comparison of whole versions on one task.
+    """
+    seq = versions.select("dir_name", "version", F.dense_rank().over(Window.orderBy("version")).alias("seq"))
+    tagged = rows.join(F.broadcast(seq), rows["snapshot"] == seq["dir_name"])
+    sizes = tagged.groupBy("seq", "version").agg(F.count(F.lit(1)).alias("rows"),
+                                                 F.countDistinct("code").alias("distinct_codes"))
+    codes = tagged.filter(F.col("code").isNotNull()).select("seq", "code").distinct()
+    nxt = codes.select((F.col("seq") + 1).alias("seq"), "code")
+    last = seq.agg(F.max("seq")).first()[0] or 0
+    added = codes.join(nxt, ["seq", "code"], "left_anti").groupBy("seq").agg(F.count(F.lit(1)).alias("added_codes"))
+    removed = (nxt.filter(F.col("seq") <= last).join(codes, ["seq", "code"], "left_anti")
+               .groupBy("seq").agg(F.count(F.lit(1)).alias("removed_codes")))
+    out = (seq.select("seq", "version").join(sizes.drop("version"), "seq", "left")
+           .join(added, "seq", "left").join(removed, "seq", "left"))
+    return out.select(
+        "version", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce("distinct_codes", F.lit(0)).cast("bigint").alias("distinct_codes"),
+        F.coalesce("added_codes", F.lit(0)).cast("bigint").alias("added_codes"),
+        F.coalesce("removed_codes", F.lit(0)).cast("bigint").alias("removed_codes"),
+    )

@@ -184,3 +184,24 @@ f AS (SELECT *, CASE WHEN lag(seq) OVER w = seq - 1 AND lag(t) OVER w IS NOT DIS
 g AS (SELECT *, sum(nw) OVER (PARTITION BY code ORDER BY seq) AS grp FROM f)
 SELECT code, min(version) AS valid_from, max(version) AS valid_to, any_value(t) AS last_updated_t FROM g GROUP BY code, grp
 """
+
+
+def catalog_growth_by_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per committed version: rows, distinct codes, and codes added or removed since the previous version."""
+    versions = committed_versions(inputs.listing(spark, tables_dir), inputs.CATALOG)
+    rows = inputs.snapshot_table(spark, tables_dir).select("snapshot", "code")
+    return history.version_growth(rows, versions)
+
+
+CATALOG_GROWTH_BY_VERSION_SQL = f"""
+WITH v AS (SELECT dir_name, version, dense_rank() OVER (ORDER BY version) AS seq FROM {VERSIONS}),
+r AS (SELECT v.seq, v.version, s.code FROM snapshot_rows s JOIN v ON s.snapshot = v.dir_name),
+c AS (SELECT DISTINCT seq, code FROM r WHERE code IS NOT NULL),
+sz AS (SELECT seq, count(*) AS rows, count(DISTINCT code) AS distinct_codes FROM r GROUP BY seq),
+a AS (SELECT seq, count(*) AS n FROM c WHERE NOT EXISTS (SELECT 1 FROM c p WHERE p.seq = c.seq - 1 AND p.code = c.code) GROUP BY seq),
+d AS (SELECT p.seq + 1 AS seq, count(*) AS n FROM c p WHERE p.seq < (SELECT max(seq) FROM v)
+      AND NOT EXISTS (SELECT 1 FROM c WHERE c.seq = p.seq + 1 AND c.code = p.code) GROUP BY 1)
+SELECT v.version, coalesce(sz.rows, 0) AS rows, coalesce(sz.distinct_codes, 0) AS distinct_codes,
+       coalesce(a.n, 0) AS added_codes, coalesce(d.n, 0) AS removed_codes
+FROM v LEFT JOIN sz ON v.seq = sz.seq LEFT JOIN a ON v.seq = a.seq LEFT JOIN d ON v.seq = d.seq
+"""
