@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from snapcat.plans import analytics, inputs, jobs, merges, reads, reports
@@ -32,3 +34,8 @@ def test_snapshot_read_pushes_directory_filter_to_the_scan(spark):
 def test_rank_within_brand_limits_groups_before_the_shuffle(spark):
     text = plan(analytics.rank_within_brand(spark, data_dir("sf0.01")))
     assert "WindowGroupLimit" in text
+
+
+def test_refresh_does_not_shuffle_the_catalog_for_the_anti_join(spark):
+    text = plan(jobs.refresh_catalog(spark, data_dir("sf0.01")))
+    assert re.search(r"BroadcastHashJoin \[code#\d+\], \[code#\d+\], LeftAnti, BuildRight", text)
