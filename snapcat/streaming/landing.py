@@ -60,6 +60,9 @@ def dedupe_landing(spark: SparkSession, landing_dir: str, out_dir: str, checkpoi
     The streaming de-duplication keeps every seen version in its state store
     in the checkpoint, so a restart never emits a version twice.  That state
     grows with the distinct versions; at scale use the RocksDB state store.
+    Arrival order is the order of triggers: run one trigger per landing (as
+    the landing job does) so that, within a trigger, every copy of a version
+    has the same landing time.
     """
     objs = rec.json_objects(landing_stream(spark, landing_dir))
     versions = objs.select(
@@ -77,7 +80,10 @@ def change_counts_by_hour(spark: SparkSession, landing_dir: str, out_dir: str, c
     """Count landed changes per UTC hour of update time, dropping records that arrive too late.
 
     A batch's watermark is the largest update time of all earlier batches minus
-    ``delay_seconds``; its records below the watermark are dropped.  Each
+    ``delay_seconds``; its records below the watermark are dropped.  Lateness
+    is judged per record, which Spark's built-in windowed watermark does not
+    do (it drops a record only once its whole window has closed), so the
+    watermark is kept explicitly from batch to batch.  Each
     micro-batch writes its hourly counts and its largest update time under its
     batch id, replacing any earlier attempt of the same batch, so a batch
     replayed after a restart is never counted twice.
