@@ -23,6 +23,17 @@ def landing_stream(spark: SparkSession, landing_dir: str, schema: str = LANDING_
     return spark.readStream.schema(schema).parquet(f"{landing_dir.rstrip('/')}/*")
 
 
+def _batch_persisted(fn):
+    """Run a micro-batch function with the batch persisted: it is read by several writes."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            fn(batch, batch_id)
+        finally:
+            batch.unpersist()
+    return run
+
+
 def _run(writer, once: bool = True):
     query = writer.trigger(availableNow=True).start() if once else writer.start()
     if once:
@@ -40,6 +51,7 @@ def stage_landing(spark: SparkSession, landing_dir: str, delta_dir: str, checkpo
     loses or repeats a row.  Rows that are not JSON objects go to
     ``quarantine_dir`` the same way.
     """
+    @_batch_persisted
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         jobs.staged_rows(batch, watermark).write.mode("overwrite").parquet(f"{delta_dir}/batch_id={batch_id}")
         if quarantine_dir:
@@ -91,6 +103,7 @@ def change_counts_by_hour(spark: SparkSession, landing_dir: str, out_dir: str, c
     counts_dir = f"{out_dir.rstrip('/')}/counts"
     marks_dir = f"{out_dir.rstrip('/')}/marks"
 
+    @_batch_persisted
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         objs = rec.json_objects(batch)
         t = objs.select(record_field(rec.PARSED, "last_updated_t").alias("t")).filter(F.col("t").isNotNull())
@@ -129,6 +142,7 @@ def continuous_refresh(spark: SparkSession, landing_dir: str, root: str, checkpo
     """
     name = spec.name
 
+    @_batch_persisted
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         if quarantine_dir:
             rec.not_json_objects(batch).write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
