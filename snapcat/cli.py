@@ -5,6 +5,8 @@
     apply     --delta PATH --root ROOT --as-of EPOCH
     refresh   --landing PATH --root ROOT --as-of EPOCH [--quarantine PATH]
     land-feed --pages PATH --landing PATH --report PATH
+    fetch     --endpoint URL --run-id N --landing PATH --report PATH [--category en:chocolates]
+              [--country en:france] [--fields a,b,...] [--max-retries 3] [--rate 2] [--parallelism 8]
     current   --root ROOT
 
 Paths are anything Spark's filesystem layer reads (local, HDFS, object stores).
@@ -41,7 +43,7 @@ def _landing(spark, args):
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="snapcat", description=__doc__.split("\n")[0])
-    parser.add_argument("job", choices=["bootstrap", "stage", "apply", "refresh", "land-feed", "current"])
+    parser.add_argument("job", choices=["bootstrap", "stage", "apply", "refresh", "land-feed", "fetch", "current"])
     parser.add_argument("--root")
     parser.add_argument("--name", default=CHOCOLATES_FR.name)
     parser.add_argument("--dump")
@@ -52,6 +54,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--report")
     parser.add_argument("--quarantine")
     parser.add_argument("--as-of", type=int, dest="as_of")
+    parser.add_argument("--endpoint")
+    parser.add_argument("--run-id", type=int, dest="run_id", default=1)
+    parser.add_argument("--category", default="en:chocolates")
+    parser.add_argument("--country", default="en:france")
+    parser.add_argument("--fields")
+    parser.add_argument("--max-retries", type=int, dest="max_retries", default=3)
+    parser.add_argument("--rate", type=float, default=2.0)
+    parser.add_argument("--parallelism", type=int, default=8)
     args = parser.parse_args(argv)
     spec = replace(CHOCOLATES_FR, name=args.name)
     spark = SparkSession.builder.appName(f"snapcat-{args.job}").getOrCreate()
@@ -67,6 +77,15 @@ def main(argv: list[str] | None = None) -> int:
         target, counts = jobs.run_refresh(spark, _landing(spark, args), args.root, args.as_of, spec,
                                           quarantine_path=args.quarantine)
         out = {"published": target, **asdict(counts)}
+    elif args.job == "fetch":
+        searches = spark.createDataFrame([(args.run_id, args.category, args.country)],
+                                         "run_id bigint, category_tag string, country_tag string")
+        options = {"transport": "http", "endpoint": args.endpoint, "max_retries": args.max_retries,
+                   "requests_per_second": args.rate}
+        if args.fields:
+            options["param.fields"] = args.fields
+        jobs.run_fetch(spark, searches, options, args.landing, args.report, args.parallelism)
+        out = {"landing": args.landing, "report": args.report}
     elif args.job == "land-feed":
         jobs.run_land_feed(spark, spark.read.parquet(args.pages), args.landing, args.report)
         out = {"landing": args.landing, "report": args.report}

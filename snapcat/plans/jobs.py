@@ -225,3 +225,25 @@ def run_quarantine(delta: DataFrame, accepted_path: str, quarantine_path: str,
     (delta.filter(~segment.complete_condition(spec.required))
      .withColumn("failed_columns", segment.missing_columns(spec.required))
      .write.mode("overwrite").parquet(quarantine_path))
+
+
+def run_fetch(spark: SparkSession, searches: DataFrame, options: dict, landing_path: str, report_path: str,
+              parallelism: int = 8) -> None:
+    """Fetch every search's pages and land the complete runs as JSON Lines, one folder per run.
+
+    ``searches`` holds (run_id, category_tag, country_tag); ``options`` picks
+    the transport (``endpoint`` and ``param.*`` for HTTP), retries and request
+    rate.  Pages are fetched by executors; a run with a page still unanswered
+    after the retries lands nothing and is reported with its missing pages.
+    Each landed run replaces only its own previous landing.
+    """
+    from snapcat.plans.live import land_complete
+    from snapcat.sinks.landing import land_records
+    from snapcat.sources.paged import fetch_runs
+
+    fs.scratch_root(spark)
+    pages = fetch_runs(searches, options, parallelism).checkpoint(eager=True)
+    land_records(land_complete(pages).select("run_id", "record"), landing_path, replace="runs")
+    (pages.filter(~F.col("answered")).groupBy("run_id")
+     .agg(F.sort_array(F.collect_list("page")).alias("missing_pages"))
+     .write.mode("overwrite").parquet(report_path))

@@ -104,3 +104,16 @@ def test_replay_resumes_after_a_stop(spark, scratch):
     assert full[:2] == first
     assert [(v, r, i, u, k) for v, r, i, u, k in full][2][1:] == (2, 0, 1, 1)
     assert triples(read_version(spark, root, "chocolates")) == [("1", 1_704_200_000, "d"), ("2", 1_704_100_000, "c")]
+
+
+def test_fetch_lands_complete_runs_and_reports_the_others(spark, scratch):
+    log = f"{scratch}/log"
+    write_log(spark, log, [(1, 1, 200, body(1, 2)), (1, 2, 200, body(2, 2)), (1, 3, 200, body(3, 1)),
+                           (2, 1, 200, body(1, 2)), (2, 2, 429, None), (2, 3, 200, body(3, 1))])
+    searches = spark.createDataFrame([(1, "en:chocolates", "en:france"), (2, "en:chocolates", "en:france")],
+                                     "run_id bigint, category_tag string, country_tag string")
+    jobs.run_fetch(spark, searches, {"transport": "recorded", "log_path": log, "max_retries": 1},
+                   f"{scratch}/landing", f"{scratch}/report", parallelism=2)
+    landed = read_landing(spark, f"{scratch}/landing").collect()
+    assert {r.run_id for r in landed} == {1} and len(landed) == 5
+    assert [(r.run_id, r.missing_pages) for r in spark.read.parquet(f"{scratch}/report").collect()] == [(2, [2])]
