@@ -20,6 +20,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def with_computed_once(df, expr: Column, name: str):
+    """Add ``expr`` as column ``name`` so that it is evaluated once per row.
+
+    Filters on values derived from a column are normally pushed below the
+    projection that computes it, with the expression copied into the filter;
+    for a JSON parse that means parsing the same text again for every
+    condition.  Producing the value through a one-element ``explode`` (a
+    generator) keeps later filters above it, so the text is parsed once.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def parse_record(c: Column | str) -> Column:
     """Parse JSON text into a VARIANT; invalid JSON gives NULL."""
     return F.try_parse_json(_col(c))

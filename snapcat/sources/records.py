@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from snapcat.functions.json_records import is_json_object, parse_record
+from snapcat.functions.json_records import is_json_object, parse_record, with_computed_once
 from snapcat.functions.tags import join_tags
 from snapcat.functions.text import parse_decimal, parse_integer
 from snapcat.functions.time import epoch_to_iso
@@ -16,9 +16,9 @@ PARSED = "_record"
 
 
 def with_parsed_record(df: DataFrame, text: str = "record") -> DataFrame:
-    """Add the parsed record (VARIANT) and whether it is a JSON object."""
-    v = parse_record(text)
-    return df.withColumn(PARSED, v).withColumn("_is_object", is_json_object(text, PARSED))
+    """Add the parsed record (VARIANT, parsed once per row) and whether it is a JSON object."""
+    parsed = with_computed_once(df, parse_record(text), PARSED)
+    return parsed.withColumn("_is_object", is_json_object(text, PARSED))
 
 
 def json_objects(df: DataFrame, text: str = "record") -> DataFrame:
@@ -61,8 +61,8 @@ def read_records(landed: DataFrame, keep: tuple[str, ...] = ("run_id",), text: s
     in one ``from_json`` pass, which is several times cheaper than extracting
     each field separately.  A field of the wrong JSON type is NULL on its own.
     """
-    objs = json_objects(landed, text)
-    fields = objs.select(*keep, F.from_json(F.col(text), record_schema()).alias("_fields"))
+    objs = json_objects(landed, text).select(*keep, text)
+    fields = with_computed_once(objs, F.from_json(F.col(text), record_schema()), "_fields")
     return fields.select(*keep, *[_typed(c) for c in RECORD_FIELDS])
 
 

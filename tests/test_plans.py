@@ -7,6 +7,7 @@ import re
 import pytest
 
 from snapcat.plans import analytics, inputs, jobs, merges, reads, reports
+from snapcat.sources.tables import table
 from tests.conftest import data_dir
 
 
@@ -39,3 +40,12 @@ def test_rank_within_brand_limits_groups_before_the_shuffle(spark):
 def test_refresh_does_not_shuffle_the_catalog_for_the_anti_join(spark):
     text = plan(jobs.refresh_catalog(spark, data_dir("sf0.01")))
     assert re.search(r"BroadcastHashJoin \[code#\d+\], \[code#\d+\], LeftAnti, BuildRight", text)
+
+
+def test_records_are_parsed_once_even_under_filters(spark):
+    # The strict parse shows as parseJson once the plan is optimized.
+    text = reads.changed_since(spark, data_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("parseJson") == 1
+    staged = jobs.staged_rows(table(spark, data_dir("sf0.01"), "landed_records"), 0)
+    text = jobs.refresh_winners(staged)._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("from_json") == 1 and text.count("parseJson") == 1
