@@ -61,7 +61,7 @@ def replay_versions(spark: SparkSession, base: DataFrame, landed: DataFrame, wat
         if fs.exists(spark, f"{target}/{SUCCESS}") and fs.exists(spark, f"{target}/{REPORT}"):
             counts = json.loads(fs.read_text(spark, f"{target}/{REPORT}"))
         else:
-            batch = landed.filter(F.unix_seconds("landed_at") == F.lit(t))
+            batch = landed.filter(F.col("landed_at") == F.timestamp_seconds(F.lit(t)))
             delta = jobs.staged_rows(batch, w)
             winners = jobs.materialized_winners(delta, spec)
             counts = asdict(jobs.merge_counts(prev, delta, spec, winners))
