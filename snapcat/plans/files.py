@@ -77,8 +77,8 @@ def replay_versions(spark: SparkSession, base: DataFrame, landed: DataFrame, wat
 def replay_catalog_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the catalog history landing by landing, publishing every step; one row of counts per step."""
     root = fs.fresh_dir(spark, "replay")
-    steps = replay_versions(spark, inputs.current(spark, tables_dir), inputs.landed(spark, tables_dir),
-                            inputs.watermark(spark, tables_dir), root)
+    base, w = inputs.current_with_watermark(spark, tables_dir)
+    steps = replay_versions(spark, base, inputs.landed(spark, tables_dir), w, root)
     schema = "version bigint, rows_after bigint, inserted bigint, updated bigint, untouched bigint"
     return spark.createDataFrame(steps, schema)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapcat.sources.delimited import type_catalog_text
 from snapcat.sources.dump import dump_text
-from snapcat.sources.snapshots import current_version, read_snapshot
+from snapcat.sources.snapshots import current_version, read_snapshot, snapshot_rows
 from snapcat.sources.tables import table
 from snapcat.spec import CHOCOLATES_FR
 
@@ -39,6 +39,12 @@ def snapshot_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "snapshot_rows")
 
 
+def current_with_watermark(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, int]:
+    """Rows of the newest committed version and its version number, resolved once."""
+    version, dir_name = current_version(listing(spark, tables_dir), CATALOG)
+    return snapshot_rows(snapshot_table(spark, tables_dir), dir_name), version
+
+
 def current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the newest committed catalog version."""
     return read_snapshot(snapshot_table(spark, tables_dir), listing(spark, tables_dir), CATALOG)

@@ -194,8 +194,7 @@ APPLY_CHANGES_SQL = _apply_sql(TYPED_DELTA)
 
 def refresh_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole refresh from the landing in one job: the next version's rows."""
-    w = inputs.watermark(spark, tables_dir)
-    base = inputs.current(spark, tables_dir)
+    base, w = inputs.current_with_watermark(spark, tables_dir)
     delta = staged_rows(inputs.landed(spark, tables_dir), w)
     return applied_rows(base, delta, winners=materialized_winners(delta))
 
