@@ -17,11 +17,17 @@ from __future__ import annotations
 
 import json
 import math
+import sys
 import time
 from dataclasses import dataclass
 
+from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+# The readers, transports and fetch function below run on executors; shipping
+# this module's code with the tasks means executors need no installed package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PAGE_SCHEMA = "run_id bigint, page bigint, answered boolean, attempts int, status_code int, body string"
 
 
