@@ -33,11 +33,13 @@ NUTRIENT_COLUMNS = (
 DOUBLE_COLUMNS = ("ecoscore_score",) + NUTRIENT_COLUMNS
 BIGINT_COLUMNS = ("last_updated_t", "unique_scans_n")
 
-# A record is complete when none of these is missing.
+# A record is complete when none of these 18 columns is missing.
 REQUIRED_COLUMNS = (
     "code", "last_updated_t", "product_name", "quantity", "brands_tags", "categories",
     "categories_tags", "countries", "countries_tags", "ecoscore_score", "unique_scans_n",
-) + NUTRIENT_COLUMNS
+    "energy_kcal_100g", "fat_100g", "saturated_fat_100g", "carbohydrates_100g", "sugars_100g",
+    "proteins_100g", "nutrition_score_fr_100g",
+)
 
 # The five tag lists: arrays in feed records, comma-joined text in the catalog.
 TAG_COLUMNS = ("brands_tags", "categories_tags", "labels_tags", "countries_tags", "food_groups_tags")
@@ -54,8 +56,9 @@ RECORD_FIELDS = (
     "code", "creator", "last_modified_by", "last_updated_t", "product_name", "quantity",
     "brands_tags", "categories", "categories_tags", "labels", "labels_tags", "countries",
     "countries_tags", "food_groups", "food_groups_tags", "ecoscore_score", "unique_scans_n",
-    "main_category",
-) + NUTRIENT_COLUMNS
+    "main_category", "energy_kcal_100g", "fat_100g", "saturated_fat_100g", "carbohydrates_100g",
+    "sugars_100g", "proteins_100g", "nutrition_score_fr_100g",
+)
 
 # Top-level record keys the declared record layout knows (feed spelling).
 DECLARED_RECORD_KEYS = frozenset(
