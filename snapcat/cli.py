@@ -28,7 +28,7 @@ from snapcat.sinks.landing import read_landing
 from snapcat.sources.delimited import read_csv_table
 from snapcat.sources.dump import read_dump
 from snapcat.sources.records import read_record_files
-from snapcat.sources.snapshots import current_version, list_catalog_root
+from snapcat.sources.snapshots import root_version
 from snapcat.spec import CHOCOLATES_FR
 
 
@@ -90,7 +90,7 @@ def main(argv: list[str] | None = None) -> int:
         jobs.run_land_feed(spark, spark.read.parquet(args.pages), args.landing, args.report)
         out = {"landing": args.landing, "report": args.report}
     else:
-        version, dir_name = current_version(list_catalog_root(spark, args.root), spec.name)
+        version, dir_name = root_version(spark, args.root, spec.name)
         out = {"version": version, "dir_name": dir_name}
     print(json.dumps(out))
     return 0

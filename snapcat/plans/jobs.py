@@ -22,7 +22,7 @@ from snapcat.plans.reads import REQUIRE_NON_BLANK_SQL, SEGMENT_SQL
 from snapcat.sinks import fs
 from snapcat.sources import records as rec
 from snapcat.sources.delimited import read_csv_table, type_catalog_text, write_csv_table
-from snapcat.sources.snapshots import current_version, list_catalog_root, publish_snapshot, read_committed, read_version
+from snapcat.sources.snapshots import publish_snapshot, read_committed, read_version, root_version
 from snapcat.spec import CATALOG_COLUMNS, CHOCOLATES_FR, CatalogSpec
 
 log = logging.getLogger(__name__)
@@ -108,7 +108,7 @@ def run_stage(spark: SparkSession, landed: DataFrame, root: str, delta_path: str
     The watermark is resolved from committed directories only.  Rows that are
     not JSON objects go to ``quarantine_path`` when given.  Returns the watermark.
     """
-    w, _ = current_version(list_catalog_root(spark, root), spec.name)
+    w, _ = root_version(spark, root, spec.name)
     write_csv_table(staged_rows(landed, w), delta_path)
     if quarantine_path:
         rec.not_json_objects(landed).write.mode("overwrite").parquet(quarantine_path)
@@ -123,7 +123,7 @@ def run_apply(spark: SparkSession, delta: DataFrame, root: str, as_of: int,
     The previous version stays readable until the new one is committed; only
     then are versions beyond the newest ``keep`` retired.
     """
-    _, cur_dir = current_version(list_catalog_root(spark, root), spec.name)
+    _, cur_dir = root_version(spark, root, spec.name)
     base = read_committed(spark, f"{root.rstrip('/')}/{cur_dir}", fmt)
     winners = materialized_winners(delta, spec)
     counts = merge_counts(base, delta, spec, winners)
@@ -142,7 +142,7 @@ def run_refresh(spark: SparkSession, landed: DataFrame, root: str, as_of: int,
     never read as a version and is replaced by the rerun; a committed version
     with the same ``as_of`` makes the rerun fail without changing anything.
     """
-    w, _ = current_version(list_catalog_root(spark, root), spec.name)
+    w, _ = root_version(spark, root, spec.name)
     if quarantine_path:
         rec.not_json_objects(landed).write.mode("overwrite").parquet(quarantine_path)
     return run_apply(spark, staged_rows(landed, w), root, as_of, spec, fmt, keep, replace_partial)

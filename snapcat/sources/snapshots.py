@@ -106,9 +106,27 @@ def read_committed(spark: SparkSession, version_dir: str, fmt: str = "parquet")
     return spark.read.format(fmt).load(committed_data(spark, version_dir)).select(*CATALOG_COLUMNS)
 
 
+def root_version(spark: SparkSession, root: str, name: str) -> tuple[int, str]:
+    """(version, dir_name) of the newest committed version under a catalog root.
+
+    Resolved from the directory listing alone (one listing call and one
+    existence check per candidate), without running a Spark job.
+    """
+    best = None
+    for e in fs.list_dir(spark, root):
+        digits = _digits(e.name, name) if e.is_dir else None
+        if digits is None or not fs.exists(spark, f"{e.path}/{SUCCESS}"):
+            continue
+        if best is None or int(digits) > best[0]:
+            best = (int(digits), e.name)
+    if best is None:
+        raise NoCommittedVersion(f"catalog '{name}' has no committed version (no {name}_<digits> with {SUCCESS})")
+    return best
+
+
 def read_version(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read the current committed version of catalog ``name`` stored under ``root``."""
-    _, dir_name = current_version(list_catalog_root(spark, root), name)
+    _, dir_name = root_version(spark, root, name)
     return read_committed(spark, f"{root.rstrip('/')}/{dir_name}", fmt)
 
 

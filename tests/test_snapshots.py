@@ -78,3 +78,13 @@ def test_partial_attempt_is_kept_but_never_read(spark, scratch):
     publish_snapshot(catalog(spark, [("9", 9, "z")]), scratch, "x", 2, keep=None, replace_partial=True)
     assert os.path.exists(f"{scratch}/x_2/attempt=crashed/part-0.parquet")
     assert triples(read_version(spark, scratch, "x")) == [("9", 9, "z")]
+
+
+def test_root_listing_and_listing_table_agree(spark, scratch):
+    from snapcat.sources.snapshots import root_version
+
+    for d, committed in [("x_9", True), ("x_10", True), ("x_11_temp", True), ("x_12", False), ("y_99", True)]:
+        make_dir(f"{scratch}/{d}", committed)
+    assert root_version(spark, scratch, "x") == current_version(list_catalog_root(spark, scratch), "x") == (10, "x_10")
+    with pytest.raises(NoCommittedVersion):
+        root_version(spark, scratch, "z")
