@@ -32,15 +32,24 @@ def land_complete(pages: DataFrame) -> DataFrame:
 
 
 def fetch_feed_live(spark: SparkSession, tables_dir: str, max_retries: int = 3, parallelism: int = 8) -> DataFrame:
-    """Re-run every logged fetch run against its recorded responses, with bounded retries.
+    """Re-run every logged fetch run against its recorded responses and land the complete ones.
 
     The searches (one per run) come from the log itself; their pages are
-    fetched by executors, ``parallelism`` tasks at a time, and runs with a page
-    unanswered after the retries land nothing.
+    fetched by executors, ``parallelism`` tasks at a time, with bounded
+    retries.  Complete runs are landed as JSON Lines, one folder per run, and
+    runs with a page still unanswered land nothing and go to the report.
+    Returns the landed records read back, with code and update time.
     """
+    from snapcat.plans.jobs import run_fetch
+    from snapcat.sinks import fs
+    from snapcat.sinks.landing import read_landing
+
     log_path = f"{tables_dir.rstrip('/')}/feed_pages.parquet"
     searches = (table(spark, tables_dir, "feed_pages").groupBy("run_id")
                 .agg(F.first("category_tag").alias("category_tag"), F.first("country_tag").alias("country_tag")))
-    pages = paged.fetch_runs(searches, {"transport": "recorded", "log_path": log_path, "max_retries": max_retries},
-                             parallelism)
-    return land_complete(pages)
+    out = fs.fresh_dir(spark, "fetch")
+    run_fetch(spark, searches, {"transport": "recorded", "log_path": log_path, "max_retries": max_retries},
+              f"{out}/landing", f"{out}/report", parallelism)
+    landed = read_landing(spark, f"{out}/landing").withColumn(BODY, parse_record("record"))
+    return landed.select("run_id", record_field(BODY, "code").alias("code"),
+                         record_field(BODY, "last_updated_t").alias("last_updated_t"), "record")
