@@ -117,14 +117,19 @@ def run_stage(spark: SparkSession, landed: DataFrame, root: str, delta_path: str
 
 def run_apply(spark: SparkSession, delta: DataFrame, root: str, as_of: int,
               spec: CatalogSpec = CHOCOLATES_FR, fmt: str = "parquet", keep: int = 2,
-              replace_partial: bool = False) -> tuple[str, MergeCounts]:
+              replace_partial: bool = False, base: DataFrame | None = None) -> tuple[str, MergeCounts]:
     """Upsert a typed delta into the current version and publish ``<name>_<as_of>``.
 
-    The previous version stays readable until the new one is committed; only
-    then are versions beyond the newest ``keep`` retired.
+    The current version is read from ``root`` unless ``base`` gives its rows
+    (a catalog kept as a table).  The previous version stays readable until
+    the new one is committed; only then are versions beyond the newest
+    ``keep`` retired.
     """
-    _, cur_dir = root_version(spark, root, spec.name)
-    base = read_committed(spark, f"{root.rstrip('/')}/{cur_dir}", fmt)
+    if base is None:
+        _, cur_dir = root_version(spark, root, spec.name)
+        base = read_committed(spark, f"{root.rstrip('/')}/{cur_dir}", fmt)
+    else:
+        cur_dir = "the given rows"
     winners = materialized_winners(delta, spec)
     counts = merge_counts(base, delta, spec, winners)
     log.info("merge into %s: %s", cur_dir, counts)
@@ -135,17 +140,18 @@ def run_apply(spark: SparkSession, delta: DataFrame, root: str, as_of: int,
 
 def run_refresh(spark: SparkSession, landed: DataFrame, root: str, as_of: int,
                 spec: CatalogSpec = CHOCOLATES_FR, fmt: str = "parquet", keep: int = 2,
-                replace_partial: bool = True, quarantine_path: str | None = None) -> tuple[str, MergeCounts]:
+                replace_partial: bool = True, quarantine_path: str | None = None,
+                base: DataFrame | None = None, watermark: int | None = None) -> tuple[str, MergeCounts]:
     """The whole refresh in one application: changed records, completeness, newest per code, upsert.
 
     Restartable: a directory left without ``_SUCCESS`` by a stopped attempt is
     never read as a version and is replaced by the rerun; a committed version
     with the same ``as_of`` makes the rerun fail without changing anything.
     """
-    w, _ = root_version(spark, root, spec.name)
+    w = watermark if watermark is not None else root_version(spark, root, spec.name)[0]
     if quarantine_path:
         rec.not_json_objects(landed).write.mode("overwrite").parquet(quarantine_path)
-    return run_apply(spark, staged_rows(landed, w), root, as_of, spec, fmt, keep, replace_partial)
+    return run_apply(spark, staged_rows(landed, w), root, as_of, spec, fmt, keep, replace_partial, base)
 
 
 # ---------------------------------------------------------------- jobs over the catalog tables
@@ -176,10 +182,22 @@ def stage_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 STAGE_CHANGES_SQL = f"SELECT * FROM (SELECT {FLAT_FIELDS} FROM {OBJECTS}) WHERE last_updated_t >= {WATERMARK}"
 
 
+def _publish_time(watermark: int) -> int:
+    """A version number for a new publish: the current time, and always past the watermark."""
+    return max(int(time.time()), watermark + 1)
+
+
 def apply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert the complete staged delta into the current version: the next version's rows."""
-    base = inputs.current(spark, tables_dir)
-    return applied_rows(base, inputs.typed_delta(spark, tables_dir))
+    """Upsert the complete staged delta into the current version and publish the next version.
+
+    The current version comes from the snapshot table; the new version is
+    committed under a fresh catalog root, the merge counts are logged, and
+    the published rows are read back.
+    """
+    base, w = inputs.current_with_watermark(spark, tables_dir)
+    root = fs.fresh_dir(spark, "catalog")
+    target, _ = run_apply(spark, inputs.typed_delta(spark, tables_dir), root, _publish_time(w), base=base)
+    return read_committed(spark, target)
 
 
 def _apply_sql(delta: str) -> str:
@@ -193,10 +211,16 @@ APPLY_CHANGES_SQL = _apply_sql(TYPED_DELTA)
 
 
 def refresh_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole refresh from the landing in one job: the next version's rows."""
+    """The whole refresh from the landing in one job, published as the next version.
+
+    Records that are not JSON objects go to a quarantine folder; the new
+    version is committed under a fresh catalog root and read back.
+    """
     base, w = inputs.current_with_watermark(spark, tables_dir)
-    delta = staged_rows(inputs.landed(spark, tables_dir), w)
-    return applied_rows(base, delta, winners=materialized_winners(delta))
+    root = fs.fresh_dir(spark, "catalog")
+    target, _ = run_refresh(spark, inputs.landed(spark, tables_dir), root, _publish_time(w),
+                            quarantine_path=f"{root}_quarantine", base=base, watermark=w)
+    return read_committed(spark, target)
 
 
 REFRESH_CATALOG_SQL = _apply_sql(f"(SELECT * FROM (SELECT {FLAT_FIELDS} FROM {OBJECTS}) WHERE last_updated_t >= {WATERMARK})")

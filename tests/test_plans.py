@@ -38,7 +38,9 @@ def test_rank_within_brand_limits_groups_before_the_shuffle(spark):
 
 
 def test_refresh_does_not_shuffle_the_catalog_for_the_anti_join(spark):
-    text = plan(jobs.refresh_catalog(spark, data_dir("sf0.01")))
+    base, w = inputs.current_with_watermark(spark, data_dir("sf0.01"))
+    delta = jobs.staged_rows(inputs.landed(spark, data_dir("sf0.01")), w)
+    text = plan(jobs.applied_rows(base, delta, winners=jobs.materialized_winners(delta)))
     assert re.search(r"BroadcastHashJoin \[code#\d+\], \[code#\d+\], LeftAnti, BuildRight", text)
 
 
