@@ -77,3 +77,17 @@ def test_continuous_refresh_commits_each_batch(spark, scratch):
                    ("5", 213_599, "Chocolat"), ("9", 1, "Kept")]
     versions = sorted(p.name for p in __import__("pathlib").Path(root).iterdir())
     assert len(versions) == 4
+
+
+def test_continuous_refresh_with_two_landings_in_one_trigger(spark, scratch):
+    root = f"{scratch}/catalog"
+    publish_snapshot(catalog(spark, [("1", 100_000, "Old")]), root, "chocolates", 100_000, keep=None)
+    # Made-up landings: the later landing carries an older update time for the same code.
+    early = spark.createDataFrame([(1, dt.datetime(2024, 2, 1, tzinfo=UTC), record("1", 300_000, "Early"))],
+                                  stream.LANDING_SCHEMA)
+    late = spark.createDataFrame([(2, dt.datetime(2024, 2, 2, tzinfo=UTC), record("1", 200_000, "Late"))],
+                                 stream.LANDING_SCHEMA)
+    early.write.parquet(f"{scratch}/landing/1")
+    late.write.parquet(f"{scratch}/landing/2")
+    stream.continuous_refresh(spark, f"{scratch}/landing", root, f"{scratch}/ck", 100_000, keep=None)
+    assert triples(read_version(spark, root, "chocolates")) == [("1", 200_000, "Late")]
