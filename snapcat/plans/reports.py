@@ -205,3 +205,24 @@ SELECT v.version, coalesce(sz.rows, 0) AS rows, coalesce(sz.distinct_codes, 0) A
        coalesce(a.n, 0) AS added_codes, coalesce(d.n, 0) AS removed_codes
 FROM v LEFT JOIN sz ON v.seq = sz.seq LEFT JOIN a ON v.seq = a.seq LEFT JOIN d ON v.seq = d.seq
 """
+
+
+def nutriscore_drift(spark: SparkSession, tables_dir: str, bound: float = 5.0) -> DataFrame:
+    """Per product, nutrition-score changes between consecutive committed versions, flagged from 5 points.
+
+    A jump of several points usually means a recipe change or a data-entry
+    error worth a look before the next publish.
+    """
+    versions = committed_versions(inputs.listing(spark, tables_dir), inputs.CATALOG)
+    rows = inputs.snapshot_table(spark, tables_dir).select("snapshot", "code", "nutrition_score_fr_100g")
+    return history.value_drift(rows, versions, "nutrition_score_fr_100g", bound)
+
+
+NUTRISCORE_DRIFT_SQL = f"""
+WITH v AS (SELECT dir_name, version, dense_rank() OVER (ORDER BY version) AS seq FROM {VERSIONS}),
+p AS (SELECT s.code, v.seq, v.version, max(s.nutrition_score_fr_100g) AS val FROM snapshot_rows s JOIN v ON s.snapshot = v.dir_name
+      WHERE s.code IS NOT NULL GROUP BY s.code, v.seq, v.version)
+SELECT a.code, a.version AS from_version, b.version AS to_version, a.val AS score_before, b.val AS score_after,
+       b.val - a.val AS change, coalesce(abs(b.val - a.val) >= 5.0, false) AS flagged
+FROM p a JOIN p b ON a.code = b.code AND b.seq = a.seq + 1 WHERE a.val IS DISTINCT FROM b.val
+"""
