@@ -10,7 +10,7 @@ from snapcat.operators import audits, history
 from snapcat.plans import inputs
 from snapcat.plans.sqlparts import COLS, DEC_RE, INT_RE, OBJECTS, VERSIONS, WATERMARK, dec, jfield
 from snapcat.sources import records as rec
-from snapcat.sources.snapshots import committed_versions
+from snapcat.sources.snapshots import NoCommittedVersion, committed_versions
 from snapcat.spec import CATALOG_COLUMNS, DECLARED_RECORD_KEYS, DUMP_COLUMNS
 
 
@@ -139,6 +139,8 @@ def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Added, removed and changed codes between the two newest committed versions."""
     rows = inputs.snapshot_table(spark, tables_dir)
     names = _two_newest(spark, tables_dir)
+    if not names:
+        raise NoCommittedVersion(f"catalog '{inputs.CATALOG}' has no committed version to compare")
     cur_dir = names[0]
     prev_dir = names[1] if len(names) > 1 else None
     cur = rows.filter(F.col("snapshot") == cur_dir).select(*CATALOG_COLUMNS)
