@@ -88,3 +88,20 @@ def test_root_listing_and_listing_table_agree(spark, scratch):
     assert root_version(spark, scratch, "x") == current_version(list_catalog_root(spark, scratch), "x") == (10, "x_10")
     with pytest.raises(NoCommittedVersion):
         root_version(spark, scratch, "z")
+
+
+def test_table_jobs_fail_clearly_without_a_committed_version(spark, scratch):
+    import datetime as dt
+
+    from snapcat.plans import reads, reports
+
+    # A made-up listing: one catalog directory that was never committed.
+    spark.createDataFrame([("/c/chocolates_5", "chocolates_5", None, 0, dt.datetime(2024, 1, 1)),
+                           ("/c/chocolates_5/part-0", "chocolates_5", "part-0", 10, dt.datetime(2024, 1, 1))],
+                          "path string, dir_name string, file_name string, size_bytes bigint, modified_at timestamp"
+                          ).write.parquet(f"{scratch}/snapshot_dirs.parquet")
+    catalog(spark, [("1", 1, "a")]).selectExpr("'chocolates_5' AS snapshot", "*").write.parquet(
+        f"{scratch}/snapshot_rows.parquet")
+    for job in (reads.read_snapshot, reads.latest_version, reports.snapshot_diff):
+        with pytest.raises(NoCommittedVersion, match="no committed version"):
+            job(spark, scratch)
