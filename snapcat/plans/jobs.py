@@ -145,8 +145,9 @@ def run_refresh(spark: SparkSession, landed: DataFrame, root: str, as_of: int,
     """The whole refresh in one application: changed records, completeness, newest per code, upsert.
 
     Restartable: a directory left without ``_SUCCESS`` by a stopped attempt is
-    never read as a version and is replaced by the rerun; a committed version
-    with the same ``as_of`` makes the rerun fail without changing anything.
+    never read as a version, and the rerun commits a new attempt beside the
+    stopped one; a committed version with the same ``as_of`` makes the rerun
+    fail without changing anything.
     """
     w = watermark if watermark is not None else root_version(spark, root, spec.name)[0]
     if quarantine_path:
