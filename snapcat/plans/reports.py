@@ -117,7 +117,8 @@ SELECT run_id, count_if(obj) AS records, count_if(NOT obj) AS unparsed,
 def schema_drift_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top-level keys of landed records that the declared record layout does not know."""
     objs = rec.json_objects(inputs.landed(spark, tables_dir))
-    keys = objs.select(F.explode(F.array_distinct(F.json_object_keys("record"))).alias("field"))
+    top = F.try_variant_get(F.col(rec.PARSED), "$", "map<string,variant>")
+    keys = objs.select(F.explode(F.map_keys(top)).alias("field"))
     unknown = keys.filter(~F.col("field").isin(*sorted(DECLARED_RECORD_KEYS)))
     return unknown.groupBy("field").agg(F.count(F.lit(1)).alias("n_records"))
 
