@@ -86,6 +86,9 @@ def classify_names(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 NUTRIENT_AXES = ("energy_kcal_100g", "fat_100g", "saturated_fat_100g", "carbohydrates_100g", "sugars_100g",
                  "proteins_100g")
+CENTRE_SCHEMA = ("cluster int, c_energy double, c_fat double, c_saturated_fat double, c_carbohydrates double, "
+                 "c_sugars double, c_proteins double")
+CLUSTER_SCHEMA = "code string, " + CENTRE_SCHEMA
 
 
 def nutrient_clusters(rows: DataFrame, k: int = 8, seed: int = 7, max_rounds: int = 50) -> DataFrame:
@@ -98,11 +101,16 @@ def nutrient_clusters(rows: DataFrame, k: int = 8, seed: int = 7, max_rounds: in
     aggregation.
     """
     pts = rows.filter(F.col("code").isNotNull()).select("code", *NUTRIENT_AXES).dropna(subset=list(NUTRIENT_AXES))
+    spark = rows.sparkSession
+    pts = pts.persist()
+    # k-means needs at least k distinct points; with fewer, each distinct point is its own cluster.
+    k = min(k, pts.select(*NUTRIENT_AXES).distinct().limit(k).count())
+    if k == 0:
+        pts.unpersist()
+        return spark.createDataFrame([], CLUSTER_SCHEMA)
     vec = VectorAssembler(inputCols=list(NUTRIENT_AXES), outputCol="features").transform(pts)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(vec)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
-    spark = rows.sparkSession
-    pts = pts.persist()
     try:
         assigned = None
         for _ in range(max_rounds):
@@ -115,10 +123,7 @@ def nutrient_clusters(rows: DataFrame, k: int = 8, seed: int = 7, max_rounds: in
             if new == centres:
                 break
             centres = new
-        table = spark.createDataFrame(
-            [(i, *c) for i, c in enumerate(centres)],
-            "cluster int, c_energy double, c_fat double, c_saturated_fat double, c_carbohydrates double, "
-            "c_sugars double, c_proteins double")
+        table = spark.createDataFrame([(i, *c) for i, c in enumerate(centres)], CENTRE_SCHEMA)
         return _assign(pts, centres).select("code", "cluster").join(F.broadcast(table), "cluster").select(
             "code", "cluster", "c_energy", "c_fat", "c_saturated_fat", "c_carbohydrates", "c_sugars", "c_proteins")
     finally:

@@ -57,3 +57,19 @@ def test_clusters_are_nearest_and_centres_are_means(spark):
     for k, pts in members.items():
         mean = [sum(v) / len(pts) for v in zip(*pts)]
         assert all(abs(m - c) <= 1e-6 * max(1.0, abs(m)) for m, c in zip(mean, centres[k]))
+
+
+def test_fewer_distinct_points_than_clusters(spark):
+    from snapcat.spec import CATALOG_COLUMNS, CATALOG_DDL
+
+    rows = []
+    for i, e in enumerate([100.0, 100.0, 200.0, 300.0, 300.0]):
+        r = dict.fromkeys(CATALOG_COLUMNS)
+        r.update(code=str(i), energy_kcal_100g=e, fat_100g=1.0, saturated_fat_100g=1.0, carbohydrates_100g=1.0,
+                 sugars_100g=1.0, proteins_100g=1.0)
+        rows.append(tuple(r[c] for c in CATALOG_COLUMNS))
+    df = spark.createDataFrame(rows, CATALOG_DDL)
+    out = {r.code: (r.cluster, r.c_energy) for r in ml.nutrient_clusters(df).collect()}
+    assert {c for c, _ in out.values()} == {0, 1, 2}
+    assert out["0"] == out["1"] and out["3"] == out["4"] and out["2"][1] == 200.0
+    assert ml.nutrient_clusters(df.limit(0)).count() == 0
