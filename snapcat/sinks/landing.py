@@ -28,6 +28,13 @@ def land_records(records: DataFrame, path: str, run_column: str = "run_id", repl
 
 
 def read_landing(spark: SparkSession, path: str, run_column: str = "run_id") -> DataFrame:
-    """Read a JSON Lines landing back as (run, record text); the file splits across tasks."""
+    """Read a JSON Lines landing back as (run, record text); the file splits across tasks.
+
+    A landing with no run folder yet (nothing landed) reads as no rows.
+    """
+    from snapcat.sinks import fs
+
+    if not any(e.is_dir and e.name.startswith(f"{run_column}=") for e in fs.list_dir(spark, path)):
+        return spark.createDataFrame([], f"{run_column} bigint, record string")
     df = spark.read.option("basePath", path).text(f"{path}/{run_column}=*")
     return df.select(F.col(run_column).cast("bigint").alias(run_column), F.col("value").alias("record"))

@@ -12,7 +12,7 @@ from snapcat.plans import jobs
 from snapcat.sinks import fs
 from snapcat.sources import records as rec
 from snapcat.sources.snapshots import SUCCESS, publish_snapshot, read_version
-from snapcat.spec import CHOCOLATES_FR
+from snapcat.spec import CATALOG_DDL, CHOCOLATES_FR
 
 LANDING_SCHEMA = "run_id bigint, landed_at timestamp, record string"
 DAY_SECONDS = 86400
@@ -62,10 +62,22 @@ def stage_landing(spark: SparkSession, landing_dir: str, delta_dir: str, checkpo
 
 
 def read_staged(spark: SparkSession, delta_dir: str) -> DataFrame:
-    """The delta written by ``stage_landing``, all batches."""
+    """The delta written by ``stage_landing``, all batches (no rows before the first batch)."""
+    if not fs.exists(spark, delta_dir):
+        return spark.createDataFrame([], CATALOG_DDL)
     return spark.read.parquet(delta_dir).drop("batch_id")
 
 
+VERSION_SCHEMA = "code string, last_updated_t bigint, first_landed_at timestamp"
+
+
+def read_first_arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The versions written by ``dedupe_landing`` (no rows before the first batch)."""
+    if not fs.exists(spark, out_dir):
+        return spark.createDataFrame([], VERSION_SCHEMA)
+    return spark.read.parquet(out_dir)
+
+
 def dedupe_landing(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, once: bool = True):
     """Keep the first arrival of each product version (code, update time).
 
@@ -125,7 +137,9 @@ def _previous_max(spark: SparkSession, marks_dir: str, batch_id: int):
 
 
 def read_change_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Final hourly counts written by ``change_counts_by_hour``."""
+    """Final hourly counts written by ``change_counts_by_hour`` (no rows before the first batch)."""
+    if not fs.exists(spark, f"{out_dir.rstrip('/')}/counts"):
+        return spark.createDataFrame([], "window_start timestamp, records bigint")
     counts = spark.read.parquet(f"{out_dir.rstrip('/')}/counts")
     return counts.groupBy("hour").agg(F.sum("records").cast("bigint").alias("records")).select(
         epoch_to_timestamp("hour").alias("window_start"), "records")

@@ -70,3 +70,7 @@ def test_record_files_in_both_layouts(spark, scratch):
     assert sorted((r.code, r.fat_100g, r.brands_tags) for r in arr.collect()) == [("0012", 1.5, None), ("12", None, ["x"])]
     lines = read_records(read_record_files(spark, f"{scratch}/b.jsonl"), keep=())
     assert sorted((r.code, r.fat_100g) for r in lines.collect()) == [("1", None), ("2", 3.0)]
+
+
+def test_empty_landing_reads_as_no_rows(spark, scratch):
+    assert read_landing(spark, f"{scratch}/nothing-landed").count() == 0
