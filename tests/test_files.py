@@ -74,3 +74,15 @@ def test_record_files_in_both_layouts(spark, scratch):
 
 def test_empty_landing_reads_as_no_rows(spark, scratch):
     assert read_landing(spark, f"{scratch}/nothing-landed").count() == 0
+
+
+def test_landing_replaces_all_or_only_the_written_runs(spark, scratch):
+    first = spark.createDataFrame([(1, '{"code": "a"}'), (2, '{"code": "b"}')], "run_id bigint, record string")
+    second = spark.createDataFrame([(2, '{"code": "c"}')], "run_id bigint, record string")
+    land_records(first, f"{scratch}/all")
+    land_records(second, f"{scratch}/all")
+    assert sorted((r.run_id, json.loads(r.record)["code"]) for r in read_landing(spark, f"{scratch}/all").collect()) == [(2, "c")]
+    land_records(first, f"{scratch}/runs", replace="runs")
+    land_records(second, f"{scratch}/runs", replace="runs")
+    got = sorted((r.run_id, json.loads(r.record)["code"]) for r in read_landing(spark, f"{scratch}/runs").collect())
+    assert got == [(1, "a"), (2, "c")]
