@@ -3,7 +3,10 @@
 A catalog named N lives under a root as directories ``N_<epoch seconds>``.
 A directory is a committed version only when it holds a ``_SUCCESS`` file and
 its name is exactly ``N_<digits>``; versions compare as numbers.  Suffixed
-copies (``_temp``), crashed writes and backups never count.
+copies (``_temp``), crashed writes and backups never count.  A version written
+here keeps its rows in an ``attempt=<id>`` folder named by its ``_SUCCESS``;
+a version written in one piece by other tools (empty ``_SUCCESS``) is read
+from the directory itself.
 """
 
 from __future__ import annotations
