@@ -115,6 +115,7 @@ def nutrient_clusters(rows: DataFrame, k: int = 8, seed: int = 7, max_rounds: in
         assigned = None
         for _ in range(max_rounds):
             assigned = _assign(pts, centres)
+            # k rows: one mean per cluster.
             means = (assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in NUTRIENT_AXES])
                      .collect())
             new = [list(c) for c in centres]

@@ -52,6 +52,7 @@ def replay_versions(spark: SparkSession, base: DataFrame, landed: DataFrame, wat
     already committed are read back instead of recomputed.  Returns one
     (version, rows_after, inserted, updated, untouched) tuple per step.
     """
+    # One value per landing (a handful per day), not per record.
     times = [r[0] for r in landed.select(F.unix_seconds("landed_at").alias("t")).distinct().orderBy("t").collect()]
     prev = base
     w = watermark

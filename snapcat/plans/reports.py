@@ -132,7 +132,7 @@ SCHEMA_DRIFT_FIELDS_SQL = (
 
 def _two_newest(spark: SparkSession, tables_dir: str) -> list[str]:
     versions = committed_versions(inputs.listing(spark, tables_dir), inputs.CATALOG)
-    top = versions.orderBy(F.col("version").desc()).limit(2).collect()
+    top = versions.orderBy(F.col("version").desc()).limit(2).collect()  # two directory names
     return [r["dir_name"] for r in top]
 
 
