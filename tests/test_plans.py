@@ -51,3 +51,11 @@ def test_records_are_parsed_once_even_under_filters(spark):
     staged = jobs.staged_rows(table(spark, data_dir("sf0.01"), "landed_records"), 0)
     text = jobs.refresh_winners(staged)._jdf.queryExecution().optimizedPlan().toString()
     assert text.count("from_json") == 1 and text.count("parseJson") == 1
+
+
+def test_feed_landing_parses_only_the_chosen_bodies(spark):
+    from snapcat.operators import feed
+
+    pages = table(spark, data_dir("sf0.01"), "feed_pages")
+    text = feed.landed_products(pages)._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("parseJson") == 1
