@@ -51,9 +51,9 @@ def bootstrap_rows(dump: DataFrame, spec: CatalogSpec = CHOCOLATES_FR) -> DataFr
     return segment.require_non_null(typed, spec.required)
 
 
-def staged_rows(landed: DataFrame, watermark: int) -> DataFrame:
+def staged_rows(landed: DataFrame, watermark: int, validated: bool = False) -> DataFrame:
     """Landed JSON records changed at or after the watermark, in the flat catalog shape."""
-    records = rec.read_records(landed, keep=())
+    records = rec.read_records(landed, keep=(), validated=validated)
     return rec.flatten_records(segment.changed_since(records, watermark))
 
 
@@ -150,9 +150,16 @@ def run_refresh(spark: SparkSession, landed: DataFrame, root: str, as_of: int,
     fail without changing anything.
     """
     w = watermark if watermark is not None else root_version(spark, root, spec.name)[0]
-    if quarantine_path:
-        rec.not_json_objects(landed).write.mode("overwrite").parquet(quarantine_path)
-    return run_apply(spark, staged_rows(landed, w), root, as_of, spec, fmt, keep, replace_partial, base)
+    # One validity pass feeds both the quarantine and the staged records.
+    checked = rec.with_parsed_record(landed).drop(rec.PARSED).persist()
+    try:
+        if quarantine_path:
+            checked.filter(~F.col("_is_object")).drop("_is_object").write.mode("overwrite").parquet(quarantine_path)
+        objects = checked.filter("_is_object").drop("_is_object")
+        return run_apply(spark, staged_rows(objects, w, validated=True), root, as_of, spec, fmt, keep,
+                         replace_partial, base)
+    finally:
+        checked.unpersist()
 
 
 # ---------------------------------------------------------------- jobs over the catalog tables

@@ -52,7 +52,8 @@ def _typed(c: str):
     return x.alias(c)
 
 
-def read_records(landed: DataFrame, keep: tuple[str, ...] = ("run_id",), text: str = "record") -> DataFrame:
+def read_records(landed: DataFrame, keep: tuple[str, ...] = ("run_id",), text: str = "record",
+                 validated: bool = False) -> DataFrame:
     """Typed records: kept columns, then every declared field (absent keys are NULL).
 
     Tag lists stay arrays in order, [] stays empty and an absent list is NULL.
@@ -60,8 +61,10 @@ def read_records(landed: DataFrame, keep: tuple[str, ...] = ("run_id",), text: s
     Validity is decided by a strict parse; the declared fields are then read
     in one ``from_json`` pass, which is several times cheaper than extracting
     each field separately.  A field of the wrong JSON type is NULL on its own.
+    ``validated=True`` skips the validity parse for rows already known to be
+    JSON objects.
     """
-    objs = json_objects(landed, text).select(*keep, text)
+    objs = (landed if validated else json_objects(landed, text)).select(*keep, text)
     fields = with_computed_once(objs, F.from_json(F.col(text), record_schema()), "_fields")
     return fields.select(*keep, *[_typed(c) for c in RECORD_FIELDS])
 
