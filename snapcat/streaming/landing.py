@@ -34,6 +34,28 @@ def _batch_persisted(fn):
     return run
 
 
+def _batch_checked(fn):
+    """Run a micro-batch function on the batch with its JSON-object flag computed once and persisted.
+
+    The quarantine and the staged records both come from that one validity pass.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        checked = rec.with_parsed_record(batch).drop(rec.PARSED).persist()
+        try:
+            fn(checked, batch_id)
+        finally:
+            checked.unpersist()
+    return run
+
+
+def _quarantine(checked: DataFrame, path: str) -> None:
+    checked.filter(~F.col("_is_object")).drop("_is_object").write.mode("overwrite").parquet(path)
+
+
+def _objects(checked: DataFrame) -> DataFrame:
+    return checked.filter("_is_object").drop("_is_object")
+
+
 def _run(writer, once: bool = True):
     query = writer.trigger(availableNow=True).start() if once else writer.start()
     if once:
@@ -51,11 +73,12 @@ def stage_landing(spark: SparkSession, landing_dir: str, delta_dir: str, checkpo
     loses or repeats a row.  Rows that are not JSON objects go to
     ``quarantine_dir`` the same way.
     """
-    @_batch_persisted
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        jobs.staged_rows(batch, watermark).write.mode("overwrite").parquet(f"{delta_dir}/batch_id={batch_id}")
+    @_batch_checked
+    def per_batch(checked: DataFrame, batch_id: int) -> None:
+        staged = jobs.staged_rows(_objects(checked), watermark, validated=True)
+        staged.write.mode("overwrite").parquet(f"{delta_dir}/batch_id={batch_id}")
         if quarantine_dir:
-            rec.not_json_objects(batch).write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
+            _quarantine(checked, f"{quarantine_dir}/batch_id={batch_id}")
 
     writer = landing_stream(spark, landing_dir).writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return _run(writer, once)
@@ -156,14 +179,14 @@ def continuous_refresh(spark: SparkSession, landing_dir: str, root: str, checkpo
     """
     name = spec.name
 
-    @_batch_persisted
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
+    @_batch_checked
+    def per_batch(checked: DataFrame, batch_id: int) -> None:
         if quarantine_dir:
-            rec.not_json_objects(batch).write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
-        records = rec.read_records(batch, keep=("landed_at",))
+            _quarantine(checked, f"{quarantine_dir}/batch_id={batch_id}")
+        records = rec.read_records(_objects(checked), keep=("landed_at",), validated=True)
         flat = rec.flatten_records(segment.changed_since(records, watermark), keep=("landed_at",))
         complete = segment.require_complete(flat, spec.required)
-        version = batch.agg(F.max(F.unix_seconds("landed_at"))).first()[0]
+        version = checked.agg(F.max(F.unix_seconds("landed_at"))).first()[0]
         if version is None:
             return
         target = f"{root.rstrip('/')}/{name}_{int(version)}"
