@@ -23,17 +23,6 @@ def landing_stream(spark: SparkSession, landing_dir: str, schema: str = LANDING_
     return spark.readStream.schema(schema).parquet(f"{landing_dir.rstrip('/')}/*")
 
 
-def _batch_persisted(fn):
-    """Run a micro-batch function with the batch persisted: it is read by several writes."""
-    def run(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            fn(batch, batch_id)
-        finally:
-            batch.unpersist()
-    return run
-
-
 def _batch_checked(fn):
     """Run a micro-batch function on the batch with its JSON-object flag computed once and persisted.
 
@@ -138,15 +127,18 @@ def change_counts_by_hour(spark: SparkSession, landing_dir: str, out_dir: str, c
     counts_dir = f"{out_dir.rstrip('/')}/counts"
     marks_dir = f"{out_dir.rstrip('/')}/marks"
 
-    @_batch_persisted
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         objs = rec.json_objects(batch)
-        t = objs.select(record_field(rec.PARSED, "last_updated_t").alias("t")).filter(F.col("t").isNotNull())
-        prev = _previous_max(spark, marks_dir, batch_id)
-        kept = t if prev is None else t.filter(F.col("t") >= F.lit(prev - delay_seconds))
-        hourly = kept.groupBy((F.floor(F.col("t") / 3600) * 3600).alias("hour")).agg(F.count(F.lit(1)).alias("records"))
-        hourly.write.mode("overwrite").parquet(f"{counts_dir}/batch_id={batch_id}")
-        t.agg(F.max("t").alias("max_t")).write.mode("overwrite").parquet(f"{marks_dir}/batch_id={batch_id}")
+        # Update times are parsed once and kept: both outputs of the batch read them.
+        t = objs.select(record_field(rec.PARSED, "last_updated_t").alias("t")).filter(F.col("t").isNotNull()).persist()
+        try:
+            prev = _previous_max(spark, marks_dir, batch_id)
+            kept = t if prev is None else t.filter(F.col("t") >= F.lit(prev - delay_seconds))
+            hourly = kept.groupBy((F.floor(F.col("t") / 3600) * 3600).alias("hour")).agg(F.count(F.lit(1)).alias("records"))
+            hourly.write.mode("overwrite").parquet(f"{counts_dir}/batch_id={batch_id}")
+            t.agg(F.max("t").alias("max_t")).write.mode("overwrite").parquet(f"{marks_dir}/batch_id={batch_id}")
+        finally:
+            t.unpersist()
 
     writer = landing_stream(spark, landing_dir).writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return _run(writer, once)
