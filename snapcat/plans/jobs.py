@@ -109,12 +109,25 @@ def run_stage(spark: SparkSession, landed: DataFrame, root: str, delta_path: str
     not JSON objects go to ``quarantine_path`` when given.  Returns the watermark.
     """
     w, _ = root_version(spark, root, spec.name)
-    write_csv_table(staged_rows(landed, w), delta_path)
-    if quarantine_path:
-        rec.not_json_objects(landed).write.mode("overwrite").parquet(quarantine_path)
+    write_stage(landed, w, delta_path, quarantine_path)
     return w
 
 
+def write_stage(landed: DataFrame, watermark: int, delta_path: str, quarantine_path: str | None = None) -> None:
+    """Write the staged delta as delimited text and, when asked, the rows that are not JSON objects.
+
+    One validity pass, persisted, feeds both outputs.
+    """
+    checked = rec.with_parsed_record(landed).drop(rec.PARSED).persist()
+    try:
+        objects = checked.filter("_is_object").drop("_is_object")
+        write_csv_table(staged_rows(objects, watermark, validated=True), delta_path)
+        if quarantine_path:
+            checked.filter(~F.col("_is_object")).drop("_is_object").write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        checked.unpersist()
+
+
 def run_apply(spark: SparkSession, delta: DataFrame, root: str, as_of: int,
               spec: CatalogSpec = CHOCOLATES_FR, fmt: str = "parquet", keep: int = 2,
               replace_partial: bool = False, base: DataFrame | None = None) -> tuple[str, MergeCounts]:
@@ -180,10 +193,8 @@ BOOTSTRAP_CATALOG_SQL = (
 def stage_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed records changed since the current version, flat, staged as text and read back typed."""
     w = inputs.watermark(spark, tables_dir)
-    landed = inputs.landed(spark, tables_dir)
     out = fs.fresh_dir(spark, "staged")
-    write_csv_table(staged_rows(landed, w), f"{out}/delta")
-    rec.not_json_objects(landed).write.mode("overwrite").parquet(f"{out}/quarantine")
+    write_stage(inputs.landed(spark, tables_dir), w, f"{out}/delta", f"{out}/quarantine")
     return read_csv_table(spark, f"{out}/delta")
 
 
