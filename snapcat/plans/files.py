@@ -13,7 +13,6 @@ from snapcat.plans import inputs, jobs
 from snapcat.sinks import fs
 from snapcat.sinks.landing import land_records as write_landing
 from snapcat.sinks.landing import read_landing
-from snapcat.sources import records as rec
 from snapcat.sources.delimited import read_csv_table, write_csv_table
 from snapcat.sources.snapshots import SUCCESS, publish_snapshot, read_committed
 from snapcat.spec import CATALOG_COLUMNS, CHOCOLATES_FR
@@ -34,8 +33,7 @@ def land_records_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land JSON-object records as JSON Lines per run, replacing any previous landing, and read them back."""
     path = fs.fresh_dir(spark, "landing") + "/records"
     landed = inputs.landed(spark, tables_dir)
-    write_landing(landed, path)
-    rec.not_json_objects(landed).write.mode("overwrite").parquet(path + "_quarantine")
+    write_landing(landed, path, quarantine_path=path + "_quarantine")
     return read_landing(spark, path)
 
 

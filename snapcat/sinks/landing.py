@@ -8,23 +8,35 @@ from pyspark.sql import functions as F
 from snapcat.sources import records as rec
 
 
-def land_records(records: DataFrame, path: str, run_column: str = "run_id", replace: str = "all") -> None:
+def land_records(records: DataFrame, path: str, run_column: str = "run_id", replace: str = "all",
+                 quarantine_path: str | None = None) -> None:
     """Write JSON-object records as JSON Lines under ``<path>/<run_column>=<run>/``.
 
     Each record is re-serialized compactly from its parsed form, so a
     pretty-printed object becomes one line with the same keys and values and
     non-ASCII text is kept as UTF-8.  ``replace="all"`` replaces the previous
-    landing; ``replace="runs"`` replaces only the runs being written.
-    Executors write in parallel; nothing passes through the driver.
+    landing; ``replace="runs"`` replaces only the runs being written.  Rows
+    that are not JSON objects go to ``quarantine_path`` when given, from the
+    same parse.  Executors write in parallel; nothing passes through the driver.
     """
-    objs = rec.json_objects(records)
+    checked = rec.with_parsed_record(records)
+    if quarantine_path:
+        checked = checked.persist()
+    objs = checked.filter("_is_object")
     lines = objs.select(run_column, F.to_json(F.col(rec.PARSED)).alias("value"))
     # Rebalance by run so each run's files come from few tasks, while AQE still
     # splits a run that holds a large share of the records.
     writer = lines.hint("rebalance", run_column).write.mode("overwrite").partitionBy(run_column)
     if replace == "runs":
         writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.text(path)
+    try:
+        writer.text(path)
+        if quarantine_path:
+            (checked.filter(~F.col("_is_object")).drop("_is_object", rec.PARSED)
+             .write.mode("overwrite").parquet(quarantine_path))
+    finally:
+        if quarantine_path:
+            checked.unpersist()
 
 
 def read_landing(spark: SparkSession, path: str, run_column: str = "run_id") -> DataFrame:
