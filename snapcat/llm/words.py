@@ -109,17 +109,22 @@ def words(texts: Texts, lower: bool = False) -> Words:
     return Words(start, end, mix((total[end] - total[start]) * down[start]), np.searchsorted(start, texts.offsets))
 
 
-def ngrams(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all runs of ``size`` words within a row, and the index of each run's first word."""
+def sequence_hashes(found: Words, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the word sequences from ``begin`` to before ``end``."""
     n = len(found.hash)
-    if n < size:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     up, down = _POWERS.upto(n + 1)
     total = np.zeros(n + 1, np.uint64)
     np.cumsum(found.hash * up[:n], out=total[1:])
+    return mix((total[end] - total[begin]) * down[begin] + (end - begin).astype(np.uint64))
+
+
+def ngrams(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``size`` words within a row, and the index of each run's first word."""
+    if len(found.hash) < size:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     row = found.row
-    at = np.flatnonzero(row[: n - size + 1] == row[size - 1:])
-    return mix((total[at + size] - total[at]) * down[at] + np.uint64(size)), at
+    at = np.flatnonzero(row[:len(row) - size + 1] == row[size - 1:])
+    return sequence_hashes(found, at, at + size), at
 
 
 def shingle_sets(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -132,8 +137,7 @@ def shingle_sets(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     counts = np.diff(found.first)
     short = np.flatnonzero((counts > 0) & (counts < size))
     if len(short):
-        whole = np.array([mix(np.array([_sequence(found.hash[found.first[r]:found.first[r + 1]])], np.uint64))[0]
-                          for r in short], np.uint64)
+        whole = sequence_hashes(found, found.first[short], found.first[short + 1])
         values, row = np.concatenate((values, whole)), np.concatenate((row, short))
     order = np.lexsort((values, row))
     values, row = values[order], row[order]
@@ -142,7 +146,3 @@ def shingle_sets(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     values, row = values[keep], row[keep]
     return values, np.searchsorted(row, np.arange(len(counts) + 1))
 
-
-def _sequence(hashes: np.ndarray) -> np.uint64:
-    up, _ = _POWERS.upto(len(hashes))
-    return (hashes * up).sum(dtype=np.uint64) + np.uint64(len(hashes))
