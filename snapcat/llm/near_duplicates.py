@@ -16,6 +16,7 @@ sets, leaving out pairs that are connected already.
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from snapcat.llm.components import connected_components
 from snapcat.llm.work import lists, map_batches, read_table, saved
-from snapcat.llm.words import Texts, mix, shingle_sets, text_slices, words
+from snapcat.llm.words import mix, shingle_sets, text_slices, words
 
 #: Ratio between the bounds of a size band.
 BAND = 1.5
@@ -37,12 +38,20 @@ def most_different(size_sum: int, percent: int) -> int:
     return size_sum * (100 - percent) // (100 + percent)
 
 
+@lru_cache(None)
 def blocks_of(band: int, percent: int) -> tuple[int, int]:
-    """Blocks of a size band, and how many of a set's blocks may be empty without hiding a partner."""
-    largest = math.ceil(BAND ** (band + 1)) - 1
-    different = most_different(2 * largest, percent)
-    spare = different // 50
-    return different + 1 + spare, spare
+    """Blocks of a size band, and how many of a set's blocks may be empty without hiding a partner.
+
+    Most of the band's smallest sets have no more empty blocks than that.
+    """
+    largest, smallest = math.ceil(BAND ** (band + 1)) - 1, BAND**band * percent / 100
+    different, spare = most_different(2 * largest, percent), 0
+    while True:
+        blocks = different + 1 + spare
+        empty = blocks * math.exp(-smallest / blocks)
+        if (needed := int(empty + math.sqrt(empty)) if empty > 0.5 else 0) <= spare:
+            return blocks, spare
+        spare = needed
 
 
 def block_keys(members: np.ndarray, percent: int) -> np.ndarray:
@@ -101,7 +110,7 @@ def _verified(size: int, percent: int):
         side = batch.column(batch.schema.get_field_index("chunk")).to_numpy()
         sets: list[np.ndarray] = []
         for _, texts in text_slices(batch, "text"):
-            members, first = shingle_sets(words(Texts(texts.data, texts.offsets), lower=True), size)
+            members, first = shingle_sets(words(texts, lower=True), size)
             sets += [members[a:b].copy() for a, b in zip(first[:-1], first[1:], strict=True)]
         sizes = np.array([len(s) for s in sets])
         width = max(64, int(sizes.max()) * 4 // 64 * 64)
@@ -162,7 +171,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_
 
     parts = met.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
     dealt = (met.join(parts, "leader")
-             .withColumn("chunk", F.expr(f"cast(pmod(xxhash64(node), parts) as int)"))
+             .withColumn("chunk", F.expr("cast(pmod(xxhash64(node), parts) as int)"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .select("leader", "node", "chunk", F.least("chunk", "other").alias("low"),
                      F.greatest("chunk", "other").alias("high")))

@@ -24,6 +24,7 @@ _LOWER_BYTE[ord("A"):ord("Z") + 1] = _BYTE[ord("a"):ord("z") + 1]
 _BASE = int(_SEED.integers(0, 2**63, dtype=np.uint64)) * 8 + 5 & (2**64 - 1)
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
+_NO_LETTER = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 class _Powers:
@@ -91,11 +92,11 @@ def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) ->
         at = to
 
 
-def words(texts: Texts, lower: bool = False) -> Words:
-    """Words of the texts; ``lower`` treats the letters A to Z as a to z."""
+def words(texts: Texts, lower: bool = False, plain: bool = False) -> Words:
+    """Words of the texts; ``lower`` treats the letters A to Z as a to z, ``plain`` all ASCII signs as blanks."""
     data, n = texts.data, len(texts.data)
     inside = np.zeros(n + 2, bool)
-    inside[1:-1] = ~_BLANK[data]
+    inside[1:-1] = ~(_NO_LETTER if plain else _BLANK)[data]
     begins = inside[1:-1] & ~inside[:-2]
     ends = inside[1:-1] & ~inside[2:]
     cut = texts.offsets[1:-1]
