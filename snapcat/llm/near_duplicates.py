@@ -48,8 +48,8 @@ def blocks_of(band: int, percent: int) -> tuple[int, int]:
     different, spare = most_different(2 * largest, percent), 0
     while True:
         blocks = different + 1 + spare
-        empty = blocks * math.exp(-smallest / blocks)
-        if (needed := int(empty + math.sqrt(empty)) if empty > 0.5 else 0) <= spare:
+        needed = int(blocks * math.exp(-smallest / blocks))
+        if needed <= spare:
             return blocks, spare
         spare = needed
 
@@ -150,11 +150,13 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_
                           text_col: str = "text") -> DataFrame:
     """Group documents whose sets of lower-cased word n-grams are similar, directly or through others.
 
-    ``size`` is the n-gram's number of words, ``percent`` the least Jaccard similarity of a link.  Returns one row for
+    ``size`` is the n-gram's number of words, ``percent`` the least Jaccard similarity of a link, 70 or more.  Returns one row for
     each input row: ``id``, ``n_shingles`` (size of its set) and ``group_id`` (smallest id of its group).  A null or
     blank text has an empty set and stands alone, as does every document without a link.  A text with fewer words than
     ``size`` is one n-gram.  Repeated rows and equal texts are one group.  Other columns are ignored.
     """
+    if not 70 <= percent <= 100:
+        raise ValueError("parity sketches need a similarity of 70 to 100 percent")
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
                        F.col(text_col).alias("text"))
     schema = f"id {docs.schema[id_col].dataType.simpleString()}, text_hash bigint, n_shingles bigint, node bigint, keys array<bigint>"
