@@ -8,11 +8,11 @@ from collections.abc import Iterable
 
 import numpy as np
 
-#: A blank between two characters that are not white space: byte-level tokenizers always begin a token there.
-_BETWEEN = re.compile(r"(?<=\S) (?=\S)")
-_UNEVEN = re.compile(r"\s | \s")
-#: Words kept with their ids in each Python process, and the longest that is kept.
-KEPT_WORDS, LONGEST_KEPT = 400_000, 64
+#: A blank or line end between two characters that are not white space: byte-level tokenizers begin a token there.
+_BETWEEN = re.compile(r"(?<=\S)(?=[ \n]\S)")
+_UNEVEN = re.compile(r"\s[ \n]|[ \n]\s")
+#: Words kept with their ids in each Python process (twice as many at most), and the longest that is kept.
+KEPT_WORDS, LONGEST_KEPT = 900_000, 40
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -23,7 +23,7 @@ def tokenizer_path(path: str | None = None) -> str:
 class TokenEncoder:
     """Encodes texts with a byte-level BPE vocabulary of the tokenizers library, without special tokens.
 
-    Such a vocabulary splits text before every single blank between words and encodes the pieces on their own, so the ids
+    Such a vocabulary splits text before every single blank or line end between words and encodes the pieces on their own, so the ids
     of a text are those of its words end to end.  Ids are bytes of little-endian integers, two bytes each if the
     vocabulary allows it.
     """
@@ -35,28 +35,50 @@ class TokenEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Ids of each text; null is empty."""
-        split = []
-        for text in texts:
-            pieces = (_BETWEEN.split(text) if _UNEVEN.search(text) else text.split(" ")) if text else [""]
-            split.append([pieces[0], *(" " + p for p in pieces[1:])])
-        if len(self.known) > KEPT_WORDS:
-            self.known = {}
-        known = self.known
-        new = list({p for pieces in split for p in pieces if p not in known})
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
+        split = [_pieces(text or "") for text in texts]
+        if len(self.known) > KEPT_WORDS:  # words in use move on to the new table, the others go with the old one
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        new, ended = set(), []
+        for piece in {p for pieces in split for p in pieces if p not in known}:
+            if piece in older:
+                known[piece] = older[piece]
+            elif piece[-1:] in (".", ",") and piece[-2:-1].isalpha():  # a sign after a letter is a token of its own
+                ended.append(piece)
+                if (word := piece[:-1]) not in known:
+                    new.add(word)
+            else:
+                new.add(piece)
+        todo = [*new, ".", ","]
+        for at in range(0, len(todo), 10_000):
+            part = todo[at:at + 10_000]
             for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
                 known[word] = np.array(found.ids, self.dtype).tobytes()
+        for piece in ended:
+            known[piece] = known[piece[:-1]] + known[piece[-1]]
         out = [b"".join(map(known.__getitem__, pieces)) for pieces in split]
-        for word in new:
+        for word in (*todo, *ended):
             if len(word) > LONGEST_KEPT:
-                del known[word]
+                known.pop(word, None)
         return out
 
 
+def _pieces(text: str) -> list[str]:
+    """The text cut before every single blank or line end between words."""
+    if _UNEVEN.search(text):
+        return _BETWEEN.split(text)
+    out = []
+    for line in text.split("\n"):
+        first, *others = line.split(" ")
+        out.append("\n" + first if out else first)
+        out += [" " + word for word in others]
+    return out
+
+
 _encoders: dict[str, TokenEncoder] = {}
 
 
