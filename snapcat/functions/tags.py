@@ -16,12 +16,12 @@ def split_tags(c: Column | str, sep: str = ",", trim: bool = False) -> Column:
     """Split a delimited list into an array.
 
     Pieces are kept as written, empty ones included ('' gives ['']); NULL stays
-    NULL.  With ``trim=True`` every piece loses its leading and trailing blanks,
+    NULL.  With ``trim=True`` every piece loses its leading and trailing white space,
     so a spaced list such as 'Snacks, Chocolates' matches by element.
     """
     parts = F.split(_col(c), re.escape(sep), -1)
     if trim:
-        return F.transform(parts, lambda x: F.trim(x))
+        return F.transform(parts, lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))
     return parts
 
 

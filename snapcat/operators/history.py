@@ -98,20 +98,19 @@ def version_growth(rows: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def value_drift(rows: DataFrame, versions: DataFrame, column: str, bound: float) -> DataFrame:
-    """Per code, changes of ``column`` between consecutive committed versions holding the code.
+    """Per code, changes of ``column`` from one committed version holding the code to the next that does.
 
     A code's value in a version is the largest non-NULL value among its rows
-    there.  Versions are numbered densely; each (code, version) value is
-    joined with the same code's value in the next version, so only codes
-    present in both count.  ``flagged`` marks changes of at least ``bound``.
+    there.  Versions without the code are passed over, so a version that lost
+    it does not hide a change.  ``flagged`` marks changes of at least ``bound``.
     """
-    seq = versions.select("dir_name", "version", F.dense_rank().over(Window.orderBy("version")).alias("seq"))
-    per = (rows.filter(F.col("code").isNotNull()).join(F.broadcast(seq), rows["snapshot"] == seq["dir_name"])
-           .groupBy("code", "seq", "version").agg(F.max(column).alias("v")))
-    before = per.select("code", (F.col("seq") + 1).alias("seq"), F.col("version").alias("from_version"),
-                        F.col("v").alias("score_before"))
-    after = per.select("code", "seq", F.col("version").alias("to_version"), F.col("v").alias("score_after"))
-    pairs = before.join(after, ["code", "seq"])
+    known = versions.select("dir_name", "version")
+    per = (rows.filter(F.col("code").isNotNull()).join(F.broadcast(known), rows["snapshot"] == known["dir_name"])
+           .groupBy("code", "version").agg(F.max(column).alias("score_after")))
+    earlier = Window.partitionBy("code").orderBy("version")
+    pairs = (per.withColumn("from_version", F.lag("version").over(earlier))
+             .withColumn("score_before", F.lag("score_after").over(earlier))
+             .filter(F.col("from_version").isNotNull()).withColumnRenamed("version", "to_version"))
     change = F.col("score_after") - F.col("score_before")
     return (pairs.filter(~F.col("score_before").eqNullSafe(F.col("score_after")))
             .select("code", "from_version", "to_version", "score_before", "score_after", change.alias("change"),

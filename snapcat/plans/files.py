@@ -41,7 +41,8 @@ def replay_versions(spark: SparkSession, base: DataFrame, landed: DataFrame, wat
                     spec=CHOCOLATES_FR, keep: int | None = None) -> list[tuple[int, int, int, int, int]]:
     """Apply each landing, in landing order, as its own refresh on the previous result.
 
-    Step k takes the JSON-object records landed at the k-th landing time with
+    Landings within one second are one step, since versions are numbered in
+    seconds.  Step k takes the JSON-object records of the k-th of them with
     update times at or after the previous step's watermark, and is published
     as committed version ``<name>_<landing epoch>``, which is also the next
     watermark.  Each step reads the previous step back from its committed
@@ -60,7 +61,8 @@ def replay_versions(spark: SparkSession, base: DataFrame, landed: DataFrame, wat
         if fs.exists(spark, f"{target}/{SUCCESS}") and fs.exists(spark, f"{target}/{REPORT}"):
             counts = json.loads(fs.read_text(spark, f"{target}/{REPORT}"))
         else:
-            batch = landed.filter(F.col("landed_at") == F.timestamp_seconds(F.lit(t)))
+            batch = landed.filter((F.col("landed_at") >= F.timestamp_seconds(F.lit(t)))
+                                  & (F.col("landed_at") < F.timestamp_seconds(F.lit(t + 1))))
             delta = jobs.staged_rows(batch, w)
             winners = jobs.materialized_winners(delta, spec)
             counts = asdict(jobs.merge_counts(prev, delta, spec, winners))

@@ -98,7 +98,7 @@ def split_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 SPLIT_TAGS_SQL = (
     "SELECT code, string_split(categories, ',') AS tags, "
-    "list_transform(string_split(categories, ','), lambda x: trim(x)) AS trimmed FROM dump_rows"
+    "list_transform(string_split(categories, ','), lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')) AS trimmed FROM dump_rows"
 )
 
 
@@ -154,7 +154,7 @@ def filter_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _segment_sql(trim: bool) -> str:
     def lst(c):
-        return f"list_transform(string_split({c}, ','), lambda x: trim(x))" if trim else f"string_split({c}, ',')"
+        return f"list_transform(string_split({c}, ','), lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g'))" if trim else f"string_split({c}, ',')"
     return (
         f"(coalesce(list_contains({lst('countries')}, 'France'), false) OR "
         f"coalesce(list_contains(string_split(countries_tags, ','), 'en:france'), false)) AND "

@@ -211,7 +211,7 @@ FROM v LEFT JOIN sz ON v.seq = sz.seq LEFT JOIN a ON v.seq = a.seq LEFT JOIN d O
 
 
 def nutriscore_drift(spark: SparkSession, tables_dir: str, bound: float = 5.0) -> DataFrame:
-    """Per product, nutrition-score changes between consecutive committed versions, flagged from 5 points.
+    """Per product, nutrition-score changes from one committed version holding it to the next, flagged from 5 points.
 
     A jump of several points usually means a recipe change or a data-entry
     error worth a look before the next publish.
@@ -222,10 +222,11 @@ def nutriscore_drift(spark: SparkSession, tables_dir: str, bound: float = 5.0) -
 
 
 NUTRISCORE_DRIFT_SQL = f"""
-WITH v AS (SELECT dir_name, version, dense_rank() OVER (ORDER BY version) AS seq FROM {VERSIONS}),
-p AS (SELECT s.code, v.seq, v.version, max(s.nutrition_score_fr_100g) AS val FROM snapshot_rows s JOIN v ON s.snapshot = v.dir_name
-      WHERE s.code IS NOT NULL GROUP BY s.code, v.seq, v.version)
-SELECT a.code, a.version AS from_version, b.version AS to_version, a.val AS score_before, b.val AS score_after,
-       b.val - a.val AS change, coalesce(abs(b.val - a.val) >= 5.0, false) AS flagged
-FROM p a JOIN p b ON a.code = b.code AND b.seq = a.seq + 1 WHERE a.val IS DISTINCT FROM b.val
+WITH v AS (SELECT dir_name, version FROM {VERSIONS}),
+p AS (SELECT s.code, v.version, max(s.nutrition_score_fr_100g) AS val FROM snapshot_rows s JOIN v ON s.snapshot = v.dir_name
+      WHERE s.code IS NOT NULL GROUP BY s.code, v.version),
+a AS (SELECT p.*, (SELECT max(q.version) FROM p q WHERE q.code = p.code AND q.version < p.version) AS from_version FROM p)
+SELECT a.code, a.from_version, a.version AS to_version, b.val AS score_before, a.val AS score_after,
+       a.val - b.val AS change, coalesce(abs(a.val - b.val) >= 5.0, false) AS flagged
+FROM a JOIN p b ON a.code = b.code AND b.version = a.from_version WHERE a.val IS DISTINCT FROM b.val
 """

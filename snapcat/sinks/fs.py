@@ -79,6 +79,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def commit_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears with its whole text or not at all, failing if it exists."""
+    fs, p = _fs(spark, path)
+    draft = f"{path}.{uuid.uuid4().hex[:12]}.tmp"
+    write_text(spark, draft, text)
+    if fs.exists(p) or not fs.rename(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(draft), p):
+        raise FileExistsError(path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Content of a small file as text."""
     fs, p = _fs(spark, path)

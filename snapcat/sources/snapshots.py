@@ -101,6 +101,8 @@ def committed_data(spark: SparkSession, version_dir: str) -> str:
     if not fs.exists(spark, marker):
         raise NoCommittedVersion(f"{version_dir} is not committed (no {SUCCESS})")
     attempt = fs.read_text(spark, marker).strip()
+    if not attempt and any(e.name.startswith("attempt=") for e in fs.list_dir(spark, version_dir)):
+        raise NoCommittedVersion(f"{version_dir} names no committed attempt in its {SUCCESS}")
     return f"{version_dir.rstrip('/')}/{attempt}" if attempt else version_dir
 
 
@@ -159,7 +161,7 @@ def publish_snapshot(df: DataFrame, root: str, name: str, version: int, keep: in
             raise FileExistsError(f"version {name}_{version} already exists under {root}")
     attempt = f"attempt={uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").format(fmt).save(f"{target}/{attempt}")
-    fs.write_text(spark, f"{target}/{SUCCESS}", attempt)
+    fs.commit_text(spark, f"{target}/{SUCCESS}", attempt)
     _PUBLISHED.add(fs.qualify(spark, target))
     if keep is not None:
         retire_versions(spark, root, name, keep)

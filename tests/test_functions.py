@@ -86,3 +86,8 @@ def test_records_parse_sparse_and_dirty_json(spark):
     assert [r.ok for r in out] == [True, True, False, False, False]
     assert out[0].code == "007" and out[0].fat == 43.5 and out[0].energy == 597.0 and out[0].brands == []
     assert out[1].brands == ["a", None] and out[1].name == "Café" and out[1].fat is None
+
+
+def test_trimmed_pieces_lose_all_white_space(spark):
+    row = spark.createDataFrame([("\tSnacks , Chocolates\n",)], "c string").select(split_tags("c", trim=True).alias("t")).first()
+    assert row.t == ["Snacks", "Chocolates"]

@@ -105,3 +105,20 @@ def test_table_jobs_fail_clearly_without_a_committed_version(spark, scratch):
     for job in (reads.read_snapshot, reads.latest_version, reports.snapshot_diff):
         with pytest.raises(NoCommittedVersion, match="no committed version"):
             job(spark, scratch)
+
+
+def test_marker_without_an_attempt_is_not_a_commit(spark, scratch):
+    publish_snapshot(catalog(spark, [("1", 1, "a")]), scratch, "x", 1, keep=None)
+    open(f"{scratch}/x_1/_SUCCESS", "w").close()  # emptied on purpose, as a write that stopped half-way leaves it
+    os.remove(f"{scratch}/x_1/._SUCCESS.crc") if os.path.exists(f"{scratch}/x_1/._SUCCESS.crc") else None
+    with pytest.raises(NoCommittedVersion, match="no committed attempt"):
+        read_version(spark, scratch, "x")
+
+
+def test_drift_passes_over_versions_without_the_code(spark):
+    from snapcat.operators.history import value_drift
+
+    versions = spark.createDataFrame([("x_1", 1), ("x_2", 2), ("x_3", 3)], "dir_name string, version long")
+    rows = spark.createDataFrame([("x_1", "a", 3.0), ("x_3", "a", 9.0), ("x_1", "b", 1.0), ("x_2", "b", 1.0),
+                                  ("x_2", None, 5.0)], "snapshot string, code string, score double")
+    assert [tuple(r) for r in value_drift(rows, versions, "score", 5.0).collect()] == [("a", 1, 3, 3.0, 9.0, 6.0, True)]
