@@ -8,7 +8,7 @@ the delta's columns and blanks every product missing from the delta.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapcat.spec import CATALOG_COLUMNS
@@ -31,48 +31,50 @@ def newest_per_key(df: DataFrame, key: str = "code", order: str = "last_updated_
     return best.select(*[(F.col(key) if c == key else F.col(f"w.{c}")).alias(c) for c in columns])
 
 
-def _replicate(n: Column) -> Column:
-    """Explode a row ``n`` times (n >= 1)."""
-    return F.explode(F.array_repeat(F.lit(0), n.cast("int")))
+def _sides(base: DataFrame, delta: DataFrame, key: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Parts of a full outer match: delta rows with a key, delta rows without one, and unmatched base rows.
+
+    Only the first part still has to be joined with the base.  Rows without a key match nothing, so they stay out of
+    every join; base rows are matched against the distinct keys of the delta.
+    """
+    keys = delta.filter(F.col(key).isNotNull()).select(key).distinct()
+    base_keyed = base.filter(F.col(key).isNotNull()).join(keys, key, "left_anti").select(*base.columns)
+    return (delta.filter(F.col(key).isNotNull()), delta.filter(F.col(key).isNull()),
+            base_keyed.unionByName(base.filter(F.col(key).isNull())))
 
 
 def align_on_key(base: DataFrame, delta: DataFrame, key: str = "code") -> DataFrame:
     """Full outer match on the key; NULL keys never match and repeated keys multiply.
 
     Returns the key from whichever side has it, presence flags for both sides
-    and each side's ``last_updated_t``.  Each side is first reduced to counts
-    per (key, update time), so a key repeated millions of times enters the join
-    as a handful of rows; matching pairs are multiplied back out afterwards.
+    and each side's ``last_updated_t``.  The match is a left join from the
+    delta, whose rows stream through it one by one, so Spark can split a hot key.
     """
-    b = base.groupBy(F.col(key).alias("_bk"), F.col("last_updated_t").alias("base_t")).agg(F.count(F.lit(1)).alias("_bn"))
-    d = delta.groupBy(F.col(key).alias("_dk"), F.col("last_updated_t").alias("delta_t")).agg(F.count(F.lit(1)).alias("_dn"))
-    j = b.join(d, F.col("_bk") == F.col("_dk"), "full_outer")
-    n = F.coalesce(F.col("_bn"), F.lit(1)) * F.coalesce(F.col("_dn"), F.lit(1))
-    return j.select(
-        F.coalesce("_bk", "_dk").alias(key),
-        F.col("_bn").isNotNull().alias("in_base"),
-        F.col("_dn").isNotNull().alias("in_delta"),
-        "base_t",
-        "delta_t",
-        _replicate(n).alias("_r"),
-    ).drop("_r")
+    base = base.select(key, F.col("last_updated_t").alias("base_t"))
+    delta = delta.select(key, F.col("last_updated_t").alias("delta_t"))
+    keyed, keyless, base_only = _sides(base, delta, key)
+
+    def aligned(df: DataFrame, in_base, in_delta) -> DataFrame:
+        times = [F.col(c) if c in df.columns else F.lit(None).cast("bigint").alias(c) for c in ("base_t", "delta_t")]
+        return df.select(key, in_base.alias("in_base"), in_delta.alias("in_delta"), *times)
+
+    yes, no = F.lit(True), F.lit(False)
+    matched = keyed.join(base.withColumn("_b", yes), key, "left")
+    return (aligned(matched, F.col("_b").isNotNull(), yes).union(aligned(keyless, no, yes))
+            .union(aligned(base_only, yes, no)))
 
 
 def merge_delta_side(base: DataFrame, delta: DataFrame, key: str = "code", columns=CATALOG_COLUMNS) -> DataFrame:
     """The literal historical merge: full outer match on the key, delta columns only.
 
-    Matched and delta-only rows carry delta values; a base row without a match
-    becomes a row of NULLs, key included.  Only the base's row count per key
-    matters, so the base enters the join as one row per key and matched delta
-    rows are repeated that many times.  Kept to audit old snapshots; new
-    versions are built with ``upsert``.
+    Matched and delta-only rows carry delta values, once per matching base
+    row; a base row without a match becomes a row of NULLs, key included.  Kept
+    to audit old snapshots; new versions are built with ``upsert``.
     """
-    b = base.groupBy(F.col(key).alias("_bk")).agg(F.count(F.lit(1)).alias("_bn"))
-    d = delta.select(*columns)
-    j = b.join(d, F.col("_bk") == F.col(key), "full_outer")
-    matched = F.col(key).isNotNull() | F.col("_bk").isNull()
-    n = F.coalesce(F.col("_bn"), F.lit(1))
-    return j.select(*[F.when(matched, F.col(c)).alias(c) for c in columns], _replicate(n).alias("_r")).drop("_r")
+    delta = delta.select(*columns)
+    keyed, keyless, base_only = _sides(base.select(key), delta, key)
+    blank = base_only.select(*[F.lit(None).cast(delta.schema[c].dataType).alias(c) for c in columns])
+    return keyed.join(base.select(key), key, "left").select(*columns).union(keyless).union(blank)
 
 
 def upsert(base: DataFrame, winners: DataFrame, key: str = "code", columns=CATALOG_COLUMNS) -> DataFrame:

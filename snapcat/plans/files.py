@@ -41,35 +41,37 @@ def replay_versions(spark: SparkSession, base: DataFrame, landed: DataFrame, wat
                     spec=CHOCOLATES_FR, keep: int | None = None) -> list[tuple[int, int, int, int, int]]:
     """Apply each landing, in landing order, as its own refresh on the previous result.
 
-    Landings within one second are one step, since versions are numbered in
-    seconds.  Step k takes the JSON-object records of the k-th of them with
-    update times at or after the previous step's watermark, and is published
-    as committed version ``<name>_<landing epoch>``, which is also the next
-    watermark.  Each step reads the previous step back from its committed
+    Step k takes the JSON-object records of the k-th distinct landing time
+    with update times at or after the previous step's watermark, and is published
+    as committed version ``<name>_<landing epoch>``; that epoch is also the next
+    watermark.  A further landing within the same second takes the next free
+    number.  Each step reads the previous step back from its committed
     directory, so no lineage builds up across steps.  Each step's counts are
     stored next to its version, so a replay stopped part-way resumes: steps
     already committed are read back instead of recomputed.  Returns one
     (version, rows_after, inserted, updated, untouched) tuple per step.
     """
     # One value per landing (a handful per day), not per record.
-    times = [r[0] for r in landed.select(F.unix_seconds("landed_at").alias("t")).distinct().orderBy("t").collect()]
+    times = [r[0] for r in landed.select(F.unix_micros("landed_at").alias("t")).filter("t is not null")
+             .distinct().orderBy("t").collect()]
     prev = base
     w = watermark
     out = []
-    for t in times:
-        target = f"{root.rstrip('/')}/{spec.name}_{t}"
+    for micros in times:
+        t = micros // 1_000_000
+        version = max(t, out[-1][0] + 1) if out else t
+        target = f"{root.rstrip('/')}/{spec.name}_{version}"
         if fs.exists(spark, f"{target}/{SUCCESS}") and fs.exists(spark, f"{target}/{REPORT}"):
             counts = json.loads(fs.read_text(spark, f"{target}/{REPORT}"))
         else:
-            batch = landed.filter((F.col("landed_at") >= F.timestamp_seconds(F.lit(t)))
-                                  & (F.col("landed_at") < F.timestamp_seconds(F.lit(t + 1))))
+            batch = landed.filter(F.col("landed_at") == F.timestamp_micros(F.lit(micros)))
             delta = jobs.staged_rows(batch, w)
             winners = jobs.materialized_winners(delta, spec)
             counts = asdict(jobs.merge_counts(prev, delta, spec, winners))
-            target = publish_snapshot(jobs.applied_rows(prev, delta, spec, winners), root, spec.name, t, keep=keep,
+            target = publish_snapshot(jobs.applied_rows(prev, delta, spec, winners), root, spec.name, version, keep=keep,
                                       replace_partial=True)
             fs.write_text(spark, f"{target}/{REPORT}", json.dumps(counts))
-        out.append((t, counts["rows_after"], counts["inserted"], counts["updated"], counts["untouched"]))
+        out.append((version, counts["rows_after"], counts["inserted"], counts["updated"], counts["untouched"]))
         prev = read_committed(spark, target)
         w = t
     return out

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from snapcat.functions.text import parse_decimal, parse_integer
 from snapcat.spec import BIGINT_COLUMNS, CATALOG_COLUMNS, CATALOG_DDL, DOUBLE_COLUMNS
 
-# Marker for NULL in written text, so that NULL and '' stay distinct.
+# Marker for NULL in written text, so that NULL and '' stay distinct.  A text that reads like the marker gets one more
+# backslash when written and loses it when read.
 NULL_MARKER = "\\N"
 
 # Options that keep commas, quotes, newlines, blanks and NULL-versus-'' intact.
@@ -39,13 +41,19 @@ def type_catalog_text(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return df.select(*keep, *cols)
 
 
+def _text_columns(df: DataFrame, change) -> DataFrame:
+    return df.select(*[change(F.col(f.name)).alias(f.name) if f.dataType == StringType() else F.col(f.name)
+                       for f in df.schema.fields])
+
+
 def write_csv_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write comma-separated parts, each with a header, replacing the target directory.
 
     Output parts are rebalanced to even sizes first, so a skewed upstream
     partitioning does not produce one huge part and many tiny ones.
     """
-    writer = df.hint("rebalance").write.mode(mode)
+    marked = _text_columns(df, lambda c: F.when(c.rlike(r"^\\+N\z"), F.concat(F.lit("\\"), c)).otherwise(c))
+    writer = marked.hint("rebalance").write.mode(mode)
     for k, v in LOSSLESS_CSV.items():
         writer = writer.option(k, v)
     writer.csv(path)
@@ -64,7 +72,6 @@ def read_csv_table(spark: SparkSession, path: str, schema: str = CATALOG_DDL, lo
         for k, v in LOSSLESS_CSV.items():
             if k not in ("ignoreLeadingWhiteSpace", "ignoreTrailingWhiteSpace"):
                 reader = reader.option(k, v)
-        reader = reader.option("multiLine", "true").option("mode", "FAILFAST")
-    else:
-        reader = reader.option("header", "true")
-    return reader.csv(path)
+        rows = reader.option("multiLine", "true").option("mode", "FAILFAST").csv(path)
+        return _text_columns(rows, lambda c: F.when(c.rlike(r"^\\{2,}N\z"), F.substr(c, F.lit(2))).otherwise(c))
+    return reader.option("header", "true").csv(path)

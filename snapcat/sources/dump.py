@@ -13,18 +13,17 @@ def _clean_name(name: str) -> str:
     return name.replace("-", "_")
 
 
-def read_dump(spark: SparkSession, path: str, sep: str = "\t", quote: str | None = None) -> DataFrame:
+def read_dump(spark: SparkSession, path: str, sep: str = "\t", quote: str = "") -> DataFrame:
     """Read a delimited dump with a header; every column is text, bound by header name.
 
     Columns are selected by name (never by position) and hyphens in header names
-    become underscores.  An empty field is NULL.  ``quote=""`` turns quoting off
-    for dumps whose values start with a bare '"'.  A plain delimited file splits
-    across tasks, so a multi-gigabyte dump is read in parallel.
+    become underscores.  An empty field is NULL.  Quotes are plain text, as values
+    of a tab-separated dump may begin with a bare '"'; give ``quote='"'`` for a dump
+    that quotes its values.  A plain delimited file splits across tasks, so a
+    multi-gigabyte dump is read in parallel.
     """
-    reader = spark.read.option("header", True).option("sep", sep).option("inferSchema", False)
-    if quote is not None:
-        reader = reader.option("quote", quote)
-    raw = reader.csv(path)
+    raw = (spark.read.option("header", True).option("sep", sep).option("quote", quote).option("inferSchema", False)
+           .csv(path))
     renamed = raw.toDF(*[_clean_name(c) for c in raw.columns])
     return dump_text(renamed)
 

@@ -93,12 +93,14 @@ def read_record_files(spark, path: str, layout: str = "lines") -> DataFrame:
     tasks, which is how landings are written.  ``layout="array"``: each file
     is one JSON array of objects (possibly pretty-printed), as a single-machine
     fetch writes it; such a file is parsed whole by one task, so this layout
-    suits small landings only.  An empty array gives no rows.
+    suits small landings only.  An empty array gives no rows; a file that is not
+    one whole array, such as a truncated one, is an error.
     """
     if layout == "lines":
         return spark.read.text(path).select(F.col("value").alias("record")).filter(F.trim("record") != "")
     if layout != "array":
         raise ValueError(f"unknown layout {layout!r}; use 'lines' or 'array'")
     whole = spark.read.text(path, wholetext=True)
-    items = F.try_variant_get(F.try_parse_json("value"), "$", "array<variant>")
+    items = F.coalesce(F.try_variant_get(F.try_parse_json("value"), "$", "array<variant>"),
+                       F.raise_error(F.concat(F.lit("not one whole JSON array: "), F.col("_metadata.file_path"))))
     return whole.select(F.explode(items).alias("_v")).select(F.to_json("_v").alias("record"))

@@ -1,8 +1,12 @@
-"""Streaming jobs over landed product records."""
+"""Streaming jobs over landed product records.
+
+Results depend on the landing times of the records alone.  They are the same whether each landing gets its own
+trigger, several wait for one, one is split over two, or an old one arrives after a newer one.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapcat.functions.json_records import record_field
@@ -11,16 +15,47 @@ from snapcat.operators import merge, segment
 from snapcat.plans import jobs
 from snapcat.sinks import fs
 from snapcat.sources import records as rec
-from snapcat.sources.snapshots import SUCCESS, publish_snapshot, read_version
-from snapcat.spec import CATALOG_DDL, CHOCOLATES_FR
+from snapcat.sources.snapshots import SUCCESS, publish_snapshot, read_version, root_version
+from snapcat.spec import CATALOG_COLUMNS, CATALOG_DDL, CHOCOLATES_FR
 
 LANDING_SCHEMA = "run_id bigint, landed_at timestamp, record string"
 DAY_SECONDS = 86400
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, schema: str = LANDING_SCHEMA) -> DataFrame:
-    """Landed records as a stream: every new file under ``<landing_dir>/<landing>/``."""
-    return spark.readStream.schema(schema).parquet(f"{landing_dir.rstrip('/')}/*")
+def landing_stream(spark: SparkSession, landing_dir: str, layout: str = "tables") -> DataFrame:
+    """Landed records as a stream of (run_id, landed_at, record).
+
+    ``layout="tables"``: Parquet files with those columns under ``<landing_dir>/<landing>/``.
+    ``layout="runs"``: JSON Lines as ``land_records`` writes them, landed when their file was written.
+    """
+    if layout == "tables":
+        return spark.readStream.schema(LANDING_SCHEMA).parquet(f"{landing_dir.rstrip('/')}/*")
+    if layout != "runs":
+        raise ValueError(f"unknown layout {layout!r}; use 'tables' or 'runs'")
+    lines = spark.readStream.schema("value string, run_id bigint").text(landing_dir)
+    return lines.select("run_id", F.col("_metadata.file_modification_time").alias("landed_at"),
+                        F.col("value").alias("record"))
+
+
+def _one_time_per_run(batch: DataFrame) -> DataFrame:
+    """Give all files of a run the time of its first one, as they are one landing."""
+    times = batch.groupBy(F.col("run_id").alias("_run")).agg(F.min("landed_at").alias("_first"))
+    return batch.join(times, F.col("run_id").eqNullSafe(F.col("_run"))).select(
+        "run_id", F.col("_first").alias("landed_at"), "record")
+
+
+def _start(spark: SparkSession, landing_dir: str, layout: str, checkpoint: str, once: bool, per_batch):
+    """Run ``per_batch`` on every micro-batch of the landing, once over all that waits or until stopped."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        per_batch(_one_time_per_run(batch) if layout == "runs" else batch, batch_id)
+
+    writer = (landing_stream(spark, landing_dir, layout).writeStream.foreachBatch(run)
+              .option("checkpointLocation", checkpoint))
+    if not once:
+        return writer.start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
 
 
 def _batch_checked(fn):
@@ -45,15 +80,8 @@ def _objects(checked: DataFrame) -> DataFrame:
     return checked.filter("_is_object").drop("_is_object")
 
 
-def _run(writer, once: bool = True):
-    query = writer.trigger(availableNow=True).start() if once else writer.start()
-    if once:
-        query.awaitTermination()
-    return query
-
-
 def stage_landing(spark: SparkSession, landing_dir: str, delta_dir: str, checkpoint: str, watermark: int,
-                  once: bool = True, quarantine_dir: str | None = None):
+                  once: bool = True, quarantine_dir: str | None = None, layout: str = "tables"):
     """Append flattened records changed at or after ``watermark`` to the delta (Parquet).
 
     Every landed row is staged once, repeated lines included.  Each
@@ -69,8 +97,7 @@ def stage_landing(spark: SparkSession, landing_dir: str, delta_dir: str, checkpo
         if quarantine_dir:
             _quarantine(checked, f"{quarantine_dir}/batch_id={batch_id}")
 
-    writer = landing_stream(spark, landing_dir).writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-    return _run(writer, once)
+    return _start(spark, landing_dir, layout, checkpoint, once, per_batch)
 
 
 def read_staged(spark: SparkSession, delta_dir: str) -> DataFrame:
@@ -83,112 +110,107 @@ def read_staged(spark: SparkSession, delta_dir: str) -> DataFrame:
 VERSION_SCHEMA = "code string, last_updated_t bigint, first_landed_at timestamp"
 
 
+def dedupe_landing(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, once: bool = True,
+                   layout: str = "tables"):
+    """Keep the first arrival of each product version (code, update time); read with ``read_first_arrivals``.
+
+    Each micro-batch writes the earliest landing time of every version it holds under its batch id, replacing any
+    earlier attempt of the same batch.
+    """
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        versions = rec.json_objects(batch).select(
+            record_field(rec.PARSED, "code").alias("code"),
+            record_field(rec.PARSED, "last_updated_t").alias("last_updated_t"), "landed_at")
+        _first_arrivals(versions.dropna(subset=["code", "last_updated_t"]), "landed_at").write.mode("overwrite").parquet(
+            f"{out_dir}/batch_id={batch_id}")
+
+    return _start(spark, landing_dir, layout, checkpoint, once, per_batch)
+
+
+def _first_arrivals(versions: DataFrame, time: str) -> DataFrame:
+    return versions.groupBy("code", "last_updated_t").agg(F.min(time).alias("first_landed_at"))
+
+
 def read_first_arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The versions written by ``dedupe_landing`` (no rows before the first batch)."""
+    """One row per product version written by ``dedupe_landing`` (no rows before the first batch)."""
     if not fs.exists(spark, out_dir):
         return spark.createDataFrame([], VERSION_SCHEMA)
-    return spark.read.parquet(out_dir)
+    return _first_arrivals(spark.read.parquet(out_dir), "first_landed_at")
 
 
-def dedupe_landing(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, once: bool = True):
-    """Keep the first arrival of each product version (code, update time).
+def change_counts_by_hour(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str, once: bool = True,
+                          layout: str = "tables"):
+    """Count landed changes by landing and update time; ``read_change_counts`` sums them up by hour.
 
-    The streaming de-duplication keeps every seen version in its state store
-    in the checkpoint, so a restart never emits a version twice.  That state
-    grows with the distinct versions; at scale use the RocksDB state store.
-    Arrival order is the order of triggers: run one trigger per landing (as
-    the landing job does) so that, within a trigger, every copy of a version
-    has the same landing time.
-    """
-    objs = rec.json_objects(landing_stream(spark, landing_dir))
-    versions = objs.select(
-        record_field(rec.PARSED, "code").alias("code"),
-        record_field(rec.PARSED, "last_updated_t").alias("last_updated_t"),
-        F.col("landed_at").alias("first_landed_at"),
-    ).filter(F.col("code").isNotNull() & F.col("last_updated_t").isNotNull())
-    deduped = versions.dropDuplicates(["code", "last_updated_t"])
-    writer = deduped.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
-    return _run(writer.outputMode("append"), once)
-
-
-def change_counts_by_hour(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint: str,
-                          delay_seconds: int = DAY_SECONDS, once: bool = True):
-    """Count landed changes per UTC hour of update time, dropping records that arrive too late.
-
-    A batch's watermark is the largest update time of all earlier batches minus
-    ``delay_seconds``; its records below the watermark are dropped.  Lateness
-    is judged per record, which Spark's built-in windowed watermark does not
-    do (it drops a record only once its whole window has closed), so the
-    watermark is kept explicitly from batch to batch.  Each
-    micro-batch writes its hourly counts and its largest update time under its
-    batch id, replacing any earlier attempt of the same batch, so a batch
+    Each micro-batch writes its counts under its batch id, replacing any earlier attempt of the same batch, so a batch
     replayed after a restart is never counted twice.
     """
-    counts_dir = f"{out_dir.rstrip('/')}/counts"
-    marks_dir = f"{out_dir.rstrip('/')}/marks"
-
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        objs = rec.json_objects(batch)
-        # Update times are parsed once and kept: both outputs of the batch read them.
-        t = objs.select(record_field(rec.PARSED, "last_updated_t").alias("t")).filter(F.col("t").isNotNull()).persist()
-        try:
-            prev = _previous_max(spark, marks_dir, batch_id)
-            kept = t if prev is None else t.filter(F.col("t") >= F.lit(prev - delay_seconds))
-            hourly = kept.groupBy((F.floor(F.col("t") / 3600) * 3600).alias("hour")).agg(F.count(F.lit(1)).alias("records"))
-            hourly.write.mode("overwrite").parquet(f"{counts_dir}/batch_id={batch_id}")
-            t.agg(F.max("t").alias("max_t")).write.mode("overwrite").parquet(f"{marks_dir}/batch_id={batch_id}")
-        finally:
-            t.unpersist()
-
-    writer = landing_stream(spark, landing_dir).writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-    return _run(writer, once)
+        times = rec.json_objects(batch).select("landed_at", record_field(rec.PARSED, "last_updated_t").alias("t"))
+        (times.filter("t is not null").groupBy("landed_at", "t").agg(F.count(F.lit(1)).alias("records"))
+         .write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}"))
 
+    return _start(spark, landing_dir, layout, checkpoint, once, per_batch)
 
-def _previous_max(spark: SparkSession, marks_dir: str, batch_id: int):
-    if not fs.exists(spark, marks_dir):
-        return None
-    marks = spark.read.parquet(marks_dir).filter(F.col("batch_id") < batch_id)
-    return marks.agg(F.max("max_t")).first()[0]
 
+def read_change_counts(spark: SparkSession, out_dir: str, delay_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Changes per UTC hour of update time, without records that arrived too late (no rows before the first batch).
 
-def read_change_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Final hourly counts written by ``change_counts_by_hour`` (no rows before the first batch)."""
-    if not fs.exists(spark, f"{out_dir.rstrip('/')}/counts"):
+    A landing's watermark is the largest update time of all earlier landings minus ``delay_seconds``; its records
+    below the watermark are left out.  Lateness is judged per record, which Spark's windowed watermark does not do: it
+    drops a record only once its whole window has closed.
+    """
+    if not fs.exists(spark, out_dir):
         return spark.createDataFrame([], "window_start timestamp, records bigint")
-    counts = spark.read.parquet(f"{out_dir.rstrip('/')}/counts")
-    return counts.groupBy("hour").agg(F.sum("records").cast("bigint").alias("records")).select(
-        epoch_to_timestamp("hour").alias("window_start"), "records")
+    counts = spark.read.parquet(out_dir)
+    # One row per landing, so the single window stays small however many records there are.
+    earlier = Window.orderBy("landed_at").rowsBetween(Window.unboundedPreceding, -1)
+    marks = counts.groupBy("landed_at").agg(F.max("t").alias("latest")).select(
+        F.col("landed_at").alias("_at"), (F.max("latest").over(earlier) - delay_seconds).alias("watermark"))
+    kept = counts.join(marks, F.col("landed_at").eqNullSafe(F.col("_at"))).filter("watermark is null or t >= watermark")
+    return (kept.groupBy((F.floor(F.col("t") / 3600) * 3600).alias("hour")).agg(F.sum("records").alias("records"))
+            .select(epoch_to_timestamp("hour").alias("window_start"), "records"))
 
 
 def continuous_refresh(spark: SparkSession, landing_dir: str, root: str, checkpoint: str, watermark: int,
-                       spec=CHOCOLATES_FR, keep: int | None = 2, once: bool = True, quarantine_dir: str | None = None):
-    """Keep the catalog current: every micro-batch of landings is upserted and committed.
-
-    The watermark stays fixed at the version the stream started from.  Within
-    a batch the latest landing wins, then the newest update.  A batch's version
-    is its latest landing time; a batch replayed after its version was
-    committed is skipped, so no batch is applied twice.
+                       spec=CHOCOLATES_FR, keep: int | None = 2, once: bool = True, quarantine_dir: str | None = None,
+                       layout: str = "tables"):
+    """Keep the catalog current: every micro-batch of landings is upserted and committed as a new version.
+
+    The watermark stays fixed at the version the stream started from.  Of all records of a code that the stream has
+    seen, the latest landing wins, then the newest update.  To judge that across batches, the winners so far are kept
+    with their landing times in the folder ``winners`` of the checkpoint.  A version is numbered by its latest landing
+    time, or one past the current version if that is not lower.  The number is noted in the checkpoint before the
+    commit, so a batch replayed after its version was committed is not applied again.
     """
     name = spec.name
+    columns = ("landed_at", *CATALOG_COLUMNS)
 
     @_batch_checked
     def per_batch(checked: DataFrame, batch_id: int) -> None:
         if quarantine_dir:
             _quarantine(checked, f"{quarantine_dir}/batch_id={batch_id}")
-        records = rec.read_records(_objects(checked), keep=("landed_at",), validated=True)
-        flat = rec.flatten_records(segment.changed_since(records, watermark), keep=("landed_at",))
-        complete = segment.require_complete(flat, spec.required)
-        version = checked.agg(F.max(F.unix_seconds("landed_at"))).first()[0]
-        if version is None:
+        latest = checked.agg(F.max(F.unix_seconds("landed_at"))).first()[0]
+        if latest is None:
             return
-        target = f"{root.rstrip('/')}/{name}_{int(version)}"
-        if fs.exists(spark, f"{target}/{SUCCESS}"):
+        notes = f"{checkpoint.rstrip('/')}/published/{batch_id}"
+        noted = [e.name for e in fs.list_dir(spark, notes)]
+        if any(fs.exists(spark, f"{root.rstrip('/')}/{name}_{v}/{SUCCESS}") for v in noted):
             return
-        winners = merge.newest_per_key(complete, first=("landed_at",))
-        base = read_version(spark, root, name)
-        publish_snapshot(merge.upsert(base, winners), root, name, int(version), keep=keep, replace_partial=True)
-
-    writer = landing_stream(spark, landing_dir).writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-    return _run(writer, once)
-
-
+        records = rec.read_records(_objects(checked), keep=("landed_at",), validated=True)
+        flat = rec.flatten_records(segment.changed_since(records, watermark), keep=("landed_at",))
+        seen = segment.require_complete(flat, spec.required).select(*columns)
+        folder = f"{checkpoint.rstrip('/')}/winners"
+        done = [int(e.name) for e in fs.list_dir(spark, folder) if e.name.isdigit() and int(e.name) < batch_id]
+        if done:
+            seen = seen.unionByName(spark.read.parquet(f"{folder}/{max(done)}"))
+        newest = merge.newest_per_key(seen, columns=columns, first=("landed_at",))
+        newest.write.mode("overwrite").parquet(f"{folder}/{batch_id}")
+        winners = spark.read.parquet(f"{folder}/{batch_id}").select(*CATALOG_COLUMNS)
+        version = max(int(latest), root_version(spark, root, name)[0] + 1)
+        if str(version) not in noted:
+            fs.touch(spark, f"{notes}/{version}")
+        publish_snapshot(merge.upsert(read_version(spark, root, name), winners), root, name, version, keep=keep,
+                         replace_partial=True)
+
+    return _start(spark, landing_dir, layout, checkpoint, once, per_batch)

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import json
 
+import pytest
+from pyspark.errors import PySparkException
+
 from snapcat.sinks.landing import land_records, read_landing
 from snapcat.sources.delimited import read_csv_table, write_csv_table
 from snapcat.sources.dump import read_dump
+from snapcat.sources.records import read_record_files, read_records
 from snapcat.spec import CATALOG_COLUMNS, CATALOG_DDL
 
 
 def test_csv_round_trip_is_lossless(spark, scratch):
-    tricky = ["0012", "a,b", 'say "hi"', "line1\nline2", "  padded  ", "Café ü 日本", "", None]
+    tricky = ["0012", "a,b", 'say "hi"', "line1\nline2", "  padded  ", "Café ü 日本", "", None, "\\N", "\\\\N", "\\", "N", "\\N\n"]
     rows = []
     for i, text in enumerate(tricky):
         r = dict.fromkeys(CATALOG_COLUMNS)
@@ -41,6 +45,21 @@ def test_dump_is_read_by_header_name(spark, scratch):
     assert df.select("last_modified_by").distinct().collect()[0][0] is None
 
 
+def test_dump_values_may_begin_with_a_quote(spark, scratch):
+    with open(f"{scratch}/dump.csv", "w", encoding="utf-8") as f:
+        f.write('code\tproduct_name\n1\t"Noir\n2\tLait "doux"\n3\t"Blanc"\n')
+    got = sorted((r.code, r.product_name) for r in read_dump(spark, f"{scratch}/dump.csv").collect())
+    assert got == [("1", '"Noir'), ("2", 'Lait "doux"'), ("3", '"Blanc"')]
+
+
+@pytest.mark.parametrize("text", ['[{"code": "1"}, {"code": "2"', '{"code": "1"}'])
+def test_a_record_file_that_is_no_whole_array_is_an_error(spark, scratch, text):
+    with open(f"{scratch}/a.json", "w", encoding="utf-8") as f:
+        f.write(text)  # cut off or not an array on purpose
+    with pytest.raises(PySparkException, match="not one whole JSON array"):
+        read_record_files(spark, f"{scratch}/a.json", layout="array").collect()
+
+
 def test_json_lines_landing_keeps_keys_values_and_text(spark, scratch):
     records = [
         (1, '{\n  "code": "0007",\n  "product_name": "Chocolat \\u00e0 la fleur de sel",\n  "brands_tags": ["a", "b"]\n}'),
@@ -57,8 +76,6 @@ def test_json_lines_landing_keeps_keys_values_and_text(spark, scratch):
 
 
 def test_record_files_in_both_layouts(spark, scratch):
-    from snapcat.sources.records import read_record_files, read_records
-
     # Made-up landing files: a pretty-printed array, an empty array and JSON Lines.
     with open(f"{scratch}/a.json", "w", encoding="utf-8") as f:
         f.write('[\n  {"code": "0012", "fat_100g": 1.5},\n  {"code": "12", "brands_tags": ["x"]}\n]\n')

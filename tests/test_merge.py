@@ -26,6 +26,29 @@ def test_literal_merge_blanks_products_missing_from_delta(spark):
     assert triples(merge.merge_delta_side(base, delta)) == sorted([(None, None, None), ("2", 2, "B"), ("3", 2, "C")], key=repr)
 
 
+def test_literal_merge_repeats_matches_and_keeps_rows_without_a_code(spark):
+    base = catalog(spark, [("1", 1, "a"), ("1", 2, "b"), (None, 3, "c")])
+    delta = catalog(spark, [("1", 5, "A"), ("1", 6, "B"), (None, 7, "C")])
+    assert triples(merge.merge_delta_side(base, delta)) == sorted(
+        [("1", 5, "A")] * 2 + [("1", 6, "B")] * 2 + [(None, 7, "C"), (None, None, None)], key=repr)
+
+
+def test_alignment_keeps_both_sides(spark):
+    base = catalog(spark, [("1", 1, "a"), ("2", 2, "b"), ("2", None, "b"), (None, 3, "c")])
+    delta = catalog(spark, [("2", 5, "B"), ("3", 6, "C"), (None, 7, "D")])
+    assert sorted(map(tuple, merge.align_on_key(base, delta).collect()), key=repr) == sorted([
+        ("1", True, False, 1, None), ("2", True, True, 2, 5), ("2", True, True, None, 5), (None, True, False, 3, None),
+        ("3", False, True, None, 6), (None, False, True, None, 7)], key=repr)
+
+
+def test_a_hot_code_is_streamed_through_the_merges(spark):
+    # 50,000 rows of one code on both sides: 2.5 billion result rows, of which a few are taken.
+    hot = spark.range(50_000).selectExpr("'1' as code", "id as last_updated_t")
+    side = hot.selectExpr("*", *[f"null as {c}" for c in CATALOG_COLUMNS if c not in hot.columns])
+    assert len(merge.align_on_key(hot, hot).take(5)) == 5
+    assert len(merge.merge_delta_side(hot, side).take(5)) == 5
+
+
 def test_upsert_inserts_replaces_and_keeps(spark):
     base = catalog(spark, [("1", 1, "a"), ("2", 1, "b"), (None, 1, "nocode")])
     delta = catalog(spark, [("2", 2, "B"), ("3", 2, "C")])

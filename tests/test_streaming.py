@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import pathlib
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from snapcat.sinks.landing import land_records
 from snapcat.sources.snapshots import publish_snapshot, read_version
 from snapcat.streaming import landing as stream
 from tests.test_merge import catalog, triples
@@ -54,7 +58,7 @@ def test_stage_landing_stages_each_row_once(spark, scratch):
 
 def test_dedupe_keeps_first_arrival(spark, scratch):
     replay(spark, scratch, lambda landing: stream.dedupe_landing(spark, landing, f"{scratch}/v", f"{scratch}/ck"))
-    got = sorted((r.code, r.last_updated_t, r.first_landed_at.day) for r in spark.read.parquet(f"{scratch}/v").collect())
+    got = sorted((r.code, r.last_updated_t, r.first_landed_at.day) for r in stream.read_first_arrivals(spark, f"{scratch}/v").collect())
     assert got == [("1", 200_000, 1), ("1", 300_000, 2), ("2", 200_100, 1), ("3", 10, 2), ("4", 400_000, 3), ("5", 213_599, 3)]
 
 
@@ -75,7 +79,7 @@ def test_continuous_refresh_commits_each_batch(spark, scratch):
     got = triples(read_version(spark, root, "chocolates"))
     assert got == [("1", 300_000, "New"), ("2", 200_100, "Chocolat"), ("4", 400_000, "Chocolat"),
                    ("5", 213_599, "Chocolat"), ("9", 1, "Kept")]
-    versions = sorted(p.name for p in __import__("pathlib").Path(root).iterdir())
+    versions = sorted(p.name for p in pathlib.Path(root).iterdir())
     assert len(versions) == 4
 
 
@@ -91,3 +95,72 @@ def test_continuous_refresh_with_two_landings_in_one_trigger(spark, scratch):
     late.write.parquet(f"{scratch}/landing/2")
     stream.continuous_refresh(spark, f"{scratch}/landing", root, f"{scratch}/ck", 100_000, keep=None)
     assert triples(read_version(spark, root, "chocolates")) == [("1", 200_000, "Late")]
+
+
+# Made-up ways for the same landings to arrive: each list is one trigger, each entry a landing and the part of its records.
+ARRIVALS = {
+    "one by one": [[(0, slice(None))], [(1, slice(None))], [(2, slice(None))]],
+    "all waiting": [[(0, slice(None)), (1, slice(None)), (2, slice(None))]],
+    "one split over two triggers": [[(0, slice(None)), (1, slice(0, 1))], [(1, slice(1, None))], [(2, slice(None))]],
+    "the oldest last": [[(1, slice(None))], [(2, slice(None))], [(0, slice(None))]],
+}
+
+
+@pytest.mark.parametrize("arrival", ARRIVALS)
+def test_results_do_not_depend_on_how_landings_arrive(spark, scratch, arrival):
+    root = f"{scratch}/catalog"
+    publish_snapshot(catalog(spark, [("1", 100_000, "Old"), ("9", 1, "Kept")]), root, "chocolates", 100_000, keep=None)
+    # The second landing comes half a second after the first and holds an older update of product 2.
+    start = dt.datetime(2024, 2, 1, tzinfo=UTC)
+    landings = [(start, [record("1", 200_000), record("2", 250_000, "Early")]),
+                (start + dt.timedelta(milliseconds=500), [record("2", 200_100, "Late"), record("1", 300_000, "New")]),
+                (start + dt.timedelta(days=1), [record("4", 400_000), record("5", 213_599), record("1", 200_000)])]
+    for k, trigger in enumerate(ARRIVALS[arrival]):
+        for i, part in trigger:
+            at, records = landings[i]
+            df = spark.createDataFrame([(i, at, r) for r in records[part]], stream.LANDING_SCHEMA)
+            df.write.parquet(f"{scratch}/landing/{k}-{i}")
+        stream.continuous_refresh(spark, f"{scratch}/landing", root, f"{scratch}/ck1", 100_000, keep=None)
+        stream.dedupe_landing(spark, f"{scratch}/landing", f"{scratch}/v", f"{scratch}/ck2")
+        stream.change_counts_by_hour(spark, f"{scratch}/landing", f"{scratch}/h", f"{scratch}/ck3")
+    assert triples(read_version(spark, root, "chocolates")) == [
+        ("1", 200_000, "Chocolat"), ("2", 200_100, "Late"), ("4", 400_000, "Chocolat"), ("5", 213_599, "Chocolat"),
+        ("9", 1, "Kept")]
+    first = {(r.code, r.last_updated_t): r.first_landed_at.microsecond
+             for r in stream.read_first_arrivals(spark, f"{scratch}/v").collect()}
+    assert first == {("1", 200_000): 0, ("2", 250_000): 0, ("2", 200_100): 500_000, ("1", 300_000): 500_000,
+                     ("4", 400_000): 0, ("5", 213_599): 0}
+    hours = stream.read_change_counts(spark, f"{scratch}/h").select(F.unix_seconds("window_start").alias("h"), "records")
+    # The last landing's watermark is 300000 - 86400 = 213600, which drops 213599 and the repeated 200000.
+    assert sorted(map(tuple, hours.collect())) == [(198_000, 2), (hour_start(250_000), 1), (hour_start(300_000), 1),
+                                                   (hour_start(400_000), 1)]
+
+
+def test_streams_read_what_the_landing_writer_writes(spark, scratch):
+    landed = spark.createDataFrame([(1, record("1", 200_000)), (1, record("2", 200_100))], "run_id bigint, record string")
+    land_records(landed, f"{scratch}/landing")
+    stream.stage_landing(spark, f"{scratch}/landing", f"{scratch}/delta", f"{scratch}/ck", 0, layout="runs")
+    assert sorted(r.code for r in stream.read_staged(spark, f"{scratch}/delta").collect()) == ["1", "2"]
+    stream.dedupe_landing(spark, f"{scratch}/landing", f"{scratch}/v", f"{scratch}/ck2", layout="runs")
+    assert len({r.first_landed_at for r in stream.read_first_arrivals(spark, f"{scratch}/v").collect()}) == 1
+
+
+@pytest.mark.parametrize("committed", [False, True])
+def test_a_batch_stopped_around_its_commit_is_applied_once(spark, scratch, monkeypatch, committed):
+    root = f"{scratch}/catalog"
+    publish_snapshot(catalog(spark, [("1", 100_000, "Old")]), root, "chocolates", 100_000, keep=None)
+
+    def stopped(*args, **kwargs):
+        if committed:
+            publish_snapshot(*args, **kwargs)
+        raise RuntimeError("stopped")
+
+    landed = spark.createDataFrame([(1, dt.datetime(2024, 2, 1, tzinfo=UTC), record("1", 300_000, "New"))], stream.LANDING_SCHEMA)
+    landed.write.parquet(f"{scratch}/landing/1")
+    with monkeypatch.context() as patch:
+        patch.setattr(stream, "publish_snapshot", stopped)
+        with pytest.raises(StreamingQueryException):
+            stream.continuous_refresh(spark, f"{scratch}/landing", root, f"{scratch}/ck", 100_000, keep=None)
+    stream.continuous_refresh(spark, f"{scratch}/landing", root, f"{scratch}/ck", 100_000, keep=None)
+    assert triples(read_version(spark, root, "chocolates")) == [("1", 300_000, "New")]
+    assert len(list(pathlib.Path(root).iterdir())) == 2
