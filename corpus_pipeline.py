@@ -17,32 +17,52 @@ from snapcat.llm.secrets import find_secrets
 from snapcat.llm.work import read_table, saved
 
 
+def _whole_rows(docs: DataFrame) -> DataFrame:
+    """Each row as one value beside its text: an operator that takes it as the id returns it, so no join is needed."""
+    return docs.select(F.struct(*docs.columns).alias("row"), "text")
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add ``_key``, the same for rows with equal id and text only; rows without an id come last in its order."""
+    return docs.withColumn("_key", F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("hash")))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without any letter, for which no language can be told."""
-    found = identify_language(docs, fit_profiles(docs))
-    return docs.join(found.where(F.col("language") != UNKNOWN).select(F.col("id").alias("doc_id")).distinct(),
-                     "doc_id", "left_semi")
+    """Drop rows whose text is null or has no letter, for which no language can be told."""
+    found = identify_language(_whole_rows(docs), fit_profiles(docs), id_col="row")
+    return found.where(F.col("language") != UNKNOWN).select("id.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares four fifths of its five-word shingles."""
-    groups = near_duplicate_groups(docs)
-    return docs.join(groups.where("id = group_id").select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    """Keep the row with the smallest id of each group that shares four fifths of its five-word shingles.
+
+    Of rows with the same id and text one stays, of rows with the same id and other text the one with the smallest hash.
+    """
+    keyed = _keyed(docs)
+    first = near_duplicate_groups(keyed, id_col="_key").where("id = group_id").select(F.col("id").alias("_key"))
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold an item of ``benchmark``, whole or edited."""
-    found = find_test_items(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(found.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_anti")
+    """Drop rows that hold an item of ``benchmark``, whole or edited."""
+    keyed = _keyed(docs)
+    found = find_test_items(keyed, read_table(spark, tables_dir, "benchmark"), id_col="_key")
+    return keyed.join(found.select(F.col("id").alias("_key")), "_key", "left_anti").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep every document, with a mark in place of its passwords, keys and tokens."""
-    found = find_secrets(docs, redact="[secret]").where(F.size("spans") > 0).select(F.col("id").alias("doc_id"), "redacted")
-    text = F.coalesce("redacted", "text")
-    return docs.join(found, "doc_id", "left").select(*(
-        text.alias("text") if c == "text" else F.length(text).cast(docs.schema[c].dataType).alias(c) if c == "n_chars"
-        else F.col(c) for c in docs.columns))
+    """Keep every row, with a mark in place of its passwords, keys and tokens."""
+    found = find_secrets(_whole_rows(docs), redact="[secret]", id_col="row")
+
+    def column(name: str):
+        old = F.col("id").getField(name)
+        if name == "text":
+            return F.col("redacted")
+        if name == "n_chars":
+            return F.when(F.size("spans") > 0, F.length("redacted")).otherwise(old).cast(docs.schema[name].dataType)
+        return old
+
+    return found.select(*(column(c).alias(c) for c in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

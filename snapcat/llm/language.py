@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapcat.llm.words import Texts, text_slices
-from snapcat.llm.work import lists, map_batches, read_table
+from snapcat.llm.work import lists, map_batches, read_table, with_id
 
 DIMENSIONS = 1024
 #: Letter vectors: one for everything between words, one for each of a to z; other letters share the rest by hash.
@@ -121,9 +121,8 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray], id_col:
             yield pa.RecordBatch.from_arrays(
                 [rows.column(0), pa.array(names).take(pa.array(best)), pa.array(value)], ["id", "language", "score"])
 
-    kind = docs.schema[id_col].dataType.simpleString()
     return map_batches(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), score,
-                       f"id {kind}, language string, score double")
+                       with_id(docs, id_col, "language string, score double"))
 
 
 def fold(id_col: str, folds: int) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from snapcat.llm.automaton import SEPARATOR, compile_rules, longest_match, positions, scan_backward
 from snapcat.llm.words import text_slices
-from snapcat.llm.work import map_batches, read_table
+from snapcat.llm.work import map_batches, read_table, with_id
 
 
 @dataclass(frozen=True)
@@ -115,10 +115,9 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, redact: str |
     With ``redact``, also the text with that mark in place of its secrets, as ``redacted``.  A null or empty text has no
     spans and stays as it is.  Repeated rows stay, other columns are ignored.  Texts are read whole, however long.
     """
-    kind = docs.schema[id_col].dataType.simpleString()
     return map_batches(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")),
                        _spans(SecretScanner(rules), redact),
-                       f"id {kind}, spans {SPANS}" + (", redacted string" if redact is not None else ""))
+                       with_id(docs, id_col, f"spans {SPANS}" + (", redacted string" if redact is not None else "")))
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

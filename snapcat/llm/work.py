@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from snapcat.sinks.fs import fresh_dir
 
@@ -26,7 +27,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def map_batches(df: DataFrame, make: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+def with_id(docs: DataFrame, id_col: str, others: str) -> StructType:
+    """Schema of a result that has the ids of ``docs``, of whatever type, as ``id`` and then other columns."""
+    return StructType([StructField("id", docs.schema[id_col].dataType), *StructType.fromDDL(others).fields])
+
+
+def map_batches(df: DataFrame, make: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
+                schema: str | StructType) -> DataFrame:
     """Apply a function of one Arrow batch, yielding batches, to all rows where they are."""
 
     def run(batches):
