@@ -23,7 +23,7 @@ from snapcat.sinks import fs
 from snapcat.sources import records as rec
 from snapcat.sources.delimited import read_csv_table, type_catalog_text, write_csv_table
 from snapcat.sources.snapshots import publish_snapshot, read_committed, read_version, root_version
-from snapcat.spec import CATALOG_COLUMNS, CHOCOLATES_FR, CatalogSpec
+from snapcat.spec import CATALOG_COLUMNS, CHOCOLATES_FR, RECORD_KEYS, CatalogSpec
 
 log = logging.getLogger(__name__)
 
@@ -270,12 +270,12 @@ def run_quarantine(delta: DataFrame, accepted_path: str, quarantine_path: str,
 
 
 def run_fetch(spark: SparkSession, searches: DataFrame, options: dict, landing_path: str, report_path: str,
-              parallelism: int = 8) -> None:
+              parallelism: int = 8, spec: CatalogSpec = CHOCOLATES_FR, **transport) -> None:
     """Fetch every search's pages and land the complete runs as JSON Lines, one folder per run.
 
-    ``searches`` holds (run_id, category_tag, country_tag); ``options`` picks
-    the transport (``endpoint`` and ``param.*`` for HTTP), retries and request
-    rate.  Pages are fetched by executors; a run with a page still unanswered
+    ``searches`` holds (run_id, category_tag, country_tag); ``options`` has
+    the service's ``endpoint``, parameters (``param.*``), retries and request rate.  Unless
+    ``param.fields`` says otherwise, only the fields that the catalog uses are asked for.  Pages are fetched by executors; a run with a page still unanswered
     after the retries lands nothing and is reported with its missing pages.
     Each landed run replaces only its own previous landing.
     """
@@ -283,8 +283,8 @@ def run_fetch(spark: SparkSession, searches: DataFrame, options: dict, landing_p
     from snapcat.sinks.landing import land_records
     from snapcat.sources.paged import fetch_runs
 
-    fs.scratch_root(spark)
-    pages = fetch_runs(searches, options, parallelism).checkpoint(eager=True)
+    fields = ",".join(RECORD_KEYS.get(c, c) for c in spec.search_fields)
+    pages = fetch_runs(searches, {"param.fields": fields, **options}, parallelism, **transport)
     land_records(land_complete(pages).select("run_id", "record"), landing_path, replace="runs")
     (pages.filter(~F.col("answered")).groupBy("run_id")
      .agg(F.sort_array(F.collect_list("page")).alias("missing_pages"))

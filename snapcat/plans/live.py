@@ -1,22 +1,13 @@
-"""Scanning the paged search service and landing one consistent result per run."""
+"""Landing one consistent result per run of the paged search service."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapcat.functions.json_records import parse_record, record_field
 from snapcat.operators.feed import BODY, products
 
-from snapcat.sources import paged
-from snapcat.sources.tables import table
-
-
-def scan_pages(spark: SparkSession, options: dict) -> DataFrame:
-    """Pages of one search, fetched in parallel by executors."""
-    paged.register(spark)
-    return spark.read.format("paged_search").options(**{k: str(v) for k, v in options.items()}).load()
-
 
 def land_complete(pages: DataFrame) -> DataFrame:
     """Products of runs whose every page was answered; a run with an unanswered page lands nothing."""
@@ -29,27 +20,3 @@ def land_complete(pages: DataFrame) -> DataFrame:
         record_field("_product", "last_updated_t").alias("last_updated_t"),
         F.to_json("_product").alias("record"),
     )
-
-
-def fetch_feed_live(spark: SparkSession, tables_dir: str, max_retries: int = 3, parallelism: int = 8) -> DataFrame:
-    """Re-run every logged fetch run against its recorded responses and land the complete ones.
-
-    The searches (one per run) come from the log itself; their pages are
-    fetched by executors, ``parallelism`` tasks at a time, with bounded
-    retries.  Complete runs are landed as JSON Lines, one folder per run, and
-    runs with a page still unanswered land nothing and go to the report.
-    Returns the landed records read back, with code and update time.
-    """
-    from snapcat.plans.jobs import run_fetch
-    from snapcat.sinks import fs
-    from snapcat.sinks.landing import read_landing
-
-    log_path = f"{tables_dir.rstrip('/')}/feed_pages.parquet"
-    searches = (table(spark, tables_dir, "feed_pages").groupBy("run_id")
-                .agg(F.first("category_tag").alias("category_tag"), F.first("country_tag").alias("country_tag")))
-    out = fs.fresh_dir(spark, "fetch")
-    run_fetch(spark, searches, {"transport": "recorded", "log_path": log_path, "max_retries": max_retries},
-              f"{out}/landing", f"{out}/report", parallelism)
-    landed = read_landing(spark, f"{out}/landing").withColumn(BODY, parse_record("record"))
-    return landed.select("run_id", record_field(BODY, "code").alias("code"),
-                         record_field(BODY, "last_updated_t").alias("last_updated_t"), "record")

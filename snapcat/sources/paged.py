@@ -1,59 +1,44 @@
-"""A paged search service as a Spark data source.
-
-Planning asks for page 1 to learn the result count; the pages the count
-requires (``ceil(count / page_size)``, never the reported ``page_count``) are
-then split into page ranges, one input partition each, and fetched by
-executors in parallel.  Each request is retried a bounded number of times with
-backoff, and each partition keeps to a request rate, so the service sees at
-most ``partitions * rate`` requests per second.  A page that stays unanswered
-is emitted as such, so the landing step can refuse the whole run.
-
-Two transports are built in: ``http`` (a GET with query parameters) and
-``recorded`` (a Parquet log of earlier responses, replayed attempt by attempt,
-used to re-run a scan reproducibly).
+"""A paged search service, read by executors.
+
+Page 1 of a search tells its result count.  The pages that the count requires (``ceil(count / page_size)``, never the
+reported ``page_count``) are then spread over tasks.  Each request is retried a bounded number of times with backoff,
+and each task keeps to a request rate.  A page that stays unanswered is returned as such, so the landing step can
+refuse the whole run.
 """
 
 from __future__ import annotations
 
 import json
-import math
 import sys
 import time
-from dataclasses import dataclass
 
 from pyspark import cloudpickle
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from snapcat.sinks import fs
 
-# The readers, transports and fetch function below run on executors; shipping
-# this module's code with the tasks means executors need no installed package.
+# The functions below run on executors; shipping this module's code with the tasks means executors need no installed
+# package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PAGE_SCHEMA = "run_id bigint, page bigint, answered boolean, attempts int, status_code int, body string"
 
 
-@dataclass
-class PageRange(InputPartition):
-    first: int
-    last: int
-
-
 class HttpTransport:
-    """GET ``endpoint`` with the search parameters and ``page``; returns (status, body)."""
+    """GET ``endpoint`` with the search parameters and the page number; gives status and body."""
 
     def __init__(self, options: dict):
         self.endpoint = options["endpoint"]
         self.params = {k[len("param."):]: v for k, v in options.items() if k.startswith("param.")}
         self.timeout = float(options.get("timeout", "30"))
 
-    def preload(self, run_ids, pages=None) -> None:
-        return None
-
-    def fetch(self, page: int, attempt: int, run_id: int | None = None, params: dict | None = None):
+    def fetch(self, run_id: int, page: int, attempt: int, params: dict) -> tuple[int, str | None]:
         import urllib.error
         import urllib.parse
         import urllib.request
 
-        query = urllib.parse.urlencode({**self.params, **(params or {}), "page": page})
+        query = urllib.parse.urlencode({**self.params, **params, "page": page})
         try:
             with urllib.request.urlopen(f"{self.endpoint}?{query}", timeout=self.timeout) as resp:
                 return resp.status, resp.read().decode("utf-8")
@@ -63,175 +48,76 @@ class HttpTransport:
             return 0, None
 
 
-class RecordedTransport:
-    """Replays a response log (run_id, page, requested_at, fetch_id, status_code, body).
-
-    Attempt k of a page gets the k-th logged response of that page in request
-    order; past the log's end the page is unanswered.  A task reads only the
-    log rows of the runs and pages it fetches (Parquet filter pushdown).
-    """
-
-    def __init__(self, options: dict):
-        self.path = options["log_path"]
-        self.run_id = int(options.get("run_id", "0"))
-        self._log: dict[tuple[int, int], list] = {}
-        self._loaded: set[int] = set()
-
-    def preload(self, run_ids, pages=None) -> None:
-        import pyarrow.dataset as ds
-
-        runs = sorted({int(r) for r in run_ids} - self._loaded)
-        if not runs:
-            return
-        filt = ds.field("run_id").isin(runs)
-        if pages is not None:
-            filt = filt & ds.field("page").isin(sorted({int(p) for p in pages}))
-        table = ds.dataset(self.path, format="parquet").to_table(
-            columns=["run_id", "page", "requested_at", "fetch_id", "status_code", "body"], filter=filt)
-        for r in sorted(table.to_pylist(), key=lambda r: (r["requested_at"], r["fetch_id"])):
-            self._log.setdefault((int(r["run_id"]), int(r["page"])), []).append((int(r["status_code"]), r["body"]))
-        if pages is None:
-            self._loaded.update(runs)
-
-    def fetch(self, page: int, attempt: int, run_id: int | None = None, params: dict | None = None):
-        run = self.run_id if run_id is None else int(run_id)
-        if run not in self._loaded and (run, page) not in self._log:
-            self.preload([run])
-        answers = self._log.get((run, page), [])
-        return answers[attempt] if attempt < len(answers) else (0, None)
-
-
-TRANSPORTS = {"http": HttpTransport, "recorded": RecordedTransport}
-
-
-def _answered_json(status: int, body: str | None) -> dict | None:
+def _answered(status: int, body: str | None) -> bool:
     if status != 200 or body is None:
-        return None
+        return False
     try:
-        value = json.loads(body)
+        return isinstance(json.loads(body), dict)
     except ValueError:
-        return None
-    return value if isinstance(value, dict) else None
+        return False
 
 
-class PagedSearchReader(DataSourceReader):
-    def __init__(self, options: dict):
-        self.options = options
-        self.transport = TRANSPORTS[options.get("transport", "http")](options)
-        self.retries = int(options.get("max_retries", "3"))
-        self.rate = float(options.get("requests_per_second", "2"))
-        self.max_partitions = int(options.get("max_partitions", "8"))
-        self.run_id = int(options.get("run_id", "0"))
-
-    def _get(self, transport, page: int) -> tuple[int, int, str | None]:
-        status, body, attempt = 0, None, 0
-        for attempt in range(self.retries + 1):
-            status, body = transport.fetch(page, attempt)
-            if _answered_json(status, body) is not None:
-                return attempt + 1, status, body
-            if attempt < self.retries and self.options.get("transport", "http") == "http":
-                time.sleep(min(2 ** attempt, 30))
-        return attempt + 1, status, body
-
-    def partitions(self):
-        _, status, body = self._get(self.transport, 1)
-        first = _answered_json(status, body)
-        if first is None:
-            return [PageRange(1, 1)]
-        size = int(first.get("page_size") or 0)
-        count = int(first.get("count") or 0)
-        needed = max(1, math.ceil(count / size)) if size > 0 else 1
-        n = max(1, min(self.max_partitions, needed))
-        step = math.ceil(needed / n)
-        return [PageRange(a, min(a + step - 1, needed)) for a in range(1, needed + 1, step)]
-
-    def read(self, partition: PageRange):
-        transport = TRANSPORTS[self.options.get("transport", "http")](self.options)
-        gap = 1.0 / self.rate if self.rate > 0 else 0.0
-        for page in range(partition.first, partition.last + 1):
-            started = time.monotonic()
-            attempts, status, body = self._get(transport, page)
-            ok = _answered_json(status, body) is not None
-            yield (self.run_id, page, ok, attempts, status, body if ok else None)
-            wait = gap - (time.monotonic() - started)
-            if wait > 0 and self.options.get("transport", "http") == "http":
-                time.sleep(wait)
-
-
-class PagedSearchSource(DataSource):
-    """``spark.read.format("paged_search")``: one row per page of one search."""
-
-    @classmethod
-    def name(cls):
-        return "paged_search"
-
-    def schema(self):
-        return PAGE_SCHEMA
-
-    def reader(self, schema):
-        return PagedSearchReader(dict(self.options))
-
-
-def register(spark) -> None:
-    """Make ``paged_search`` available to ``spark.read.format``."""
-    spark.dataSource.register(PagedSearchSource)
-
-
-def _fetch_batches(options: dict):
+def _fetch_batches(options: dict, transport_class):
     """mapInPandas body: fetch every requested (run, page) with bounded retries and request rate."""
-    kind = options.get("transport", "http")
     retries = int(options.get("max_retries", "3"))
     rate = float(options.get("requests_per_second", "2"))
+    backoff = float(options.get("backoff_seconds", "1"))
 
     def run(batches):
         import pandas as pd
 
-        transport = TRANSPORTS[kind](options)
-        gap = 1.0 / rate if rate > 0 else 0.0
+        transport = transport_class(options)
         for batch in batches:
-            transport.preload(batch["run_id"].tolist(), batch["page"].tolist())
             out = []
             for rec in batch.itertuples(index=False):
-                started = time.monotonic()
                 params = {"categories_tags": rec.category_tag, "countries_tags": rec.country_tag}
-                status, body, attempts = 0, None, 0
                 for attempt in range(retries + 1):
-                    attempts = attempt + 1
-                    status, body = transport.fetch(int(rec.page), attempt, int(rec.run_id), params)
-                    if _answered_json(status, body) is not None:
+                    if attempt:
+                        time.sleep(min(backoff * 2 ** (attempt - 1), 30))
+                    started = time.monotonic()
+                    status, body = transport.fetch(int(rec.run_id), int(rec.page), attempt, params)
+                    if rate > 0:
+                        time.sleep(max(0.0, 1 / rate - (time.monotonic() - started)))
+                    ok = _answered(status, body)
+                    if ok:
                         break
-                    if kind == "http" and attempt < retries:
-                        time.sleep(min(2 ** attempt, 30))
-                ok = _answered_json(status, body) is not None
-                out.append((int(rec.run_id), int(rec.page), ok, attempts, int(status), body if ok else None))
-                wait = gap - (time.monotonic() - started)
-                if kind == "http" and wait > 0:
-                    time.sleep(wait)
+                out.append((int(rec.run_id), int(rec.page), ok, attempt + 1, int(status), body if ok else None))
             yield pd.DataFrame(out, columns=["run_id", "page", "answered", "attempts", "status_code", "body"])
 
     return run
 
 
-def fetch_runs(searches, options: dict, parallelism: int = 8):
-    """Fetch every page of many searches, distributed over executors.
+def _pages_needed(body: str = "body"):
+    """Pages that the result count of a first page requires.
+
+    A service that does not tell its page size has filled page 1, unless that holds all results.  Without a count, or
+    with results but neither a page size nor products, the number of pages is unknown, which is an error.
+    """
+    count = F.get_json_object(body, "$.count").cast("bigint")
+    told = F.get_json_object(body, "$.page_size").cast("bigint")
+    size = F.when(told > 0, told).otherwise(F.json_array_length(F.get_json_object(body, "$.products")))
+    return (F.when(count <= 0, F.lit(1)).when((count > 0) & (size > 0), F.ceil(count / size))
+            .otherwise(F.raise_error(F.lit("the search service told neither how many results nor how many pages there are"))))
+
+
+def fetch_runs(searches: DataFrame, options: dict, parallelism: int = 8, transport=HttpTransport) -> DataFrame:
+    """Fetch every page of many searches, distributed over executors, each page once.
 
     ``searches`` holds one row per run: (run_id, category_tag, country_tag).
-    Page 1 of every run is fetched first to learn the result count; the pages
-    that count requires are then spread over ``parallelism`` tasks, which
-    bounds the service's load to ``parallelism * requests_per_second``.  No
+    Page 1 of every run is fetched and kept first, as it tells the result count; the other
+    pages are then spread over ``parallelism`` tasks.  The service sees at most
+    ``parallelism * requests_per_second`` requests a second, retries included.  No
     page list or response passes through the driver.
     """
-    from pyspark.sql import functions as F
-
-    opts = {k: str(v) for k, v in options.items()}
-    fetch = _fetch_batches(opts)
-    first = (searches.select("run_id", F.lit(1).cast("bigint").alias("page"), "category_tag", "country_tag")
-             .repartition(parallelism).mapInPandas(fetch, PAGE_SCHEMA))
-    size = F.get_json_object("body", "$.page_size").cast("bigint")
-    count = F.get_json_object("body", "$.count").cast("bigint")
-    needed = first.filter("answered").select("run_id", F.when(size > 0, F.ceil(count / size)).alias("needed"))
-    rest = (needed.filter(F.col("needed") >= 2).join(searches, "run_id")
-            .select("run_id", F.explode(F.sequence(F.lit(2).cast("bigint"), F.col("needed").cast("bigint"))).alias("page"),
-                    "category_tag", "country_tag")
-            .repartition(parallelism).mapInPandas(fetch, PAGE_SCHEMA))
-    return first.unionByName(rest)
+    fs.scratch_root(searches.sparkSession)
+    fetch = _fetch_batches({k: str(v) for k, v in options.items()}, transport)
+
+    def fetched(pages: DataFrame) -> DataFrame:
+        return (pages.select("run_id", F.col("page").cast("bigint").alias("page"), "category_tag", "country_tag")
+                .repartition(parallelism).mapInPandas(fetch, PAGE_SCHEMA).checkpoint(eager=True))
+
+    first = fetched(searches.withColumn("page", F.lit(1)))
+    needed = first.filter("answered").select("run_id", _pages_needed().cast("bigint").alias("needed"))
+    others = searches.join(needed.filter("needed >= 2"), "run_id").withColumn(
+        "page", F.explode(F.sequence(F.lit(2).cast("bigint"), F.col("needed"))))
+    return first.unionByName(fetched(others))

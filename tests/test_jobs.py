@@ -12,8 +12,9 @@ from snapcat.sources.delimited import read_csv_table
 from snapcat.sources.dump import read_dump
 from snapcat.sources.snapshots import list_catalog_root, current_version, publish_snapshot, read_version
 from snapcat.spec import DUMP_COLUMNS
+from tests.recorded import RecordedTransport
 from tests.test_merge import catalog, triples
-from tests.test_paged import body, write_log
+from tests.test_paged import body, options, searches
 from tests.test_streaming import record
 
 UTC = dt.timezone.utc
@@ -80,40 +81,10 @@ def test_stage_writes_text_delta_then_apply_publishes(spark, scratch):
 
 
 def test_feed_landing_lands_complete_runs_and_reports_missing_pages(spark, scratch):
-    log = f"{scratch}/log"
-    write_log(spark, log, [(1, 1, 200, body(1, 2)), (1, 2, 200, body(2, 2)), (1, 3, 200, body(3, 1)),
-                           (2, 1, 200, body(1, 2)), (2, 3, 200, body(3, 1))])
-    pages = spark.read.parquet(log)
-    jobs.run_land_feed(spark, pages, f"{scratch}/landing", f"{scratch}/report")
-    assert sorted({r.run_id for r in read_landing(spark, f"{scratch}/landing").collect()}) == [1]
-    assert [(r.run_id, r.missing_pages) for r in spark.read.parquet(f"{scratch}/report").collect()] == [(2, [2])]
-
-
-def test_replay_resumes_after_a_stop(spark, scratch):
-    from snapcat.plans.files import replay_versions
-
-    base = catalog(spark, [("1", 100, "a")])
-    landed = spark.createDataFrame([
-        (1, dt.datetime(2024, 1, 1, tzinfo=UTC), record("1", 1_704_000_000, "b")),
-        (2, dt.datetime(2024, 1, 2, tzinfo=UTC), record("2", 1_704_100_000, "c")),
-        (3, dt.datetime(2024, 1, 3, tzinfo=UTC), record("1", 1_704_200_000, "d")),
-    ], "run_id bigint, landed_at timestamp, record string")
-    root = f"{scratch}/catalog"
-    first = replay_versions(spark, base, landed.filter("run_id < 3"), 100, root)
-    full = replay_versions(spark, base, landed, 100, root)
-    assert full[:2] == first
-    assert [(v, r, i, u, k) for v, r, i, u, k in full][2][1:] == (2, 0, 1, 1)
-    assert triples(read_version(spark, root, "chocolates")) == [("1", 1_704_200_000, "d"), ("2", 1_704_100_000, "c")]
-
-
-def test_fetch_lands_complete_runs_and_reports_the_others(spark, scratch):
-    log = f"{scratch}/log"
-    write_log(spark, log, [(1, 1, 200, body(1, 2)), (1, 2, 200, body(2, 2)), (1, 3, 200, body(3, 1)),
-                           (2, 1, 200, body(1, 2)), (2, 2, 429, None), (2, 3, 200, body(3, 1))])
-    searches = spark.createDataFrame([(1, "en:chocolates", "en:france"), (2, "en:chocolates", "en:france")],
-                                     "run_id bigint, category_tag string, country_tag string")
-    jobs.run_fetch(spark, searches, {"transport": "recorded", "log_path": log, "max_retries": 1},
-                   f"{scratch}/landing", f"{scratch}/report", parallelism=2)
+    log = [(1, 1, 200, body(1, 2)), (1, 2, 200, body(2, 2)), (1, 3, 200, body(3, 1)),
+           (2, 1, 200, body(1, 2)), (2, 2, 429, None), (2, 3, 200, body(3, 1))]
+    jobs.run_fetch(spark, searches(spark, 1, 2), options(log), f"{scratch}/landing", f"{scratch}/report", parallelism=2,
+                   transport=RecordedTransport)
     landed = read_landing(spark, f"{scratch}/landing").collect()
     assert {r.run_id for r in landed} == {1} and len(landed) == 5
     assert [(r.run_id, r.missing_pages) for r in spark.read.parquet(f"{scratch}/report").collect()] == [(2, [2])]

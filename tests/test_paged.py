@@ -1,11 +1,17 @@
-"""The paged search source on a made-up response log: retries, derived page count, refusal of runs."""
+"""The paged search on made-up responses: retries, derived page count, one request per page, refusal of runs."""
 
 from __future__ import annotations
 
-import datetime as dt
 import json
+import os
+import tempfile
 
-from snapcat.plans.live import land_complete, scan_pages
+import pytest
+from pyspark.errors import PySparkException
+
+from snapcat.plans.live import land_complete
+from snapcat.sources.paged import fetch_runs
+from tests.recorded import RecordedTransport
 
 
 def body(page, n, count=5, size=2, page_count=1):
@@ -14,41 +20,33 @@ def body(page, n, count=5, size=2, page_count=1):
                        "products": products, "skip": 0})
 
 
-def write_log(spark, path, rows):
-    ts = dt.datetime(2024, 1, 1)
-    full = [(i + 1, run, page, ts + dt.timedelta(seconds=i), status, b) for i, (run, page, status, b) in enumerate(rows)]
-    spark.createDataFrame(full, "fetch_id bigint, run_id bigint, page bigint, requested_at timestamp, "
-                                "status_code int, body string").write.parquet(path)
-
-
-def test_scan_derives_pages_from_count_and_retries(spark, scratch):
-    # Made-up log: page_count says 1 but count/page_size needs 3; page 2 fails once then answers.
-    log = f"{scratch}/log"
-    write_log(spark, log, [(1, 1, 200, body(1, 2)), (1, 2, 429, None), (1, 2, 200, body(2, 2)), (1, 3, 200, body(3, 1))])
-    pages = scan_pages(spark, {"transport": "recorded", "log_path": log, "run_id": 1, "max_retries": 2,
-                               "max_partitions": 2})
-    got = sorted((r.page, r.answered, r.attempts) for r in pages.collect())
-    assert got == [(1, True, 1), (2, True, 2), (3, True, 1)]
-    assert land_complete(pages).count() == 5
-
-
-def test_run_with_unanswered_page_lands_nothing(spark, scratch):
-    log = f"{scratch}/log"
-    write_log(spark, log, [(1, 1, 200, body(1, 2)), (1, 2, 500, None), (1, 2, 502, None), (1, 3, 200, body(3, 1))])
-    pages = scan_pages(spark, {"transport": "recorded", "log_path": log, "run_id": 1, "max_retries": 3})
-    assert sorted((r.page, r.answered) for r in pages.collect()) == [(1, True), (2, False), (3, True)]
-    assert land_complete(pages).count() == 0
-
-
-def test_many_runs_are_fetched_by_executors(spark, scratch):
-    from snapcat.sources.paged import fetch_runs
-
-    log = f"{scratch}/log"
-    write_log(spark, log, [(1, 1, 200, body(1, 2)), (1, 2, 200, body(2, 2)), (1, 3, 200, body(3, 1)),
-                           (2, 1, 200, body(1, 2, count=4)), (2, 2, 503, None)])
-    searches = spark.createDataFrame([(1, "en:chocolates", "en:france"), (2, "en:chocolates", "en:france")],
-                                     "run_id bigint, category_tag string, country_tag string")
-    pages = fetch_runs(searches, {"transport": "recorded", "log_path": log, "max_retries": 1}, parallelism=3)
-    got = sorted((r.run_id, r.page, r.answered) for r in pages.collect())
-    assert got == [(1, 1, True), (1, 2, True), (1, 3, True), (2, 1, True), (2, 2, False)]
-    assert sorted({r.run_id for r in land_complete(pages).collect()}) == [1]
+def options(log, retries=1):
+    return {"log": json.dumps(log), "asked": tempfile.mkdtemp(prefix="snapcat-test-"), "max_retries": retries,
+            "requests_per_second": 0, "backoff_seconds": 0}
+
+
+def searches(spark, *runs):
+    return spark.createDataFrame([(r, "en:chocolates", "en:france") for r in runs],
+                                 "run_id bigint, category_tag string, country_tag string")
+
+
+def test_pages_follow_from_the_count_and_are_asked_for_once(spark):
+    # page_count says 1 but count / page_size needs 3; page 2 of run 1 fails once, that of run 2 always.
+    opts = options([(1, 1, 200, body(1, 2)), (1, 2, 429, None), (1, 2, 200, body(2, 2)), (1, 3, 200, body(3, 1)),
+                    (2, 1, 200, body(1, 2, count=4)), (2, 2, 503, None)])
+    pages = fetch_runs(searches(spark, 1, 2, 3), opts, parallelism=3, transport=RecordedTransport)
+    got = sorted((r.run_id, r.page, r.answered, r.attempts) for r in pages.collect())
+    assert got == [(1, 1, True, 1), (1, 2, True, 2), (1, 3, True, 1), (2, 1, True, 1), (2, 2, False, 2), (3, 1, False, 2)]
+    assert sorted(r.code for r in land_complete(pages).collect()) == ["10", "11", "20", "21", "30"]
+    asked = sorted(name.rsplit("-", 1)[0] for name in os.listdir(opts["asked"]))
+    assert asked == ["1-1-0", "1-2-0", "1-2-1", "1-3-0", "2-1-0", "2-2-0", "2-2-1", "3-1-0", "3-1-1"]
+
+
+def test_a_missing_page_size_is_that_of_the_first_page(spark):
+    opts = options([(1, p, 200, body(p, n, size=None)) for p, n in [(1, 2), (2, 2), (3, 1)]])
+    assert fetch_runs(searches(spark, 1), opts, transport=RecordedTransport).count() == 3
+
+
+def test_an_unknown_number_of_pages_is_an_error(spark):
+    with pytest.raises(PySparkException, match="told neither"):
+        fetch_runs(searches(spark, 1), options([(1, 1, 200, body(1, 2, count=None))]), transport=RecordedTransport)
