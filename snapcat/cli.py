@@ -1,6 +1,7 @@
 """Command line for the catalog jobs, for ``spark-submit`` or ``python -m snapcat.cli``.
 
-    bootstrap --dump PATH --root ROOT --as-of EPOCH [--name chocolates]
+    bootstrap --dump PATH --root ROOT --as-of EPOCH [--name chocolates] [--sep TAB] [--quote SIGN]
+    import    --csv-root ROOT --root ROOT
     stage     --landing PATH --root ROOT --delta PATH [--quarantine PATH]
     apply     --delta PATH --root ROOT --as-of EPOCH
     refresh   --landing PATH --root ROOT --as-of EPOCH [--quarantine PATH]
@@ -25,6 +26,7 @@ from pyspark.sql import SparkSession
 
 from snapcat.plans import jobs
 from snapcat.sinks.landing import read_landing
+from snapcat.sources.csv_catalog import import_csv_catalog
 from snapcat.sources.delimited import read_csv_table
 from snapcat.sources.dump import read_dump
 from snapcat.sources.records import read_record_files
@@ -43,10 +45,13 @@ def _landing(spark, args):
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="snapcat", description=__doc__.split("\n")[0])
-    parser.add_argument("job", choices=["bootstrap", "stage", "apply", "refresh", "land-feed", "fetch", "current"])
+    parser.add_argument("job", choices=["bootstrap", "import", "stage", "apply", "refresh", "land-feed", "fetch", "current"])
     parser.add_argument("--root")
     parser.add_argument("--name", default=CHOCOLATES_FR.name)
     parser.add_argument("--dump")
+    parser.add_argument("--sep", default="\t")
+    parser.add_argument("--quote", default="")
+    parser.add_argument("--csv-root", dest="csv_root")
     parser.add_argument("--landing")
     parser.add_argument("--layout", choices=["runs", "lines", "array"], default="runs")
     parser.add_argument("--delta")
@@ -67,7 +72,10 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"snapcat-{args.job}").getOrCreate()
 
     if args.job == "bootstrap":
-        out = {"published": jobs.run_bootstrap(spark, read_dump(spark, args.dump), args.root, args.as_of, spec)}
+        dump = read_dump(spark, args.dump, args.sep, args.quote)
+        out = {"published": jobs.run_bootstrap(spark, dump, args.root, args.as_of, spec)}
+    elif args.job == "import":
+        out = {"published": [path for _, path in import_csv_catalog(spark, args.csv_root, args.root, spec.name)]}
     elif args.job == "stage":
         out = {"watermark": jobs.run_stage(spark, _landing(spark, args), args.root, args.delta, spec, args.quarantine)}
     elif args.job == "apply":
@@ -80,7 +88,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "fetch":
         searches = spark.createDataFrame([(args.run_id, args.category, args.country)],
                                          "run_id bigint, category_tag string, country_tag string")
-        options = {"transport": "http", "endpoint": args.endpoint, "max_retries": args.max_retries,
+        options = {"endpoint": args.endpoint, "max_retries": args.max_retries,
                    "requests_per_second": args.rate}
         if args.fields:
             options["param.fields"] = args.fields

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapcat.functions.json_records import record_field
+from snapcat.functions.tags import has_tag, split_tags
 from snapcat.functions.text import parse_decimal
 from snapcat.functions.time import epoch_day
 from snapcat.operators import analytics as ops
@@ -13,6 +14,7 @@ from snapcat.plans import inputs
 from snapcat.plans.sqlparts import COLS, CUR_ROWS, OBJECTS, dec, jfield
 from snapcat.plans.sqlparts import VERSIONS as VERSIONS_SQL
 from snapcat.sources import records as rec
+from snapcat.sources.snapshots import committed_versions
 from snapcat.spec import CHOCOLATES_FR
 
 _BRANDS = "list_distinct(list_filter(string_split(brands_tags, ','), lambda b: b <> ''))"
@@ -191,8 +193,6 @@ def label_coverage_by_version(spark: SparkSession, tables_dir: str) -> DataFrame
     Follows catalog quality across versions (for example the share of organic
     or fair-trade products), reading every committed version at once.
     """
-    from snapcat.sources.snapshots import committed_versions
-
     versions = committed_versions(inputs.listing(spark, tables_dir), inputs.CATALOG)
     rows = inputs.snapshot_table(spark, tables_dir).join(
         F.broadcast(versions.withColumnRenamed("dir_name", "snapshot")), "snapshot")
@@ -211,6 +211,65 @@ SELECT l.version, l.label, l.products, l.products / t.total AS share FROM l JOIN
 """
 
 
+CLAIMS = {
+    "organic": (("organic", "bio", "ecológico", "bio européen", "ab agriculture biologique", "en:organic"), "en:organic"),
+    "fair-trade": (("fair trade", "commerce équitable", "fairer handel", "comercio justo", "fairtrade international",
+                    "en:fair-trade", "en:fairtrade-international"), "en:fair-trade"),
+}
+
+
+def label_claims_vs_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per committed version, products whose display labels make a claim that their label tags do not confirm.
+
+    Such products are missing from every count by tag.
+    """
+    versions = committed_versions(inputs.listing(spark, tables_dir), inputs.CATALOG)
+    rows = (inputs.snapshot_table(spark, tables_dir).join(versions.withColumnRenamed("dir_name", "snapshot"), "snapshot")
+            .filter(F.col("code").isNotNull()))
+    shown = F.transform(split_tags("labels", trim=True), F.lower)
+    open_claims = F.array(*[
+        F.when(F.arrays_overlap(shown, F.array(*map(F.lit, names)))
+               & ~F.coalesce(has_tag(split_tags("labels_tags"), tag), F.lit(False)), F.lit(claim))
+        for claim, (names, tag) in CLAIMS.items()])
+    return rows.select("version", "code", F.explode(F.array_compact(open_claims)).alias("claim")).distinct()
+
+
+LABEL_CLAIMS_VS_TAGS_SQL = "WITH v AS " + VERSIONS_SQL + " " + " UNION ".join(
+    f"SELECT v.version, code, '{claim}' AS claim FROM snapshot_rows s JOIN v ON s.snapshot = v.dir_name WHERE code IS NOT NULL "
+    f"AND list_has_any(list_transform(string_split(labels, ','), lambda x: lower(regexp_replace(x, '^\\s+|\\s+$', '', 'g'))), {list(names)}) "
+    f"AND NOT coalesce(list_contains(string_split(labels_tags, ','), '{tag}'), false)"
+    for claim, (names, tag) in CLAIMS.items())
+
+# A net weight without white space: count, amount, unit and the estimated sign.
+PACK = r"^(?:([0-9]+)x)?([0-9]+(?:[.,][0-9]+)?)(g|kg|oz)e?$"
+PACK_VALUES = {"energy_kcal": "energy_kcal_100g", "fat_g": "fat_100g", "saturated_fat_g": "saturated_fat_100g",
+               "sugars_g": "sugars_100g", "proteins_g": "proteins_100g"}
+
+
+def nutrition_per_pack(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a whole pack of each current product holds, from its free-text quantity and its values per 100 g.
+
+    A quantity that is no weight gives NULL.
+    """
+    text = F.lower(F.regexp_replace("quantity", r"\s+", ""))
+    count, amount, unit = (F.regexp_extract(text, PACK, i) for i in (1, 2, 3))
+    grams = F.when(unit == "g", 1.0).when(unit == "kg", 1000.0).when(unit == "oz", 28.349523125)
+    pack = (F.when(count == "", 1.0).otherwise(count.try_cast("double"))
+            * F.replace(amount, F.lit(","), F.lit(".")).try_cast("double") * grams)
+    rows = inputs.current(spark, tables_dir).filter(F.col("code").isNotNull()).withColumn("pack_g", pack)
+    return rows.select("code", "quantity", "pack_g",
+                       *[(F.col(c) * F.col("pack_g") / 100).alias(name) for name, c in PACK_VALUES.items()])
+
+
+NUTRITION_PER_PACK_SQL = f"""
+WITH q AS (SELECT *, regexp_extract(lower(regexp_replace(quantity, '\\s+', '', 'g')), '{PACK}', ['n', 'a', 'u']) AS p
+  FROM {CUR_ROWS} WHERE code IS NOT NULL),
+w AS (SELECT *, CASE p.n WHEN '' THEN 1 ELSE TRY_CAST(p.n AS DOUBLE) END * TRY_CAST(replace(p.a, ',', '.') AS DOUBLE)
+  * CASE p.u WHEN 'g' THEN 1 WHEN 'kg' THEN 1000 WHEN 'oz' THEN 28.349523125::DOUBLE END AS pack_g FROM q)
+SELECT code, quantity, pack_g, {', '.join(f'{c} * pack_g / 100 AS {name}' for name, c in PACK_VALUES.items())} FROM w
+"""
+
+
 def brand_share_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per country tag of the current catalog: each brand's products and share of the country's products."""
     cur = inputs.current(spark, tables_dir).filter(F.col("code").isNotNull())

@@ -101,6 +101,21 @@ def run_bootstrap(spark: SparkSession, dump: DataFrame, root: str, as_of: int,
     return publish_snapshot(bootstrap_rows(dump, spec), root, spec.name, as_of, fmt=fmt)
 
 
+def run_rebootstrap(spark: SparkSession, dump: DataFrame, taken_at: int, root: str, as_of: int,
+                    spec: CatalogSpec = CHOCOLATES_FR, base: DataFrame | None = None) -> str:
+    """Rebuild the catalog from a dump taken at ``taken_at`` and publish it as version ``<name>_<as_of>``.
+
+    Current rows changed since then stay as they are.  All other products come from the dump, so products that it no
+    longer has in the segment disappear.  The current version is read from ``root`` unless ``base`` gives its rows.
+    """
+    if base is None:
+        base = read_version(spark, root, spec.name)
+    later = base.filter(F.col(spec.change_column) >= taken_at)
+    fresh = merge.newest_per_key(bootstrap_rows(dump, spec), spec.key, spec.change_column)
+    rows = later.unionByName(fresh.join(later.select(spec.key), spec.key, "left_anti"))
+    return publish_snapshot(rows, root, spec.name, as_of, keep=None)
+
+
 def run_stage(spark: SparkSession, landed: DataFrame, root: str, delta_path: str,
               spec: CatalogSpec = CHOCOLATES_FR, quarantine_path: str | None = None) -> int:
     """Stage landed records changed since the current committed version as delimited text.
@@ -190,6 +205,22 @@ BOOTSTRAP_CATALOG_SQL = (
 )
 
 
+def rebootstrap_catalog(spark: SparkSession, tables_dir: str, taken_at: int = 1704190000) -> DataFrame:
+    """Rebuild the current version from the dump without losing later edits, publish it and read it back."""
+    base, w = inputs.current_with_watermark(spark, tables_dir)
+    root = fs.fresh_dir(spark, "catalog")
+    return read_committed(spark, run_rebootstrap(
+        spark, inputs.raw_dump(spark, tables_dir), taken_at, root, _publish_time(w), base=base))
+
+
+REBOOTSTRAP_CATALOG_SQL = f"""
+WITH later AS (SELECT * FROM {CUR_ROWS} WHERE last_updated_t >= 1704190000)
+SELECT * FROM later UNION ALL SELECT {COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY code ORDER BY {NEWEST_ORDER}) AS rn FROM ({BOOTSTRAP_CATALOG_SQL}))
+WHERE rn = 1 AND code NOT IN (SELECT code FROM later WHERE code IS NOT NULL)
+"""
+
+
 def stage_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed records changed since the current version, flat, staged as text and read back typed."""
     w = inputs.watermark(spark, tables_dir)

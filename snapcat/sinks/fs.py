@@ -99,6 +99,17 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """First line of a text file."""
+    fs, p = _fs(spark, path)
+    io = spark.sparkContext._jvm.java.io
+    reader = io.BufferedReader(io.InputStreamReader(fs.open(p), "UTF-8"))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()
+
+
 def delete_tree(spark: SparkSession, path: str) -> bool:
     """Remove a directory tree.  Callers pass only directories written earlier in the same process."""
     fs, p = _fs(spark, path)

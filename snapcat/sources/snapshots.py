@@ -111,6 +111,12 @@ def read_committed(spark: SparkSession, version_dir: str, fmt: str = "parquet")
     return spark.read.format(fmt).load(committed_data(spark, version_dir)).select(*CATALOG_COLUMNS)
 
 
+def version_dirs(spark: SparkSession, root: str, name: str) -> list[tuple[int, str]]:
+    """(version, path) of every committed version under a catalog root, from the directory listing alone."""
+    return [(int(digits), e.path) for e in fs.list_dir(spark, root) if e.is_dir
+            for digits in [_digits(e.name, name)] if digits is not None and fs.exists(spark, f"{e.path}/{SUCCESS}")]
+
+
 def root_version(spark: SparkSession, root: str, name: str) -> tuple[int, str]:
     """(version, dir_name) of the newest committed version under a catalog root.
 
@@ -170,12 +176,7 @@ def publish_snapshot(df: DataFrame, root: str, name: str, version: int, keep: in
 
 def retire_versions(spark: SparkSession, root: str, name: str, keep: int) -> list[str]:
     """Remove committed versions of ``name`` beyond the newest ``keep`` that this process published."""
-    versions = sorted(
-        ((int(m), e.path) for e in fs.list_dir(spark, root) if e.is_dir
-         for m in [_digits(e.name, name)] if m is not None
-         if fs.exists(spark, f"{e.path}/{SUCCESS}")),
-        reverse=True,
-    )
+    versions = sorted(version_dirs(spark, root, name), reverse=True)
     removed = []
     for _, path in versions[keep:]:
         qualified = fs.qualify(spark, path)
