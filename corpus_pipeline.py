@@ -39,8 +39,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     Of rows with the same id and text one stays, of rows with the same id and other text the one with the smallest hash.
     """
     keyed = _keyed(docs)
-    first = near_duplicate_groups(keyed, id_col="_key").where("id = group_id").select(F.col("id").alias("_key"))
-    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    first = saved(near_duplicate_groups(keyed, id_col="_key").where("id = group_id").groupBy(F.col("id").alias("_key"))
+                  .agg((F.count("*") > 1).alias("_repeated")), "first-of-group")
+    # Only rows that repeat are brought together.
+    single = keyed.join(first.where("not _repeated"), "_key", "left_semi")
+    repeated = keyed.join(first.where("_repeated"), "_key", "left_semi").dropDuplicates(["_key"])
+    return single.union(repeated).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -167,7 +167,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_
     first = saved(sketched.where("node is not null").join(
         nodes.select("node", F.col("one.id").alias("id1"), F.col("one.text_hash").alias("hash1")),
         "node").where("id <=> id1 and text_hash = hash1").select("node", "id", "text_hash", "keys"), "nodes")
-    keys = first.select("node", F.explode("keys").alias("key"))
+    # One exchange by key serves both the leaders and the join with them.  A hot text cannot weigh down a task: it has
+    # each of its many keys once.
+    keys = first.select("node", F.explode("keys").alias("key")).where("key is not null").repartition("key")
     leaders = keys.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
     met = saved(keys.join(leaders.select("key", "leader"), "key").select("leader", "node").distinct(), "candidates")
 
