@@ -2,14 +2,12 @@
 
 A bounded sample of the vectors is halved again and again at its median along the line between two means, which gives clusters of
 equal size.  Every vector is listed under its nearest cluster and under others that are nearly as near, so vectors at a
-boundary are found from both sides.  Clusters are searched through a graph that links each centre to its nearest ones.
+boundary are found from both sides.  Each vector is compared with all centres, whose number is bounded.
 A query reads the lists whose centres are not much farther than the nearest, and is compared with all their vectors.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,46 +21,16 @@ SAMPLE, MOST_CLUSTERS = 20_000, 4096
 BLOCK = 8192
 
 
-@dataclass(frozen=True)
-class ClusterGraph:
-    """Cluster centres of length 1, and the nearest centres of each."""
-
-    centres: np.ndarray
-    links: np.ndarray
-
-    def search(self, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Nearest centres of each vector (of length 1) and their squared distances, nearest first.
-
-        Best-first search for all vectors at once: each keeps its ``width`` best centres and visits the links of the best one
-        that it has not visited yet.
-        """
-        total = len(self.centres)
-        width = min(width, total)
-        entry = np.linspace(0, total - 1, min(total, 2 * width)).astype(np.int64)
-        near = vectors @ self.centres[entry].T
-        order = np.argsort(-near, axis=1)[:, :width]
-        best, value = entry[order], np.take_along_axis(near, order, 1)
-        visited = np.zeros((len(vectors), total), bool)
-        rows = np.arange(len(vectors))
-        while len(rows):
-            fresh = ~np.take_along_axis(visited[rows], best[rows], 1)
-            some = fresh.any(axis=1)
-            rows, fresh = rows[some], fresh[some]
-            if not len(rows):
-                break
-            centre = best[rows, fresh.argmax(axis=1)]
-            visited[rows, centre] = True
-            around = self.links[centre]
-            near = np.einsum("rd,rkd->rk", vectors[rows], self.centres[around])
-            near[(around[:, :, None] == best[rows][:, None, :]).any(axis=2)] = -9
-            all_ids, all_near = np.hstack((best[rows], around)), np.hstack((value[rows], near))
-            order = np.argsort(-all_near, axis=1, kind="stable")[:, :width]
-            best[rows], value[rows] = np.take_along_axis(all_ids, order, 1), np.take_along_axis(all_near, order, 1)
-        return best, np.maximum(2 - 2 * value, 0)
-
-
-def fit_clusters(sample: np.ndarray, clusters: int, links: int = 24) -> ClusterGraph:
-    """Balanced clusters of vectors of length 1, by halving."""
+def nearest_centres(centres: np.ndarray, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``width`` nearest of all centres for each vector (all of length 1) and their squared distances, nearest first."""
+    near = vectors @ centres.T
+    best = np.argpartition(-near, min(width, len(centres)) - 1, axis=1)[:, :width]
+    best = np.take_along_axis(best, np.argsort(-np.take_along_axis(near, best, 1), axis=1), 1)
+    return best, np.maximum(2 - 2 * np.take_along_axis(near, best, 1), 0)
+
+
+def fit_clusters(sample: np.ndarray, clusters: int) -> np.ndarray:
+    """Centres, of length 1, of balanced clusters of vectors of length 1, by halving."""
     parts = [np.arange(len(sample))]
     random = np.random.default_rng(3)
     while len(parts) < clusters and max(map(len, parts)) > 1:
@@ -81,24 +49,21 @@ def fit_clusters(sample: np.ndarray, clusters: int, links: int = 24) -> ClusterG
             halves += [part[order[:len(order) // 2]], part[order[len(order) // 2:]]]
         parts = halves
     centres = np.array([sample[p].mean(axis=0) for p in parts])
-    centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
-    near = np.vstack([np.argsort(-(centres[i:i + 512] @ centres.T), axis=1)[:, 1:links + 1]
-                      for i in range(0, len(centres), 512)])
-    return ClusterGraph(centres, near if near.shape[1] else np.zeros((len(centres), 1), np.int64))
+    return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
 
 
-def _listed(graph: ClusterGraph, width: int, ratio: float):
+def _listed(centres: np.ndarray, width: int, ratio: float):
     """Lists of each vector: those whose centre is at most ``ratio`` times as far as the nearest."""
 
     def make(batch: pa.RecordBatch):
         vectors = _matrix(batch.column(2))
         unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
         for at in range(0, len(unit), 1024):
-            best, far = graph.search(unit[at:at + 1024], width)
+            best, far = nearest_centres(centres, unit[at:at + 1024], width)
             row, place = np.nonzero(far <= ratio**2 * far[:, :1] + 1e-12)
             part = batch.slice(at, 1024).take(pa.array(row))
             yield pa.RecordBatch.from_arrays([pa.array(best[row, place]), *part.columns], ["list", *part.schema.names])
@@ -134,7 +99,7 @@ def nearest_vectors(vectors: DataFrame, is_query, count: int = 5, id_col: str =
     """For every row that ``is_query`` holds for, its ``count`` nearest other rows: query_id, rank, vec_id and score.
 
     Nearness is the cosine of the original vectors in double precision; ties go to the smaller id.  ``width`` is the number of
-    centres that the graph search keeps, ``spread`` and ``reach`` are how much farther than the nearest centre a list may be
+    nearest centres whose lists a query may read, ``spread`` and ``reach`` are how much farther than the nearest centre a list may be
     for a vector to be listed there, or for a query to read it.  Vectors that are null, zero or of another length than most,
     and those with a null or non-finite number, take no part, nor do null ids.  Copies of one vector tie everywhere, so they
     are one entry that names the ``count`` + 1 smallest ids, which are all that can be in a result.
@@ -161,12 +126,12 @@ def nearest_vectors(vectors: DataFrame, is_query, count: int = 5, id_col: str =
     if not len(sample):
         sample = np.array([entries.first().vector])
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
-    graph = fit_clusters(sample, min(MOST_CLUSTERS, max(1, total // 64), max(1, len(sample) // 4)))
+    centres = fit_clusters(sample, min(MOST_CLUSTERS, max(1, total // 64), max(1, len(sample) // 4)))
 
-    listed = saved(map_batches(entries, _listed(graph, 8, spread), "list bigint, ids array<bigint>, asks int, vector array<double>"),
+    listed = saved(map_batches(entries, _listed(centres, 8, spread), "list bigint, ids array<bigint>, asks int, vector array<double>"),
                    "posting-lists").drop("asks")
     asked = map_batches(fine.where("asks").select("id", F.lit(1).alias("asks"), "vector").dropDuplicates(["id"]),
-                        _listed(graph, width, reach), "list bigint, id bigint, asks int, vector array<double>").drop("asks")
+                        _listed(centres, width, reach), "list bigint, id bigint, asks int, vector array<double>").drop("asks")
     blocks = listed.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     left = asked.join(blocks, "list").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     right = listed.join(blocks, "list").withColumn("block", F.expr("cast(pmod(xxhash64(vector), blocks) as int)"))

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from snapcat.llm.components import connected_components
-from snapcat.llm.neighbours import nearest_vectors
+from snapcat.llm.neighbours import _listed, fit_clusters, nearest_vectors
 from snapcat.llm.sharding import shard_rows
 
 
@@ -45,6 +46,16 @@ def test_neighbours_match_brute_force_with_copies_and_odd_vectors(spark):
     assert nearest_vectors(rows.limit(0), F.col("vec_id") % 50 == 0).count() == 0
 
 
+def test_lists_hold_one_topic_each_with_thousands_of_centres():
+    rng = np.random.default_rng(5)
+    topic = rng.integers(0, 50, 8192)
+    vectors = rng.normal(size=(50, 16))[topic] + 0.02 * rng.normal(size=(8192, 16))
+    centres = fit_clusters(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), 4096)
+    batch = pa.record_batch({"id": topic, "asks": topic, "vector": list(vectors)})
+    lists = pa.Table.from_batches(_listed(centres, 8, 1.15)(batch)).group_by("list").aggregate([("id", "count_distinct")])
+    assert np.mean(lists["id_count_distinct"].to_numpy() == 1) > 0.95
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     found = {r.node: r.label for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
