@@ -1,13 +1,16 @@
 """Nearest vectors by cosine through balanced posting lists.
 
 A bounded sample of the vectors is halved again and again at its median along the line between two means, which gives clusters of
-equal size.  Every vector is listed under its nearest cluster and under others that are nearly as near, so vectors at a
-boundary are found from both sides.  Each vector is compared with all centres, whose number is bounded.
-A query reads the lists whose centres are not much farther than the nearest, and is compared with all their vectors.
+equal size.  Every vector is listed under its nearest centre, in a ring by its angle to that centre.  Angles obey the triangle
+inequality, so the rings tell how near and how far their vectors can be to a query.  A query reads every ring that can hold one
+of its nearest vectors, and so finds them all.  Where topics are apart, that is its own topic; vectors without any structure are
+all compared.
 """
 
 from __future__ import annotations
 
+from math import ceil
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,16 +20,10 @@ from snapcat.llm.work import map_batches, read_table, saved
 
 #: Vectors that the clusters are fitted on, about, and the most clusters.
 SAMPLE, MOST_CLUSTERS = 20_000, 4096
-#: Vectors of a list that are compared in one place; longer lists are dealt out in blocks.
-BLOCK = 8192
-
-
-def nearest_centres(centres: np.ndarray, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``width`` nearest of all centres for each vector (all of length 1) and their squared distances, nearest first."""
-    near = vectors @ centres.T
-    best = np.argpartition(-near, min(width, len(centres)) - 1, axis=1)[:, :width]
-    best = np.take_along_axis(best, np.argsort(-np.take_along_axis(near, best, 1), axis=1), 1)
-    return best, np.maximum(2 - 2 * np.take_along_axis(near, best, 1), 0)
+#: Width of a ring in radians.
+RING = 0.125
+#: Numbers in the vectors of a block, and queries, that are compared in one place, at most.
+BLOCK_NUMBERS, BLOCK_QUERIES = 1 << 22, 1 << 16
 
 
 def fit_clusters(sample: np.ndarray, clusters: int) -> np.ndarray:
@@ -56,35 +53,75 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
 
 
-def _listed(centres: np.ndarray, width: int, ratio: float):
-    """Lists of each vector: those whose centre is at most ``ratio`` times as far as the nearest."""
+def _angles(centres: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Angle between each vector and each centre."""
+    return np.arccos(np.clip(vectors @ centres.T / np.linalg.norm(vectors, axis=1, keepdims=True), -1, 1))
+
+
+def _listed(centres: np.ndarray):
+    """List of each vector, which is that of its nearest centre, and its angle to the centre."""
+
+    def make(batch: pa.RecordBatch):
+        for at in range(0, len(batch), 1024):
+            part = batch.slice(at, 1024)
+            angles = _angles(centres, _matrix(part.column("vector")))
+            yield pa.RecordBatch.from_arrays([pa.array(angles.argmin(axis=1)), pa.array(angles.min(axis=1)), *part.columns],
+                                             ["list", "angle", *part.schema.names])
+
+    return make
+
+
+def _asked(centres: np.ndarray, rings: pa.Table, size: int, count: int):
+    """Blocks of ``size`` vectors that can hold one of the ``count`` nearest of each query.
+
+    ``rings`` has the list, the least and largest angle, the number of ids and the first and last place of each ring, by place.
+    """
+    of, low, high, ids, start, end = (rings[c].to_numpy() for c in ("list", "low", "high", "ids", "start", "end"))
+    edges = np.arange(0, end[-1], size)
+    first, last = np.searchsorted(end, edges, "right"), np.searchsorted(start, edges + size, "left")
+    few = min(count + 1, len(of))
 
     def make(batch: pa.RecordBatch):
-        vectors = _matrix(batch.column(2))
-        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        for at in range(0, len(unit), 1024):
-            best, far = nearest_centres(centres, unit[at:at + 1024], width)
-            row, place = np.nonzero(far <= ratio**2 * far[:, :1] + 1e-12)
-            part = batch.slice(at, 1024).take(pa.array(row))
-            yield pa.RecordBatch.from_arrays([pa.array(best[row, place]), *part.columns], ["list", *part.schema.names])
+        for at in range(0, len(batch), 128):
+            part = batch.slice(at, 128)
+            angles = _angles(centres, _matrix(part.column("vector")))[:, of]
+            # The rings that are nearest at their far side hold enough vectors: the query itself and ``count`` others.
+            far = angles + high
+            near = np.argpartition(far, few - 1, axis=1)[:, :few]
+            near = np.take_along_axis(near, np.argsort(np.take_along_axis(far, near, 1), axis=1), 1)
+            enough = np.minimum((np.cumsum(ids[near], axis=1) <= count).sum(axis=1), few - 1)
+            bound = far[np.arange(len(far)), near[np.arange(len(far)), enough]]
+            # Angles near 0 are exact to about 1e-8 only.
+            reads = np.maximum(angles - high, low - angles) <= bound[:, None] + 1e-6
+            before = np.pad(np.cumsum(reads, axis=1), ((0, 0), (1, 0)))
+            row, block = np.nonzero(before[:, last] > before[:, first])
+            yield pa.RecordBatch.from_arrays([pa.array(block), *part.take(pa.array(row)).columns],
+                                             ["block", *part.schema.names])
 
     return make
 
 
 def _compare(count: int):
-    """Nearest vectors of each query among one block of a list."""
+    """Nearest vectors of each query among one block."""
 
     def run(queries: pa.Table, listed: pa.Table) -> pa.Table:
         out: list[tuple[int, int, float]] = []
         if len(queries) and len(listed):
-            ids = listed["ids"].to_pylist()
-            vectors = _matrix(listed["vector"].combine_chunks())
+            ids = listed["ids"].combine_chunks()
+            vectors, asked = (_matrix(t["vector"].combine_chunks()) for t in (listed, queries))
             length = np.linalg.norm(vectors, axis=1)
-            for query, vector in zip(queries["id"].to_pylist(), _matrix(queries["vector"].combine_chunks()), strict=True):
-                score = np.einsum("ij,j->i", vectors, vector) / (length * np.linalg.norm(vector))
-                least = np.partition(score, -count - 1)[-count - 1] if len(score) > count + 1 else -9
-                found = sorted((-score[i], other) for i in np.flatnonzero(score >= least) for other in ids[i]
-                               if other != query)
+            unit = vectors / length[:, None]
+            for at, query in enumerate(queries["id"].to_pylist()):
+                if at % 64 == 0:
+                    near = asked[at:at + 64] @ unit.T
+                vector, size = asked[at], np.linalg.norm(asked[at])
+                own = near[at % 64]
+                least = np.partition(own, -count - 1)[-count - 1] - 1e-9 * size if len(own) > count + 1 else -np.inf
+                # The product of many vectors at once rounds differently from place to place; scores must not.
+                hits = np.flatnonzero(own >= least)
+                score = np.einsum("ij,j->i", vectors[hits], vector) / (length[hits] * size)
+                found = sorted((-value, other) for value, others in zip(score, ids.take(pa.array(hits)).to_pylist(), strict=True)
+                               for other in others if other != query)
                 out += [(query, other, -value) for value, other in found[:count]]
         query, other, score = zip(*out, strict=True) if out else ((), (), ())
         return pa.table({"query_id": pa.array(query, pa.int64()), "vec_id": pa.array(other, pa.int64()),
@@ -94,15 +131,13 @@ def _compare(count: int):
 
 
 def nearest_vectors(vectors: DataFrame, is_query, count: int = 5, id_col: str = "vec_id",
-                    vector_col: str = "embedding", width: int = 48, spread: float = 1.15,
-                    reach: float = 2.0) -> DataFrame:
+                    vector_col: str = "embedding") -> DataFrame:
     """For every row that ``is_query`` holds for, its ``count`` nearest other rows: query_id, rank, vec_id and score.
 
-    Nearness is the cosine of the original vectors in double precision; ties go to the smaller id.  ``width`` is the number of
-    nearest centres whose lists a query may read, ``spread`` and ``reach`` are how much farther than the nearest centre a list may be
-    for a vector to be listed there, or for a query to read it.  Vectors that are null, zero or of another length than most,
-    and those with a null or non-finite number, take no part, nor do null ids.  Copies of one vector tie everywhere, so they
-    are one entry that names the ``count`` + 1 smallest ids, which are all that can be in a result.
+    Nearness is the cosine of the original vectors in double precision; ties go to the smaller id.  Vectors that are null, zero
+    or of another length than most, and those with a null or non-finite number, take no part, nor do null ids.  Copies of one
+    vector tie everywhere, so they are one entry that names the ``count`` + 1 smallest ids, which are all that can be in a
+    result.
     """
     numbers = F.col(vector_col).cast("array<double>")
     rows = vectors.where(F.col(id_col).isNotNull() & numbers.isNotNull()).select(
@@ -117,7 +152,7 @@ def nearest_vectors(vectors: DataFrame, is_query, count: int = 5, id_col: str =
     order = Window.partitionBy("vector").orderBy("id")
     entries = saved(fine.select("id", "vector").distinct().withColumn("place", F.row_number().over(order))
                     .where(F.col("place") <= count + 1).groupBy("vector")
-                    .agg(F.sort_array(F.collect_list("id")).alias("ids")).select("ids", F.lit(0).alias("asks"), "vector"),
+                    .agg(F.sort_array(F.collect_list("id")).alias("ids")).select("ids", "vector"),
                     "vector-entries")
     total = entries.count()
     share = min(1.0, SAMPLE / total)
@@ -128,15 +163,25 @@ def nearest_vectors(vectors: DataFrame, is_query, count: int = 5, id_col: str =
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
     centres = fit_clusters(sample, min(MOST_CLUSTERS, max(1, total // 64), max(1, len(sample) // 4)))
 
-    listed = saved(map_batches(entries, _listed(centres, 8, spread), "list bigint, ids array<bigint>, asks int, vector array<double>"),
-                   "posting-lists").drop("asks")
-    asked = map_batches(fine.where("asks").select("id", F.lit(1).alias("asks"), "vector").dropDuplicates(["id"]),
-                        _listed(centres, width, reach), "list bigint, id bigint, asks int, vector array<double>").drop("asks")
-    blocks = listed.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    left = asked.join(blocks, "list").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    right = listed.join(blocks, "list").withColumn("block", F.expr("cast(pmod(xxhash64(vector), blocks) as int)"))
-    found = (left.select("list", "block", "id", "vector").groupBy("list", "block")
-             .cogroup(right.select("list", "block", "ids", "vector").groupBy("list", "block"))
+    listed = saved(map_batches(entries, _listed(centres),
+                               "list bigint, angle double, ids array<bigint>, vector array<double>")
+                   .withColumn("ring", F.floor(F.col("angle") / RING)), "posting-lists")
+    rings = (listed.groupBy("list", "ring").agg(F.min("angle").alias("low"), F.max("angle").alias("high"),
+                                                F.sum(F.size("ids")).alias("ids"), F.count("*").alias("entries"))
+             .toArrow().sort_by([("list", "ascending"), ("ring", "ascending")]))
+    end = np.cumsum(rings["entries"].to_numpy())
+    rings = rings.append_column("start", pa.array(end - rings["entries"].to_numpy())).append_column("end", pa.array(end))
+    # Blocks grow with the table, so that queries are sent to few, but many enough to be compared side by side.
+    size = max(1, min(int(16 * total**0.5), BLOCK_NUMBERS // most.n))
+    asks = fine.where("asks").select("id", "vector").dropDuplicates(["id"])
+    parts = max(1, ceil(asks.count() / BLOCK_QUERIES))
+    left = (map_batches(asks, _asked(centres, rings, size, count), "block bigint, id bigint, vector array<double>")
+            .withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")))
+    places = vectors.sparkSession.createDataFrame(rings.select(["list", "ring", "start", "entries"]))
+    right = (listed.join(F.broadcast(places), ["list", "ring"])
+             .withColumn("block", F.expr(f"cast((start + pmod(xxhash64(vector), entries)) div {size} as bigint)"))
+             .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))))
+    found = (left.groupBy("block", "part").cogroup(right.select("block", "part", "ids", "vector").groupBy("block", "part"))
              .applyInArrow(_compare(count), "query_id bigint, vec_id bigint, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))

@@ -51,11 +51,21 @@ def test_lists_hold_one_topic_each_with_thousands_of_centres():
     topic = rng.integers(0, 50, 8192)
     vectors = rng.normal(size=(50, 16))[topic] + 0.02 * rng.normal(size=(8192, 16))
     centres = fit_clusters(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), 4096)
-    batch = pa.record_batch({"id": topic, "asks": topic, "vector": list(vectors)})
-    lists = pa.Table.from_batches(_listed(centres, 8, 1.15)(batch)).group_by("list").aggregate([("id", "count_distinct")])
+    batch = pa.record_batch({"id": topic, "vector": list(vectors)})
+    lists = pa.Table.from_batches(_listed(centres)(batch)).group_by("list").aggregate([("id", "count_distinct")])
     assert np.mean(lists["id_count_distinct"].to_numpy() == 1) > 0.95
 
 
+def test_no_neighbour_is_missed_among_vectors_without_structure(spark):
+    vectors = np.random.default_rng(6).normal(size=(20_000, 64))
+    rows = spark.createDataFrame(pa.table({"vec_id": np.arange(20_000), "embedding": list(vectors)}))
+    found = nearest_vectors(rows, F.col("vec_id") % 50 == 0).toPandas().sort_values(["query_id", "rank"])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    score = unit[::50] @ unit.T
+    score[np.arange(400), np.arange(0, 20_000, 50)] = -9
+    assert found.vec_id.tolist() == np.argsort(-score, axis=1)[:, :5].ravel().tolist()
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     found = {r.node: r.label for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
