@@ -28,8 +28,14 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop rows whose text is null or has no letter, for which no language can be told."""
-    found = identify_language(_whole_rows(docs), fit_profiles(docs), id_col="row")
+    """Drop rows whose text is null or has no letter, for which no language can be told.
+
+    Every text with a letter stays, whatever its language and however unsure that is, also if no row has a language to learn from.
+    """
+    profiles = fit_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(_whole_rows(docs), profiles, id_col="row")
     return found.where(F.col("language") != UNKNOWN).select("id.*")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
 
@@ -46,6 +47,12 @@ def test_language_drops_texts_without_letters_only(spark, tables):
     assert after(spark, tables, pipeline.keep_known_languages, rows) == sorted([(1, a), (1, a), (None, b)], key=repr)
 
 
+def test_texts_with_letters_stay_when_no_row_has_a_language(spark, tables):
+    docs = table(spark, [(1, "some words"), (2, "12 34"), (3, None), (None, "\u6587\u5b57"), (4, "")])
+    kept = pipeline.keep_known_languages(spark, docs.withColumn("lang", F.lit(None).cast("string")), tables)
+    assert {r.text for r in kept.collect()} == {"some words", "\u6587\u5b57"}
+
+
 def test_one_row_of_each_group_of_near_duplicates_stays(spark, tables):
     a, b, c = sentence("a", 200), sentence("b"), sentence("c")
     rows = [(5, a), (5, a), (3, a + " more"), (None, a), (7, b), (7, c), (None, sentence("d")), (8, None), (9, "")]
