@@ -21,8 +21,6 @@ DIMENSIONS = 1024
 SYMBOLS = 64
 #: Texts bundled at once.
 BUNDLE = 128
-#: Training texts taken for each language, about; more do not change the profiles noticeably.
-TRAINING_TEXTS = 2000
 UNKNOWN = "und"
 
 _LETTERS = np.random.default_rng(7).choice(np.array([-1, 1], np.int8), (SYMBOLS, DIMENSIONS))
@@ -83,17 +81,13 @@ def _language_sums(batch: pa.RecordBatch):
             [names.dictionary, lists(sums.ravel(), np.arange(len(sums) + 1) * DIMENSIONS)], ["language", "vector"])
 
 
-def fit_profiles(labeled: DataFrame, lang_col: str = "lang", text_col: str = "text",
-                 per_language: int = TRAINING_TEXTS) -> dict[str, np.ndarray]:
+def fit_profiles(labeled: DataFrame, lang_col: str = "lang", text_col: str = "text") -> dict[str, np.ndarray]:
     """Language vectors from labeled texts; rows without a language or text are left out.
 
-    About ``per_language`` texts of each language are used, picked by a hash of the text.  The result has one vector
-    for each language, which is all that reaches the driver.
+    All texts are used.  The result has one vector for each language, which is all that reaches the driver.
     """
     rows = labeled.select(F.col(lang_col).alias("language"), F.col(text_col).alias("text")).dropna()
-    share = rows.groupBy("language").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
-    picked = rows.join(share, "language").where("pmod(xxhash64(text), 1000003) < share * 1000003")
-    sums = (map_batches(picked.select("language", "text"), _language_sums, "language string, vector array<double>")
+    sums = (map_batches(rows, _language_sums, "language string, vector array<double>")
             .select("language", F.posexplode("vector")).groupBy("language", "pos").agg(F.sum("col").alias("total")))
     profiles: dict[str, np.ndarray] = {}
     for language, place, total in sums.toLocalIterator():

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from snapcat.llm.decontamination import find_test_items
-from snapcat.llm.language import document_languages, identify_language
+from snapcat.llm.language import document_languages, fit_profiles, identify_language
 from snapcat.llm.near_duplicates import near_duplicate_groups
 from snapcat.llm.packing import best_filling, pack_documents, plan_packing
 from snapcat.llm.passages import remove_repeated_passages
@@ -221,3 +221,11 @@ def test_checksum_of_ids_matches_plain_bytes(spark, docs, texts):
     row = pack_documents(docs.where("doc_id = 5")).select(F.crc32("ids").alias("c"), "length").first()
     ids = reference_ids([texts[5]], 1)[0][:row.length]
     assert row.c == zlib.crc32(np.array(ids, "<u4").tobytes())
+
+
+def test_a_language_of_many_copies_has_a_profile_of_all_its_texts(spark):
+    copies = spark.range(60_000).selectExpr("concat('aa', element_at(array('bcd', 'efg', 'hij'), cast(id % 3 + 1 as int))) as text",
+                                            "'xx' as lang")
+    found = fit_profiles(copies)
+    few = fit_profiles(copies.distinct())
+    assert set(found) == {"xx"} and found["xx"] @ few["xx"] > 0.999
