@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from snapcat.functions.text import parse_decimal, parse_integer
+from snapcat.functions.text import parse_decimal, parse_whole_number
 from snapcat.spec import BIGINT_COLUMNS, DOUBLE_COLUMNS, RECORD_KEYS, TAG_COLUMNS
 
 
@@ -54,15 +54,22 @@ def record_text(v: Column | str, key: str) -> Column:
 def record_field(v: Column | str, column: str) -> Column:
     """A record field typed as its catalog column (feed key spelling resolved).
 
-    Tag lists stay arrays; numbers are parsed strictly from their text, so
-    integers, fractions and quoted numbers all work and other text is NULL.
+    Tag lists stay arrays; see ``typed_field`` for numbers.
     """
     key = RECORD_KEYS.get(column, column)
     if column in TAG_COLUMNS:
         return F.try_variant_get(_col(v), _path(key), "array<string>")
-    text = record_text(v, key)
+    return typed_field(record_text(v, key), column)
+
+
+def typed_field(text: Column, column: str) -> Column:
+    """The text of a record field typed as its catalog column.
+
+    Numbers are parsed strictly, so integers, fractions and quoted numbers all work and other text is NULL.  A whole number
+    may be written with a fraction of zero, as some services do with update times.
+    """
     if column in DOUBLE_COLUMNS:
         return parse_decimal(text)
     if column in BIGINT_COLUMNS:
-        return parse_integer(text)
+        return parse_whole_number(text)
     return text

@@ -32,6 +32,13 @@ def parse_decimal(c: Column | str) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
+def parse_whole_number(c: Column | str) -> Column:
+    """Trimmed decimal-literal text without a fractional part as BIGINT, so '12', '12.0' and '1.2e1' are all 12."""
+    t = F.trim(_col(c))
+    exact = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("decimal(38,18)"))
+    return F.coalesce(parse_integer(t), F.when(exact == F.floor(exact), exact.try_cast("bigint")))
+
+
 def parse_integer(c: Column | str) -> Column:
     """Trimmed integer text as BIGINT; fractions, other text and overflow give NULL."""
     t = F.trim(_col(c))

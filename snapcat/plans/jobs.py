@@ -51,9 +51,9 @@ def bootstrap_rows(dump: DataFrame, spec: CatalogSpec = CHOCOLATES_FR) -> DataFr
     return segment.require_non_null(typed, spec.required)
 
 
-def staged_rows(landed: DataFrame, watermark: int, validated: bool = False) -> DataFrame:
+def staged_rows(landed: DataFrame, watermark: int) -> DataFrame:
     """Landed JSON records changed at or after the watermark, in the flat catalog shape."""
-    records = rec.read_records(landed, keep=(), validated=validated)
+    records = rec.read_records(landed, keep=())
     return rec.flatten_records(segment.changed_since(records, watermark))
 
 
@@ -131,16 +131,12 @@ def run_stage(spark: SparkSession, landed: DataFrame, root: str, delta_path: str
 def write_stage(landed: DataFrame, watermark: int, delta_path: str, quarantine_path: str | None = None) -> None:
     """Write the staged delta as delimited text and, when asked, the rows that are not JSON objects.
 
-    One validity pass, persisted, feeds both outputs.
+    One parse feeds both outputs.
     """
-    checked = rec.with_parsed_record(landed).drop(rec.PARSED).persist()
-    try:
-        objects = checked.filter("_is_object").drop("_is_object")
-        write_csv_table(staged_rows(objects, watermark, validated=True), delta_path)
+    with rec.parsed_landing(landed) as (objects, rejected):
+        write_csv_table(staged_rows(objects, watermark), delta_path)
         if quarantine_path:
-            checked.filter(~F.col("_is_object")).drop("_is_object").write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        checked.unpersist()
+            rejected.write.mode("overwrite").parquet(quarantine_path)
 
 
 def run_apply(spark: SparkSession, delta: DataFrame, root: str, as_of: int,
@@ -178,16 +174,10 @@ def run_refresh(spark: SparkSession, landed: DataFrame, root: str, as_of: int,
     fail without changing anything.
     """
     w = watermark if watermark is not None else root_version(spark, root, spec.name)[0]
-    # One validity pass feeds both the quarantine and the staged records.
-    checked = rec.with_parsed_record(landed).drop(rec.PARSED).persist()
-    try:
+    with rec.parsed_landing(landed) as (objects, rejected):
         if quarantine_path:
-            checked.filter(~F.col("_is_object")).drop("_is_object").write.mode("overwrite").parquet(quarantine_path)
-        objects = checked.filter("_is_object").drop("_is_object")
-        return run_apply(spark, staged_rows(objects, w, validated=True), root, as_of, spec, fmt, keep,
-                         replace_partial, base)
-    finally:
-        checked.unpersist()
+            rejected.write.mode("overwrite").parquet(quarantine_path)
+        return run_apply(spark, staged_rows(objects, w), root, as_of, spec, fmt, keep, replace_partial, base)
 
 
 # ---------------------------------------------------------------- jobs over the catalog tables

@@ -15,6 +15,7 @@ from snapcat.plans import inputs
 from snapcat.plans.sqlparts import (
     COLS, CUR_ROWS, FLAT_FIELDS, NON_NULL, OBJECTS, TYPED_DELTA, VERSIONS, WATERMARK, flat_field, jfield,
 )
+from snapcat.sinks import fs
 from snapcat.sources import records as rec
 from snapcat.sources.snapshots import latest_version as resolve_latest
 from snapcat.spec import CATALOG_COLUMNS, CHOCOLATES_FR, DUMP_COLUMNS, RECORD_FIELDS, TAG_COLUMNS
@@ -31,8 +32,17 @@ READ_DUMP_SQL = "SELECT " + ", ".join(f"nullif({c}, '') AS {c}" for c in DUMP_CO
 
 
 def read_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed records in the declared typed record layout, tag lists as arrays."""
-    return rec.read_records(inputs.landed(spark, tables_dir))
+    """Landed records in the declared typed record layout, tag lists as arrays.
+
+    The landing is parsed once and kept with its rejected rows apart (``read_rejected``).
+    """
+    return rec.read_records(_parsed(spark, tables_dir))
+
+
+def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = fs.fresh_dir(spark, "parsed-landing")
+    rec.store_parsed(inputs.landed(spark, tables_dir), path)
+    return rec.read_parsed(spark, path)
 
 
 READ_RECORDS_SQL = (
@@ -204,8 +214,8 @@ PROJECT_COLUMNS_SQL = f"SELECT {COLS} FROM dump_rows"
 
 
 def flatten_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every landed JSON-object record in the flat 25-column catalog shape."""
-    return rec.flatten_records(rec.read_records(inputs.landed(spark, tables_dir), keep=()))
+    """Every landed JSON-object record in the flat 25-column catalog shape; the others are kept apart."""
+    return rec.flatten_records(rec.read_records(_parsed(spark, tables_dir), keep=()))
 
 
 FLATTEN_RECORDS_SQL = f"SELECT {FLAT_FIELDS} FROM {OBJECTS}"

@@ -16,6 +16,12 @@ def integer(x: str) -> str:
     return f"(CASE WHEN regexp_full_match(trim({x}), '{INT_RE}') THEN TRY_CAST(trim({x}) AS BIGINT) END)"
 
 
+def whole(x: str) -> str:
+    """A decimal literal without a fractional part as an integer."""
+    exact = f"(CASE WHEN regexp_full_match(trim({x}), '{DEC_RE}') THEN TRY_CAST(trim({x}) AS DECIMAL(38, 18)) END)"
+    return f"coalesce({integer(x)}, CASE WHEN {exact} = floor({exact}) THEN TRY_CAST({exact} AS BIGINT) END)"
+
+
 def typed(c: str, src: str | None = None) -> str:
     x = src or c
     if c in DOUBLE_COLUMNS:
@@ -68,7 +74,7 @@ def jfield(c: str, j: str = "j") -> str:
     if c in DOUBLE_COLUMNS:
         return dec(jtext(key, j))
     if c in BIGINT_COLUMNS:
-        return integer(jtext(key, j))
+        return whole(jtext(key, j))
     return jtext(key, j)
 
 

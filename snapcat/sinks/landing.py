@@ -19,24 +19,21 @@ def land_records(records: DataFrame, path: str, run_column: str = "run_id", repl
     that are not JSON objects go to ``quarantine_path`` when given, from the
     same parse.  Executors write in parallel; nothing passes through the driver.
     """
-    checked = rec.with_parsed_record(records)
-    if quarantine_path:
-        checked = checked.persist()
-    objs = checked.filter("_is_object")
-    lines = objs.select(run_column, F.to_json(F.col(rec.PARSED)).alias("value"))
-    # Rebalance by run so each run's files come from few tasks, while AQE still
-    # splits a run that holds a large share of the records.
-    writer = lines.hint("rebalance", run_column).write.mode("overwrite").partitionBy(run_column)
-    if replace == "runs":
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    try:
+    def write(objects: DataFrame) -> None:
+        lines = objects.select(run_column, F.to_json(F.col(rec.PARSED)).alias("value"))
+        # Rebalance by run so each run's files come from few tasks, while AQE still
+        # splits a run that holds a large share of the records.
+        writer = lines.hint("rebalance", run_column).write.mode("overwrite").partitionBy(run_column)
+        if replace == "runs":
+            writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.text(path)
-        if quarantine_path:
-            (checked.filter(~F.col("_is_object")).drop("_is_object", rec.PARSED)
-             .write.mode("overwrite").parquet(quarantine_path))
-    finally:
-        if quarantine_path:
-            checked.unpersist()
+
+    if not quarantine_path:
+        write(rec.json_objects(records))
+        return
+    with rec.parsed_landing(records) as (objects, rejected):
+        write(objects)
+        rejected.write.mode("overwrite").parquet(quarantine_path)
 
 
 def read_landing(spark: SparkSession, path: str, run_column: str = "run_id") -> DataFrame:

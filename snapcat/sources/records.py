@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from snapcat.functions.json_records import is_json_object, parse_record, with_computed_once
+from snapcat.functions.json_records import is_json_object, parse_record, typed_field, with_computed_once
 from snapcat.functions.tags import join_tags
-from snapcat.functions.text import parse_decimal, parse_integer
 from snapcat.functions.time import epoch_to_iso
-from snapcat.spec import BIGINT_COLUMNS, CATALOG_COLUMNS, DOUBLE_COLUMNS, RECORD_FIELDS, RECORD_KEYS, TAG_COLUMNS
+from snapcat.sinks import fs
+from snapcat.spec import CATALOG_COLUMNS, RECORD_FIELDS, RECORD_KEYS, TAG_COLUMNS
 
 PARSED = "_record"
 
@@ -31,42 +35,70 @@ def not_json_objects(df: DataFrame, text: str = "record") -> DataFrame:
     return with_parsed_record(df, text).filter(~F.col("_is_object")).drop("_is_object", PARSED)
 
 
-def record_schema(fields=RECORD_FIELDS) -> StructType:
-    """Declared fields of a record under their feed keys: tag lists as string arrays, everything else as text.
+@contextmanager
+def parsed_landing(landed: DataFrame, text: str = "record") -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Parse every landed row once, for use in several outputs: its JSON objects, and the rows that are none.
 
-    Reading numbers as text keeps integers, fractions and quoted numbers
-    alike; they are parsed strictly afterwards.
+    The objects come with the parsed record (VARIANT) in place of its text, the others unchanged.  Both are kept as Parquet
+    files in the session's shared folder until the end of the ``with`` block, so a lost executor costs a reread, not the parse.
     """
-    return StructType([
-        StructField(RECORD_KEYS.get(c, c), ArrayType(StringType()) if c in TAG_COLUMNS else StringType())
-        for c in fields
-    ])
+    spark = landed.sparkSession
+    path = fs.fresh_dir(spark, "parsed")
+    store_parsed(landed, path, text)
+    try:
+        yield read_parsed(spark, path), read_rejected(spark, path)
+    finally:
+        fs.delete_tree(spark, path)
+
+
+def store_parsed(landed: DataFrame, path: str, text: str = "record") -> None:
+    """Write a landing with its records parsed: JSON objects as VARIANT, the text of all other rows, apart from each other."""
+    rows = with_parsed_record(landed, text)
+    rows = (rows.withColumn(text, F.when(~F.col("_is_object"), F.col(text)))
+            .withColumn(PARSED, F.when(F.col("_is_object"), F.col(PARSED))))
+    rows.write.partitionBy("_is_object").parquet(path)
+    fs.write_text(landed.sparkSession, f"{path}/_schema", rows.schema.json())  # a landing without rows has no file that tells
+
+
+def _stored(spark: SparkSession, path: str, objects: bool) -> DataFrame:
+    schema = StructType.fromJson(json.loads(fs.read_text(spark, f"{path}/_schema")))
+    return spark.read.schema(schema).parquet(path).filter(F.col("_is_object") == F.lit(objects)).drop("_is_object")
+
+
+def read_parsed(spark: SparkSession, path: str, text: str = "record") -> DataFrame:
+    """JSON objects of a landing written by ``store_parsed``, ready for ``read_records``."""
+    return _stored(spark, path, True).drop(text)
 
 
-def _typed(c: str):
-    x = F.col("_fields." + RECORD_KEYS.get(c, c))
-    if c in DOUBLE_COLUMNS:
-        return parse_decimal(x).alias(c)
-    if c in BIGINT_COLUMNS:
-        return parse_integer(x).alias(c)
-    return x.alias(c)
+def read_rejected(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of a landing written by ``store_parsed`` that are not JSON objects, as they were."""
+    return _stored(spark, path, False).drop(PARSED)
 
 
-def read_records(landed: DataFrame, keep: tuple[str, ...] = ("run_id",), text: str = "record",
-                 validated: bool = False) -> DataFrame:
+def _text_fields(fields=RECORD_FIELDS) -> str:
+    """Type of a record's declared fields under their feed keys: tag lists as string arrays, everything else as text.
+
+    Reading numbers as text keeps integers, fractions and quoted numbers alike; they are parsed strictly afterwards.
+    """
+    return "struct<" + ", ".join(
+        f"`{RECORD_KEYS.get(c, c)}` {'array<string>' if c in TAG_COLUMNS else 'string'}" for c in fields) + ">"
+
+
+def read_records(landed: DataFrame, keep: tuple[str, ...] = ("run_id",), text: str = "record") -> DataFrame:
     """Typed records: kept columns, then every declared field (absent keys are NULL).
 
-    Tag lists stay arrays in order, [] stays empty and an absent list is NULL.
-    Rows that are not JSON objects are left out; see ``not_json_objects``.
-    Validity is decided by a strict parse; the declared fields are then read
-    in one ``from_json`` pass, which is several times cheaper than extracting
-    each field separately.  A field of the wrong JSON type is NULL on its own.
-    ``validated=True`` skips the validity parse for rows already known to be
-    JSON objects.
+    ``landed`` has the records as JSON text, of which rows that are not JSON objects are left out, or already parsed
+    (see ``parsed_landing``).  Tag lists stay arrays in order, [] stays empty and an absent list is NULL.  All declared fields
+    are taken from the parsed record in one pass; a field of the wrong JSON type is NULL on its own.
     """
-    objs = (landed if validated else json_objects(landed, text)).select(*keep, text)
-    fields = with_computed_once(objs, F.from_json(F.col(text), record_schema()), "_fields")
-    return fields.select(*keep, *[_typed(c) for c in RECORD_FIELDS])
+    objects = landed if PARSED in landed.columns else json_objects(landed, text)
+    fields = with_computed_once(objects.select(*keep, PARSED), F.try_variant_get(PARSED, "$", _text_fields()), "_fields")
+
+    def typed(c: str) -> Column:
+        x = F.col("_fields").getField(RECORD_KEYS.get(c, c))
+        return (x if c in TAG_COLUMNS else typed_field(x, c)).alias(c)
+
+    return fields.select(*keep, *map(typed, RECORD_FIELDS))
 
 
 def flatten_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

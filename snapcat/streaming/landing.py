@@ -6,8 +6,12 @@ trigger, several wait for one, one is split over two, or an old one arrives afte
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from snapcat.functions.json_records import record_field
 from snapcat.functions.time import epoch_to_timestamp
@@ -16,7 +20,7 @@ from snapcat.plans import jobs
 from snapcat.sinks import fs
 from snapcat.sources import records as rec
 from snapcat.sources.snapshots import SUCCESS, publish_snapshot, read_version, root_version
-from snapcat.spec import CATALOG_COLUMNS, CATALOG_DDL, CHOCOLATES_FR
+from snapcat.spec import CATALOG_COLUMNS, CATALOG_DDL, CHOCOLATES_FR, CatalogSpec
 
 LANDING_SCHEMA = "run_id bigint, landed_at timestamp, record string"
 DAY_SECONDS = 86400
@@ -44,40 +48,21 @@ def _one_time_per_run(batch: DataFrame) -> DataFrame:
         "run_id", F.col("_first").alias("landed_at"), "record")
 
 
-def _start(spark: SparkSession, landing_dir: str, layout: str, checkpoint: str, once: bool, per_batch):
+def _start(spark: SparkSession, landing_dir: str, layout: str, checkpoint: str, once: bool, per_batch, wait: bool = True):
     """Run ``per_batch`` on every micro-batch of the landing, once over all that waits or until stopped."""
     def run(batch: DataFrame, batch_id: int) -> None:
         per_batch(_one_time_per_run(batch) if layout == "runs" else batch, batch_id)
 
     writer = (landing_stream(spark, landing_dir, layout).writeStream.foreachBatch(run)
               .option("checkpointLocation", checkpoint))
-    if not once:
-        return writer.start()
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    return query
-
-
-def _batch_checked(fn):
-    """Run a micro-batch function on the batch with its JSON-object flag computed once and persisted.
-
-    The quarantine and the staged records both come from that one validity pass.
-    """
-    def run(batch: DataFrame, batch_id: int) -> None:
-        checked = rec.with_parsed_record(batch).drop(rec.PARSED).persist()
-        try:
-            fn(checked, batch_id)
-        finally:
-            checked.unpersist()
-    return run
+    return _started(writer, once, wait)
 
 
-def _quarantine(checked: DataFrame, path: str) -> None:
-    checked.filter(~F.col("_is_object")).drop("_is_object").write.mode("overwrite").parquet(path)
-
-
-def _objects(checked: DataFrame) -> DataFrame:
-    return checked.filter("_is_object").drop("_is_object")
+def _started(writer: DataStreamWriter, once: bool, wait: bool = True) -> StreamingQuery:
+    query = (writer.trigger(availableNow=True) if once else writer).start()
+    if once and wait:
+        query.awaitTermination()
+    return query
 
 
 def stage_landing(spark: SparkSession, landing_dir: str, delta_dir: str, checkpoint: str, watermark: int,
@@ -90,12 +75,11 @@ def stage_landing(spark: SparkSession, landing_dir: str, delta_dir: str, checkpo
     loses or repeats a row.  Rows that are not JSON objects go to
     ``quarantine_dir`` the same way.
     """
-    @_batch_checked
-    def per_batch(checked: DataFrame, batch_id: int) -> None:
-        staged = jobs.staged_rows(_objects(checked), watermark, validated=True)
-        staged.write.mode("overwrite").parquet(f"{delta_dir}/batch_id={batch_id}")
-        if quarantine_dir:
-            _quarantine(checked, f"{quarantine_dir}/batch_id={batch_id}")
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        with rec.parsed_landing(batch) as (objects, rejected):
+            jobs.staged_rows(objects, watermark).write.mode("overwrite").parquet(f"{delta_dir}/batch_id={batch_id}")
+            if quarantine_dir:
+                rejected.write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
 
     return _start(spark, landing_dir, layout, checkpoint, once, per_batch)
 
@@ -172,45 +156,91 @@ def read_change_counts(spark: SparkSession, out_dir: str, delay_seconds: int = D
             .select(epoch_to_timestamp("hour").alias("window_start"), "records"))
 
 
+def quarantine_landing(spark: SparkSession, landing_dir: str, quarantine_dir: str, checkpoint: str, once: bool = True,
+                       layout: str = "tables", wait: bool = True):
+    """Keep the landed rows that are not JSON objects under ``batch_id=<id>``, each once however often the stream restarts."""
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        rec.not_json_objects(batch).write.mode("overwrite").parquet(f"{quarantine_dir}/batch_id={batch_id}")
+
+    return _start(spark, landing_dir, layout, checkpoint, once, per_batch, wait)
+
+
+#: Keeps the state of a stream on the executors' disks, so it may outgrow their memory.
+STATE_STORE = {"spark.sql.streaming.stateStore.providerClass":
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+               "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
+
+
+@contextmanager
+def _session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Settings that hold for a stream started inside the ``with`` block, which keeps them."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def changed_winners(landed: DataFrame, watermark: int, spec: CatalogSpec = CHOCOLATES_FR) -> DataFrame:
+    """The newest complete record of each code, whenever it changes, from a stream of (landed_at, record).
+
+    Of all records of a code that the stream has seen, the latest landing wins, then the newest update.  The winners are the
+    stream's state.  Every winner is marked with the time of the micro-batch that brought it, which a restart repeats, so a batch
+    gives only the codes whose winner it changed: an older or repeated record gives nothing.
+    """
+    batch = -F.unix_millis(F.current_timestamp())  # of equal records the earlier one stays
+    records = rec.read_records(landed, keep=("landed_at",))
+    flat = rec.flatten_records(segment.changed_since(records, watermark), keep=("landed_at",))
+    seen = segment.require_complete(flat, spec.required).withColumn("_batch", batch)
+    newest = merge.newest_per_key(seen, columns=("landed_at", *CATALOG_COLUMNS, "_batch"), first=("landed_at",))
+    return newest.filter(F.col("_batch") == batch).drop("_batch")
+
+
 def continuous_refresh(spark: SparkSession, landing_dir: str, root: str, checkpoint: str, watermark: int,
-                       spec=CHOCOLATES_FR, keep: int | None = 2, once: bool = True, quarantine_dir: str | None = None,
-                       layout: str = "tables"):
-    """Keep the catalog current: every micro-batch of landings is upserted and committed as a new version.
-
-    The watermark stays fixed at the version the stream started from.  Of all records of a code that the stream has
-    seen, the latest landing wins, then the newest update.  To judge that across batches, the winners so far are kept
-    with their landing times in the folder ``winners`` of the checkpoint.  A version is numbered by its latest landing
-    time, or one past the current version if that is not lower.  The number is noted in the checkpoint before the
-    commit, so a batch replayed after its version was committed is not applied again.
+                       spec: CatalogSpec = CHOCOLATES_FR, keep: int | None = 2, once: bool = True,
+                       quarantine_dir: str | None = None, layout: str = "tables"):
+    """Keep the catalog current: the changes of every micro-batch of landings are upserted and committed as a new version.
+
+    The watermark stays fixed at the version the stream started from.  A batch applies only codes whose newest record it
+    changed (see ``changed_winners``), so what other jobs published since then stays: a product they removed or edited comes back
+    only with a new landing of it.  A version is numbered by the latest landing time among its changes, or one past the current version if that is
+    not lower.  The number is noted in the checkpoint before the commit, so a batch replayed after its version was
+    committed is not applied again.  With ``layout="runs"``, landings are ordered by their run number.  Rows that are not JSON
+    objects go to ``quarantine_dir`` through a stream of their own.
     """
     name = spec.name
-    columns = ("landed_at", *CATALOG_COLUMNS)
-
-    @_batch_checked
-    def per_batch(checked: DataFrame, batch_id: int) -> None:
-        if quarantine_dir:
-            _quarantine(checked, f"{quarantine_dir}/batch_id={batch_id}")
-        latest = checked.agg(F.max(F.unix_seconds("landed_at"))).first()[0]
-        if latest is None:
-            return
+
+    def per_batch(changes: DataFrame, batch_id: int) -> None:
+        folder = fs.fresh_dir(spark, "changes")
+        changes.write.parquet(folder)  # also of a batch applied before: reading all changes is what saves the stream's state
         notes = f"{checkpoint.rstrip('/')}/published/{batch_id}"
         noted = [e.name for e in fs.list_dir(spark, notes)]
         if any(fs.exists(spark, f"{root.rstrip('/')}/{name}_{v}/{SUCCESS}") for v in noted):
+            fs.delete_tree(spark, folder)
             return
-        records = rec.read_records(_objects(checked), keep=("landed_at",), validated=True)
-        flat = rec.flatten_records(segment.changed_since(records, watermark), keep=("landed_at",))
-        seen = segment.require_complete(flat, spec.required).select(*columns)
-        folder = f"{checkpoint.rstrip('/')}/winners"
-        done = [int(e.name) for e in fs.list_dir(spark, folder) if e.name.isdigit() and int(e.name) < batch_id]
-        if done:
-            seen = seen.unionByName(spark.read.parquet(f"{folder}/{max(done)}"))
-        newest = merge.newest_per_key(seen, columns=columns, first=("landed_at",))
-        newest.write.mode("overwrite").parquet(f"{folder}/{batch_id}")
-        winners = spark.read.parquet(f"{folder}/{batch_id}").select(*CATALOG_COLUMNS)
-        version = max(int(latest), root_version(spark, root, name)[0] + 1)
+        winners = spark.read.schema(changes.schema).parquet(folder)
+        latest = winners.agg(F.max(F.unix_seconds("landed_at"))).first()[0] or 0
+        version = max(latest, root_version(spark, root, name)[0] + 1)
         if str(version) not in noted:
             fs.touch(spark, f"{notes}/{version}")
         publish_snapshot(merge.upsert(read_version(spark, root, name), winners), root, name, version, keep=keep,
                          replace_partial=True)
-
-    return _start(spark, landing_dir, layout, checkpoint, once, per_batch)
+        fs.delete_tree(spark, folder)
+
+    beside = None
+    if quarantine_dir:
+        beside = quarantine_landing(spark, landing_dir, quarantine_dir, f"{checkpoint.rstrip('/')}/quarantine", once, layout,
+                                    wait=False)
+    landed = landing_stream(spark, landing_dir, layout)
+    if layout == "runs":
+        landed = landed.withColumn("landed_at", F.timestamp_seconds("run_id"))
+    with _session_settings(spark, STATE_STORE):
+        writer = (changed_winners(landed, watermark, spec).writeStream.outputMode("update").foreachBatch(per_batch)
+                  .option("checkpointLocation", f"{checkpoint.rstrip('/')}/refresh"))
+        query = _started(writer, once)
+    if beside and once:
+        beside.awaitTermination()
+    return query

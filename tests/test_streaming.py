@@ -145,6 +145,31 @@ def test_streams_read_what_the_landing_writer_writes(spark, scratch):
     assert len({r.first_landed_at for r in stream.read_first_arrivals(spark, f"{scratch}/v").collect()}) == 1
 
 
+def test_what_other_jobs_published_between_batches_stays(spark, scratch):
+    root = f"{scratch}/catalog"
+    publish_snapshot(catalog(spark, [("9", 1, "Kept")]), root, "chocolates", 100_000, keep=None)
+
+    def land(day, *records):
+        at = dt.datetime(2024, 2, day, tzinfo=UTC)
+        rows = spark.createDataFrame([(day, at, r) for r in records], stream.LANDING_SCHEMA)
+        rows.write.parquet(f"{scratch}/landing/{day}")
+        stream.continuous_refresh(spark, f"{scratch}/landing", root, f"{scratch}/ck", 100_000, keep=None,
+                                  quarantine_dir=f"{scratch}/q")
+
+    land(2, record("1", 300_000), record("2", 300_000), record("3", 300_000), "{broken")
+    # Made up: another job removes product 1 and edits product 2.
+    others = catalog(spark, [("2", 500_000, "Edited"), ("3", 300_000, "Chocolat"), ("9", 1, "Kept")])
+    publish_snapshot(others, root, "chocolates", 1_706_900_000, keep=None)
+    # The next landing repeats an older state of products 1 and 2, late, and changes product 3.
+    land(1, record("1", 300_000), record("2", 200_000))
+    land(3, record("3", 400_000, "New"), "[1]")
+    assert triples(read_version(spark, root, "chocolates")) == [("2", 500_000, "Edited"), ("3", 400_000, "New"), ("9", 1, "Kept")]
+    assert not (pathlib.Path(scratch) / "ck" / "winners").exists()
+    assert sorted(r.record for r in spark.read.parquet(f"{scratch}/q").collect()) == ["[1]", "{broken"]
+    land(4, record("1", 600_000, "Back"))
+    assert ("1", 600_000, "Back") in triples(read_version(spark, root, "chocolates"))
+
+
 @pytest.mark.parametrize("committed", [False, True])
 def test_a_batch_stopped_around_its_commit_is_applied_once(spark, scratch, monkeypatch, committed):
     root = f"{scratch}/catalog"
