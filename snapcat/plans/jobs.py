@@ -22,7 +22,9 @@ from snapcat.plans.reads import REQUIRE_NON_BLANK_SQL, SEGMENT_SQL
 from snapcat.sinks import fs
 from snapcat.sources import records as rec
 from snapcat.sources.delimited import read_csv_table, type_catalog_text, write_csv_table
-from snapcat.sources.snapshots import publish_snapshot, read_committed, read_version, root_version
+from snapcat.sources.snapshots import (
+    VersionSuperseded, publish_snapshot, read_committed, read_version, root_version,
+)
 from snapcat.spec import CATALOG_COLUMNS, CHOCOLATES_FR, RECORD_KEYS, CatalogSpec
 
 log = logging.getLogger(__name__)
@@ -147,19 +149,26 @@ def run_apply(spark: SparkSession, delta: DataFrame, root: str, as_of: int,
     The current version is read from ``root`` unless ``base`` gives its rows
     (a catalog kept as a table).  The previous version stays readable until
     the new one is committed; only then are versions beyond the newest
-    ``keep`` retired.
+    ``keep`` retired.  If another job publishes in the meantime, the delta is merged
+    again into what that job published, so neither's rows are lost.
     """
-    if base is None:
-        _, cur_dir = root_version(spark, root, spec.name)
-        base = read_committed(spark, f"{root.rstrip('/')}/{cur_dir}", fmt)
-    else:
-        cur_dir = "the given rows"
     winners = materialized_winners(delta, spec)
-    counts = merge_counts(base, delta, spec, winners)
-    log.info("merge into %s: %s", cur_dir, counts)
-    target = publish_snapshot(applied_rows(base, delta, spec, winners), root, spec.name, as_of, keep=keep, fmt=fmt,
-                              replace_partial=replace_partial)
-    return target, counts
+
+    def merged(rows: DataFrame, source: str, parent: int | None, replace: bool) -> tuple[str, MergeCounts]:
+        counts = merge_counts(rows, delta, spec, winners)
+        log.info("merge into %s: %s", source, counts)
+        return publish_snapshot(applied_rows(rows, delta, spec, winners), root, spec.name, as_of, keep=keep, fmt=fmt,
+                                replace_partial=replace, parent=parent), counts
+
+    if base is not None:
+        return merged(base, "the given rows", None, replace_partial)
+    while True:
+        parent, directory = root_version(spark, root, spec.name)
+        try:
+            return merged(read_committed(spark, f"{root.rstrip('/')}/{directory}", fmt), directory, parent, replace_partial)
+        except VersionSuperseded as other:  # each turn follows a version of another job, so there is always progress
+            log.warning("merging again: %s", other)
+            replace_partial = True
 
 
 def run_refresh(spark: SparkSession, landed: DataFrame, root: str, as_of: int,

@@ -23,10 +23,18 @@ from snapcat.spec import CATALOG_COLUMNS
 SUCCESS = "_SUCCESS"
 
 
+#: Names the version that follows a version and the attempt that holds its rows; written once.
+NEXT = "_NEXT"
+
+
 class NoCommittedVersion(LookupError):
     """Raised when a catalog has no committed version to read or to take a watermark from."""
 
 
+class VersionSuperseded(RuntimeError):
+    """Raised when another job has published since the version that a result was built on; nothing was committed."""
+
+
 def committed_versions(listing: DataFrame, name: str) -> DataFrame:
     """(dir_name, version) of every committed version in a root listing.
 
@@ -146,7 +154,7 @@ _PUBLISHED: set[str] = set()
 
 
 def publish_snapshot(df: DataFrame, root: str, name: str, version: int, keep: int | None = 2,
-                     fmt: str = "parquet", replace_partial: bool = False) -> str:
+                     fmt: str = "parquet", replace_partial: bool = False, parent: int | None = None) -> str:
     """Publish rows as committed version ``<name>_<version>`` and retire older versions.
 
     The rows are written to a fresh ``attempt=<id>`` folder inside the version
@@ -159,6 +167,9 @@ def publish_snapshot(df: DataFrame, root: str, name: str, version: int, keep: in
     retired if this process published them; versions written by earlier runs
     are left in place for the storage's retention rules.  Returns the version
     directory.
+
+    ``parent`` names the version that the rows were built on.  The commit then fails with ``VersionSuperseded`` if another
+    job has published since, so of two jobs that start from one version only one can follow it, and the other's caller merges again.
     """
     spark = df.sparkSession
     target = f"{root.rstrip('/')}/{name}_{int(version)}"
@@ -167,6 +178,8 @@ def publish_snapshot(df: DataFrame, root: str, name: str, version: int, keep: in
             raise FileExistsError(f"version {name}_{version} already exists under {root}")
     attempt = f"attempt={uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").format(fmt).save(f"{target}/{attempt}")
+    if parent is not None:
+        _follow(spark, root, name, parent, int(version), attempt)
     fs.commit_text(spark, f"{target}/{SUCCESS}", attempt)
     _PUBLISHED.add(fs.qualify(spark, target))
     if keep is not None:
@@ -174,6 +187,40 @@ def publish_snapshot(df: DataFrame, root: str, name: str, version: int, keep: in
     return target
 
 
+def _follow(spark: SparkSession, root: str, name: str, parent: int, version: int, attempt: str) -> None:
+    """Become the one version that follows ``parent``, or fail.
+
+    The parent's ``_NEXT`` file can be made only once.  Its owner has all rows written by then, so should it stop before
+    its own marker is there, the next job to come along sets that marker for it.
+    """
+    if version <= parent:
+        raise ValueError(f"version {version} does not come after {parent}, which it was built on")
+    claim = f"{root.rstrip('/')}/{name}_{parent}/{NEXT}"
+    newest = root_version(spark, root, name)[0]
+    if newest == parent:
+        try:
+            fs.commit_text(spark, claim, f"{version} {attempt}")
+            return
+        except FileExistsError:
+            complete_commit(spark, root, name, parent)
+            newest = root_version(spark, root, name)[0]
+    raise VersionSuperseded(f"{name}_{newest} was published since {name}_{parent}, on which version {version} was built")
+
+
+def complete_commit(spark: SparkSession, root: str, name: str, parent: int) -> None:
+    """Set the marker of the version that follows ``parent`` if its job stopped just before that."""
+    claim = f"{root.rstrip('/')}/{name}_{parent}/{NEXT}"
+    if not fs.exists(spark, claim):
+        return
+    version, attempt = fs.read_text(spark, claim).split()
+    marker = f"{root.rstrip('/')}/{name}_{version}/{SUCCESS}"
+    if not fs.exists(spark, marker):
+        try:
+            fs.commit_text(spark, marker, attempt)
+        except FileExistsError:  # its job, or another one, was faster
+            return
+
+
 def retire_versions(spark: SparkSession, root: str, name: str, keep: int) -> list[str]:
     """Remove committed versions of ``name`` beyond the newest ``keep`` that this process published."""
     versions = sorted(version_dirs(spark, root, name), reverse=True)

@@ -19,7 +19,7 @@ from snapcat.operators import merge, segment
 from snapcat.plans import jobs
 from snapcat.sinks import fs
 from snapcat.sources import records as rec
-from snapcat.sources.snapshots import SUCCESS, publish_snapshot, read_version, root_version
+from snapcat.sources.snapshots import SUCCESS, VersionSuperseded, publish_snapshot, read_version, root_version
 from snapcat.spec import CATALOG_COLUMNS, CATALOG_DDL, CHOCOLATES_FR, CatalogSpec
 
 LANDING_SCHEMA = "run_id bigint, landed_at timestamp, record string"
@@ -223,11 +223,18 @@ def continuous_refresh(spark: SparkSession, landing_dir: str, root: str, checkpo
             return
         winners = spark.read.schema(changes.schema).parquet(folder)
         latest = winners.agg(F.max(F.unix_seconds("landed_at"))).first()[0] or 0
-        version = max(latest, root_version(spark, root, name)[0] + 1)
-        if str(version) not in noted:
-            fs.touch(spark, f"{notes}/{version}")
-        publish_snapshot(merge.upsert(read_version(spark, root, name), winners), root, name, version, keep=keep,
-                         replace_partial=True)
+        while True:
+            parent = root_version(spark, root, name)[0]
+            version = max(latest, parent + 1)
+            if str(version) not in noted:
+                fs.touch(spark, f"{notes}/{version}")
+                noted.append(str(version))
+            try:
+                publish_snapshot(merge.upsert(read_version(spark, root, name), winners), root, name, version, keep=keep,
+                                 replace_partial=True, parent=parent)
+                break
+            except VersionSuperseded:  # another job published meanwhile: merge into its version
+                continue
         fs.delete_tree(spark, folder)
 
     beside = None

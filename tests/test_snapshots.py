@@ -8,7 +8,7 @@ import pytest
 
 from snapcat.sinks import fs
 from snapcat.sources.snapshots import (
-    NoCommittedVersion, current_version, list_catalog_root, publish_snapshot, read_version,
+    NoCommittedVersion, VersionSuperseded, current_version, list_catalog_root, publish_snapshot, read_version,
 )
 from tests.test_merge import catalog, triples
 
@@ -122,3 +122,55 @@ def test_drift_passes_over_versions_without_the_code(spark):
     rows = spark.createDataFrame([("x_1", "a", 3.0), ("x_3", "a", 9.0), ("x_1", "b", 1.0), ("x_2", "b", 1.0),
                                   ("x_2", None, 5.0)], "snapshot string, code string, score double")
     assert [tuple(r) for r in value_drift(rows, versions, "score", 5.0).collect()] == [("a", 1, 3, 3.0, 9.0, 6.0, True)]
+
+
+def test_of_two_jobs_from_one_version_only_one_follows_it(spark, scratch):
+    publish_snapshot(catalog(spark, [("1", 1, "a")]), scratch, "x", 1, keep=None)
+    publish_snapshot(catalog(spark, [("2", 2, "b")]), scratch, "x", 5, keep=None, parent=1)
+    for version in (4, 6):
+        with pytest.raises(VersionSuperseded, match="x_5 was published"):
+            publish_snapshot(catalog(spark, [("3", 3, "c")]), scratch, "x", version, keep=None, parent=1)
+    with pytest.raises(ValueError, match="does not come after"):
+        publish_snapshot(catalog(spark, [("3", 3, "c")]), scratch, "x", 3, keep=None, parent=5)
+    assert triples(read_version(spark, scratch, "x")) == [("2", 2, "b")]
+
+
+def test_a_job_stopped_between_claim_and_marker_is_completed(spark, scratch, monkeypatch):
+    publish_snapshot(catalog(spark, [("1", 1, "a")]), scratch, "x", 1, keep=None)
+    commit = fs.commit_text
+
+    def stopped(session, path, text):
+        if path.endswith("x_2/_SUCCESS"):
+            raise RuntimeError("stopped")
+        commit(session, path, text)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(fs, "commit_text", stopped)
+        with pytest.raises(RuntimeError, match="stopped"):
+            publish_snapshot(catalog(spark, [("2", 2, "b")]), scratch, "x", 2, keep=None, parent=1)
+    assert triples(read_version(spark, scratch, "x")) == [("1", 1, "a")]
+    with pytest.raises(VersionSuperseded, match="x_2 was published"):
+        publish_snapshot(catalog(spark, [("3", 3, "c")]), scratch, "x", 3, keep=None, parent=1)
+    assert triples(read_version(spark, scratch, "x")) == [("2", 2, "b")]
+
+
+def test_two_deltas_applied_to_one_version_are_both_kept(spark, scratch, monkeypatch):
+    """The second job publishes while the first one merges."""
+    from snapcat.plans import jobs
+    from tests.test_streaming import record
+
+    def delta(code, name):
+        return jobs.staged_rows(spark.createDataFrame([(record(code, 2, name),)], "record string"), 0)
+
+    publish_snapshot(catalog(spark, [("1", 1, "a")]), scratch, "chocolates", 1, keep=None)
+    publish, others = jobs.publish_snapshot, [3]
+
+    def late(*args, **kwargs):
+        if others:
+            jobs.run_apply(spark, delta("2", "second"), scratch, others.pop(), keep=None)
+        return publish(*args, **kwargs)
+
+    monkeypatch.setattr(jobs, "publish_snapshot", late)
+    _, counts = jobs.run_apply(spark, delta("7", "first"), scratch, 9, keep=None)
+    assert (counts.rows_before, counts.inserted, counts.rows_after) == (2, 1, 3)
+    assert [(c, n) for c, _, n in triples(read_version(spark, scratch, "chocolates"))] == [("1", "a"), ("2", "second"), ("7", "first")]
