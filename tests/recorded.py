@@ -9,6 +9,8 @@ import uuid
 
 from pyspark import cloudpickle
 
+from snapcat.sources.paged import PagedSearch
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -22,6 +24,17 @@ class RecordedTransport:
             self.log.setdefault((run, page), []).append((status, body))
 
     def fetch(self, run_id, page, attempt, params):
-        open(os.path.join(self.asked, f"{run_id}-{page}-{attempt}-{uuid.uuid4().hex}"), "w").close()
+        with open(os.path.join(self.asked, f"{run_id}-{page}-{attempt}-{uuid.uuid4().hex}"), "w", encoding="utf-8") as out:
+            json.dump(params, out)
         answers = self.log.get((run_id, page), [])
         return answers[attempt] if attempt < len(answers) else (0, None)
+
+
+class RecordedSearch(PagedSearch):
+    """The search format on recorded responses."""
+
+    transport_class = RecordedTransport
+
+    @classmethod
+    def name(cls) -> str:
+        return "recorded_search"

@@ -10,8 +10,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from snapcat.plans.live import land_complete
-from snapcat.sources.paged import fetch_runs
-from tests.recorded import RecordedTransport
+from snapcat.sources.paged import fetch_runs, register_paged_search
+from tests.recorded import RecordedSearch, RecordedTransport
 
 
 def body(page, n, count=5, size=2, page_count=1):
@@ -50,3 +50,35 @@ def test_a_missing_page_size_is_that_of_the_first_page(spark):
 def test_an_unknown_number_of_pages_is_an_error(spark):
     with pytest.raises(PySparkException, match="told neither"):
         fetch_runs(searches(spark, 1), options([(1, 1, 200, body(1, 2, count=None))]), transport=RecordedTransport)
+
+
+def read_search(spark, log, **more):
+    register_paged_search(spark, RecordedSearch)
+    opts = options(log) | more
+    return spark.read.format("recorded_search").options(**opts).load(), opts["asked"]
+
+
+def test_a_search_reads_as_a_table_of_pages(spark):
+    log = [(1, p, 200, body(p, 2, count=9)) for p in range(1, 5)] + [(1, 5, 503, None), (1, 5, 200, body(5, 1, count=9))]
+    pages, asked = read_search(spark, log, pages_per_task=2)
+    got = pages.select("page", "body").collect()
+    assert sorted(map(tuple, got)) == [(p, body(p, 2 if p < 5 else 1, count=9)) for p in range(1, 6)]
+    requests = sorted(name.rsplit("-", 1)[0] for name in os.listdir(asked))
+    assert requests == ["1-1-0", "1-2-0", "1-3-0", "1-4-0", "1-5-0", "1-5-1"]
+
+
+def test_filters_of_a_search_become_request_parameters(spark):
+    pages, asked = read_search(spark, [(1, p, 200, body(p, 2, count=4)) for p in (1, 2)])
+    found = pages.where("category_tag = 'en:chocolates' and country_tag = 'en:france' and page > 1")
+    assert [r[:3] for r in found.collect()] == [("en:chocolates", "en:france", 2)]
+    sent = []
+    for name in os.listdir(asked):
+        with open(os.path.join(asked, name), encoding="utf-8") as request:
+            sent.append(json.load(request))
+    assert sent and all(p == {"categories_tags": "en:chocolates", "countries_tags": "en:france"} for p in sent)
+
+
+def test_a_page_that_stays_unanswered_fails_the_read(spark):
+    pages, _ = read_search(spark, [(1, 1, 200, body(1, 2, count=4)), (1, 2, 503, None)])
+    with pytest.raises(PySparkException, match="page 2 of the search was not answered in 2 attempts"):
+        pages.collect()
