@@ -9,6 +9,7 @@ lines, weighted by their lengths.  Only documents are labeled, so in training a
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapcat.llm.language import fold
+from snapcat.llm.samples import labeled_sample
 from snapcat.llm.words import Texts, text_slices, words
 from snapcat.llm.work import map_batches, read_table
 
-#: Labeled documents that the model is fitted on, about, and the most lines that such a document may have.
+#: Most labeled documents that the model is fitted on, and most lines of each, from its start.
 TRAINING_DOCUMENTS, TRAINING_LINES = 4000, 200
 BINS = 8
 
@@ -132,26 +134,24 @@ class QualityModel:
         return np.clip(part[:, 0] / np.maximum(part[:, 1], 1), 0, 1)
 
 
-def fit_quality(labeled: DataFrame, text_col: str = "text", label_col: str = "quality",
+def fit_quality(labeled: DataFrame, text_col: str = "text", label_col: str = "label",
                 documents: int = TRAINING_DOCUMENTS, rounds: int = 150) -> QualityModel:
     """Fit the field on labeled documents (1 good, 0 bad) by gradient ascent on its likelihood.
 
-    About ``documents`` of them are used, picked by a hash of the text, of at most ``TRAINING_LINES`` lines each; this bounds what
-    the driver holds.  Rows without a text or label are left out; without any, every line is as likely good as bad.
+    The first ``documents`` rows are used, of at most ``TRAINING_LINES`` lines each; this bounds what the driver holds, and
+    ``labeled_sample`` picks such rows.  Rows without a text or label are left out; without any, every line is as likely good as bad.
     """
     rows = labeled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).dropna()
-    share = min(1.0, documents / max(1, rows.count()))
-    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1000003)) < share * 1000003)
 
     def features(batch: pa.RecordBatch):
         for part, texts in text_slices(batch, "text"):
             lines = line_features(texts)
             bounds = zip(lines.first[:-1], lines.first[1:], strict=True)
-            bins = [lines.bins[a:b].tobytes() if b - a <= TRAINING_LINES else b"" for a, b in bounds]
+            bins = [lines.bins[a:min(b, a + TRAINING_LINES)].tobytes() for a, b in bounds]
             yield pa.RecordBatch.from_arrays([part.column(1), pa.array(bins, pa.binary())], ["label", "bins"])
 
-    got = [(label, np.frombuffer(bins, np.uint8).reshape(-1, _LINE_FEATURES))
-           for label, bins in map_batches(picked, features, "label int, bins binary").toLocalIterator() if bins]
+    found = map_batches(rows, features, "label int, bins binary").toLocalIterator()
+    got = [(label, np.frombuffer(bins, np.uint8).reshape(-1, _LINE_FEATURES)) for label, bins in islice(found, documents) if bins]
     weights, follow = np.zeros(_WEIGHTS + 1), np.zeros((2, 2))
     if not got:
         return QualityModel(weights, follow)
@@ -194,8 +194,8 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score all ``documents``, learning from four fifths of those in ``labels``; one row for each."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, tables_dir, "labels").where(fold("doc_id", 5) != 0).select("doc_id", "quality")
-    model = fit_quality(docs.join(labels, "doc_id"))
+    labels = read_table(spark, tables_dir, "labels").where(fold("doc_id", 5) != 0)
+    model = fit_quality(labeled_sample(docs, labels, "quality", TRAINING_DOCUMENTS))
     return score_quality(docs, model).select(
         F.col("id").alias("doc_id"), (fold("id", 5) == 0).alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ from snapcat.llm.language import document_languages, fit_profiles, identify_lang
 from snapcat.llm.near_duplicates import near_duplicate_groups
 from snapcat.llm.packing import best_filling, pack_documents, plan_packing
 from snapcat.llm.passages import remove_repeated_passages
-from snapcat.llm.quality import QualityModel, document_quality, fit_quality, score_quality
+from snapcat.llm.quality import QualityModel, document_quality, fit_quality, marginals, score_quality
 from snapcat.llm.records import read_one, read_record, read_token_records, write_token_records
 from snapcat.llm.secrets import RULES, SecretScanner, find_secrets
 from snapcat.llm.tokens import encoder, tokenizer_path
@@ -202,11 +203,28 @@ def test_models_on_held_out_documents(spark):
 def test_texts_without_words_have_defined_results(spark, docs):
     blank = docs.where("doc_id < 3")
     assert {(r.language, r.score) for r in identify_language(blank, {"en": np.ones(1024, np.float32)}).collect()} == {("und", 0.0)}
-    model = fit_quality(spark.createDataFrame([], "text string, quality int"))
+    model = fit_quality(spark.createDataFrame([], "text string, label int"))
     assert isinstance(model, QualityModel)
     assert [r.score for r in score_quality(blank, model).collect()] == [0.0] * 3
 
 
+def test_line_probabilities_match_all_labelings():
+    """Forward-backward against the sum over every way to label the lines of a document."""
+    rng = np.random.default_rng(3)
+    first = np.array([0, 4, 4, 5, 8])
+    score, follow = rng.normal(0, 2, 8), rng.normal(0, 1, (2, 2))
+    good, pairs = marginals(score, first, follow)
+    expected, followed = np.zeros(8), np.zeros((2, 2))
+    for a, b in zip(first[:-1], first[1:], strict=True):
+        ways = list(product((0, 1), repeat=b - a))
+        weight = np.exp([score[a:b] @ way + sum(follow[x, y] for x, y in zip(way, way[1:])) for way in ways])
+        for way, share in zip(ways, weight / weight.sum(), strict=True):
+            expected[a:b] += share * np.array(way)
+            for x, y in zip(way, way[1:]):
+                followed[x, y] += share
+    assert np.allclose(good, expected) and np.allclose(pairs, followed)
+
+
 def test_empty_tables_give_no_rows(spark, nothing, scratch):
     items = spark.createDataFrame([], "item_id int, text string")
     for result in (near_duplicate_groups(nothing), remove_repeated_passages(nothing), find_secrets(nothing),
