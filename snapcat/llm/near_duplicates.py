@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapcat.llm.components import connected_components
-from snapcat.llm.work import lists, map_batches, read_table, saved
-from snapcat.llm.words import mix, shingle_sets, text_slices, words
+from snapcat.llm.work import map_batches, read_table, saved, with_id
+from snapcat.llm.words import Texts, mix, shingle_sets, text_slices, words
 
 #: Ratio between the bounds of a size band.
 BAND = 1.5
@@ -81,25 +81,47 @@ def block_keys(members: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
-def _sketched(size: int, percent: int):
+def _shingled(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Shingle sets of some texts, where each text's begin, and one hash for each whole set (0 if empty)."""
+    members, first = shingle_sets(words(texts, lower=True), size)
+    counts = np.diff(first)
+    nodes = np.zeros(len(counts), np.uint64)
+    full = np.flatnonzero(counts)
+    if len(full):
+        nodes[full] = mix(np.bitwise_xor.reduceat(mix(members), first[full]) + counts[full].astype(np.uint64))
+    return members, first, nodes
+
+
+def _sized(size: int):
+    """Each row's set size and node, the hash that equal sets share."""
     def make(batch: pa.RecordBatch):
         for rows, texts in text_slices(batch, "text"):
-            members, first = shingle_sets(words(texts, lower=True), size)
+            _, first, nodes = _shingled(texts, size)
             counts = np.diff(first)
-            prints = np.zeros(len(counts), np.uint64)
-            full = np.flatnonzero(counts)
-            if len(full):
-                prints[full] = mix(np.bitwise_xor.reduceat(mix(members), first[full]) + counts[full].astype(np.uint64))
-            keys = [block_keys(members[a:b], percent) for a, b in zip(first[:-1], first[1:], strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0), rows.column(1), pa.array(counts, pa.int64()),
-                 pa.array(prints.view(np.int64), mask=counts == 0),
-                 lists(np.concatenate(keys).view(np.int64), np.cumsum([0, *map(len, keys)]))],
-                ["id", "text_hash", "n_shingles", "node", "keys"])
+                [rows.column(0), rows.column(1), pa.array(counts, pa.int64()), pa.array(nodes.view(np.int64), mask=counts == 0)],
+                ["id", "text_hash", "n_shingles", "node"])
 
     return make
 
 
+def _keyed(size: int, percent: int):
+    """Join keys of all sets, for each task only once, however many copies of a text it has."""
+    def run(batches):
+        done: set[int] = set()
+        for batch in batches:
+            for _, texts in text_slices(batch, "text"):
+                members, first, nodes = _shingled(texts, size)
+                new = [i for i in np.flatnonzero(np.diff(first)).tolist() if not (nodes[i] in done or done.add(nodes[i]))]
+                if new:
+                    keys = [block_keys(members[first[i]:first[i + 1]], percent) for i in new]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.repeat(nodes[new], [len(k) for k in keys]).view(np.int64)),
+                         pa.array(np.concatenate(keys).view(np.int64))], ["node", "key"])
+
+    return run
+
+
 def _verified(size: int, percent: int):
     """Compare the documents that met at a leader; yields a forest of links, not all of them."""
 
@@ -159,17 +181,12 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_
         raise ValueError("parity sketches need a similarity of 70 to 100 percent")
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
                        F.col(text_col).alias("text"))
-    schema = f"id {docs.schema[id_col].dataType.simpleString()}, text_hash bigint, n_shingles bigint, node bigint, keys array<bigint>"
-    sketched = saved(map_batches(rows, _sketched(size, percent), schema), "sketches")
-
-    nodes = (sketched.where("node is not null")
-             .groupBy("node").agg(F.min(F.struct("id", "text_hash")).alias("one")))
-    first = saved(sketched.where("node is not null").join(
-        nodes.select("node", F.col("one.id").alias("id1"), F.col("one.text_hash").alias("hash1")),
-        "node").where("id <=> id1 and text_hash = hash1").select("node", "id", "text_hash", "keys"), "nodes")
-    # One exchange by key serves both the leaders and the join with them.  A hot text cannot weigh down a task: it has
-    # each of its many keys once.
-    keys = first.select("node", F.explode("keys").alias("key")).where("key is not null").repartition("key")
+    sized = saved(map_batches(rows, _sized(size), with_id(docs, id_col, "text_hash bigint, n_shingles bigint, node bigint")), "sets")
+    first = saved(sized.where("node is not null").groupBy("node").agg(F.min(F.struct("id", "text_hash")).alias("one"))
+                  .select("node", "one.id", "one.text_hash"), "nodes")
+    # Keys go straight from the texts into one exchange, which serves both the leaders and the join with them.  A hot text cannot
+    # weigh down a task: each of its many keys comes once from every task that has the text.
+    keys = rows.select("text").mapInArrow(_keyed(size, percent), "node bigint, key bigint").repartition("key")
     leaders = keys.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
     met = saved(keys.join(leaders.select("key", "leader"), "key").select("leader", "node").distinct(), "candidates")
 
@@ -185,7 +202,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_
     links = (dealt.join(texts, "node").select("leader", "low", "high", "chunk", "node", "text")
              .groupBy("leader", "low", "high").applyInArrow(_verified(size, percent), "a bigint, b bigint"))
     labels = connected_components(links)
-    grouped = sketched.select("id", "n_shingles", "node").join(labels, "node", "left")
+    grouped = sized.select("id", "n_shingles", "node").join(labels, "node", "left")
     grouped = grouped.withColumn("group", F.coalesce("label", "node"))
     smallest = grouped.where("group is not null").groupBy("group").agg(F.min("id").alias("group_id"))
     return grouped.join(smallest, "group", "left").select(
