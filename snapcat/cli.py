@@ -8,6 +8,7 @@
     land-feed --pages PATH --landing PATH --report PATH
     fetch     --endpoint URL --run-id N --landing PATH --report PATH [--category en:chocolates]
               [--country en:france] [--fields a,b,...] [--max-retries 3] [--rate 2] [--parallelism 8]
+    preview   --root ROOT --out PATH [--rows 30]
     current   --root ROOT
 
 Paths are anything Spark's filesystem layer reads (local, HDFS, object stores).
@@ -24,13 +25,14 @@ from dataclasses import asdict, replace
 
 from pyspark.sql import SparkSession
 
+from snapcat.operators.segment import spread_sample
 from snapcat.plans import jobs
 from snapcat.sinks.landing import read_landing
 from snapcat.sources.csv_catalog import import_csv_catalog
-from snapcat.sources.delimited import read_csv_table
+from snapcat.sources.delimited import read_csv_table, write_csv_table
 from snapcat.sources.dump import read_dump
 from snapcat.sources.records import read_record_files
-from snapcat.sources.snapshots import root_version
+from snapcat.sources.snapshots import read_version, root_version
 from snapcat.spec import CHOCOLATES_FR
 
 
@@ -45,7 +47,7 @@ def _landing(spark, args):
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="snapcat", description=__doc__.split("\n")[0])
-    parser.add_argument("job", choices=["bootstrap", "import", "stage", "apply", "refresh", "land-feed", "fetch", "current"])
+    parser.add_argument("job", choices=["bootstrap", "import", "stage", "apply", "refresh", "land-feed", "fetch", "preview", "current"])
     parser.add_argument("--root")
     parser.add_argument("--name", default=CHOCOLATES_FR.name)
     parser.add_argument("--dump")
@@ -59,6 +61,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--report")
     parser.add_argument("--quarantine")
     parser.add_argument("--as-of", type=int, dest="as_of")
+    parser.add_argument("--out")
+    parser.add_argument("--rows", type=int, default=30)
     parser.add_argument("--endpoint")
     parser.add_argument("--run-id", type=int, dest="run_id", default=1)
     parser.add_argument("--category", default="en:chocolates")
@@ -97,6 +101,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "land-feed":
         jobs.run_land_feed(spark, spark.read.parquet(args.pages), args.landing, args.report)
         out = {"landing": args.landing, "report": args.report}
+    elif args.job == "preview":
+        write_csv_table(spread_sample(read_version(spark, args.root, spec.name), args.rows), args.out)
+        out = {"preview": args.out}
     else:
         version, dir_name = root_version(spark, args.root, spec.name)
         out = {"version": version, "dir_name": dir_name}

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapcat.functions.tags import has_tag, split_tags
@@ -48,6 +49,31 @@ def filter_segment(df: DataFrame, spec: CatalogSpec, trim: bool = False) -> Data
     return df.filter(segment_condition(spec, trim=trim))
 
 
+def with_segments(df: DataFrame, specs: Sequence[CatalogSpec], column: str = "segment", trim: bool = False) -> DataFrame:
+    """Each row once for every segment that it is in, with the segment's name; rows in none are dropped.
+
+    Every list is split once, and one lookup of its elements tells which facets of all segments they meet, so the cost of a scan
+    hardly grows with the number of segments.
+    """
+    wanted: dict[str, dict[str, list[str]]] = {}
+    for spec in specs:
+        for i, f in enumerate(spec.facets):
+            for source, value in ((f.name_column, f.name_value), (f.tag_column, f.tag_value)):
+                wanted.setdefault(source, {}).setdefault(value, []).append(f"{spec.name}/{i}")
+    tags = {f.tag_column for spec in specs for f in spec.facets}
+
+    def met(source: str, values: dict[str, list[str]]) -> Column:
+        facets = F.create_map(*[x for v, ids in values.items() for x in (F.lit(v), F.array(*map(F.lit, ids)))])
+        elements = F.array_intersect(split_tags(source, trim=trim and source not in tags), F.map_keys(facets))
+        return F.coalesce(F.flatten(F.transform(elements, lambda e: facets[e])), F.array().cast("array<string>"))
+
+    needed = F.array(*[F.struct(F.lit(s.name).alias("name"), F.array(*[F.lit(f"{s.name}/{i}") for i in range(len(s.facets))])
+                                .alias("facets")) for s in specs])
+    found = df.withColumn("_met", F.flatten(F.array(*[met(*item) for item in wanted.items()])))
+    fits = F.filter(needed, lambda s: F.size(F.array_except(s["facets"], F.col("_met"))) == 0)
+    return found.withColumn(column, F.explode(F.transform(fits, lambda s: s["name"]))).drop("_met")
+
+
 def require_non_blank(df: DataFrame, columns=REQUIRED_COLUMNS) -> DataFrame:
     """Drop rows where any required text column is NULL or ''; values are not parsed."""
     cond = reduce(lambda a, b: a & b, [F.col(c).isNotNull() & (F.col(c) != "") for c in columns])
@@ -91,3 +117,14 @@ def project_columns(df: DataFrame, columns=CATALOG_COLUMNS) -> DataFrame:
 def changed_since(df: DataFrame, watermark: int, column: str = "last_updated_t") -> DataFrame:
     """Keep rows updated at or after the watermark; NULL update times are dropped."""
     return df.filter(F.col(column) >= F.lit(int(watermark)))
+
+
+def spread_sample(df: DataFrame, n: int, by: str = "brands_tags", key: str = "code") -> DataFrame:
+    """``n`` rows spread over the values of a column, the same on every run.
+
+    Each value gives its row with the smallest hash of the key first, then its second, and so on.  Tasks keep only ``n`` rows of each
+    value, so nothing is sorted as a whole.
+    """
+    within = Window.partitionBy(by).orderBy(F.xxhash64(key), *[F.col(c).asc_nulls_last() for c in df.columns])
+    ranked = df.withColumn("_turn", F.row_number().over(within)).filter(F.col("_turn") <= n)
+    return ranked.orderBy("_turn", F.xxhash64(by, key), by, key).limit(n).drop("_turn")

@@ -10,8 +10,9 @@ from snapcat.functions.tags import has_tag, split_tags
 from snapcat.functions.text import parse_decimal
 from snapcat.functions.time import epoch_day
 from snapcat.operators import analytics as ops
+from snapcat.operators.merge import newest_per_key
 from snapcat.plans import inputs
-from snapcat.plans.sqlparts import COLS, CUR_ROWS, OBJECTS, dec, jfield
+from snapcat.plans.sqlparts import COLS, CUR_ROWS, NEWEST_ORDER, OBJECTS, dec, jfield
 from snapcat.plans.sqlparts import VERSIONS as VERSIONS_SQL
 from snapcat.sources import records as rec
 from snapcat.sources.snapshots import committed_versions
@@ -288,3 +289,19 @@ b AS (SELECT country, brand, count(DISTINCT code) AS products FROM
       GROUP BY country, brand)
 SELECT b.country, b.brand, b.products, b.products / t.total AS share FROM b JOIN t ON b.country = t.country
 """
+
+
+def healthier_alternatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to three products of the same kind with a better nutrition score, for each product of the current version."""
+    return ops.better_scored(newest_per_key(inputs.current(spark, tables_dir)))
+
+
+HEALTHIER_ALTERNATIVES_SQL = f"""
+WITH p AS (SELECT code, string_split(categories_tags, ',')[-1] AS kind, nutrition_score_fr_100g AS score, unique_scans_n
+  FROM (SELECT *, row_number() OVER (PARTITION BY code ORDER BY {NEWEST_ORDER}) AS rn FROM {CUR_ROWS} WHERE code IS NOT NULL)
+  WHERE rn = 1 AND nutrition_score_fr_100g IS NOT NULL AND NOT isnan(nutrition_score_fr_100g)),
+a AS (SELECT p.code, q.code AS alternative_code, p.score, q.score AS alternative_score, row_number() OVER (
+    PARTITION BY p.code ORDER BY q.score, q.unique_scans_n DESC NULLS LAST, q.code) AS position
+  FROM p JOIN p q ON p.kind = q.kind AND q.score < p.score WHERE p.kind <> '')
+SELECT code, position, alternative_code, score, alternative_score FROM a WHERE position <= 3
+"""

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from snapcat.operators import merge, segment
@@ -21,6 +22,7 @@ from snapcat.plans.sqlparts import (
 from snapcat.plans.reads import REQUIRE_NON_BLANK_SQL, SEGMENT_SQL
 from snapcat.sinks import fs
 from snapcat.sources import records as rec
+from snapcat.sources.csv_catalog import read_csv_version, write_csv_version
 from snapcat.sources.delimited import read_csv_table, type_catalog_text, write_csv_table
 from snapcat.sources.snapshots import (
     VersionSuperseded, publish_snapshot, read_committed, read_version, root_version,
@@ -103,6 +105,22 @@ def run_bootstrap(spark: SparkSession, dump: DataFrame, root: str, as_of: int,
     return publish_snapshot(bootstrap_rows(dump, spec), root, spec.name, as_of, fmt=fmt)
 
 
+def run_bootstrap_all(spark: SparkSession, dump: DataFrame, root: str, as_of: int, specs: Sequence[CatalogSpec]) -> list[str]:
+    """Publish the first version of many catalogs, all cut in one scan of the dump."""
+    required = tuple(dict.fromkeys(c for spec in specs for c in spec.required))
+    if any(set(spec.required) != set(required) for spec in specs):
+        raise ValueError("catalogs cut together must require the same columns")
+    filled = segment.require_non_blank(segment.with_segments(dump, specs), required)
+    work = fs.fresh_dir(spark, "segments")
+    rows = segment.require_non_null(type_catalog_text(filled, keep=("segment",)), required)
+    rows.write.partitionBy("segment").parquet(work)
+    cut = spark.read.schema(rows.schema).parquet(work)
+    published = [publish_snapshot(cut.filter(F.col("segment") == spec.name).drop("segment"), root, spec.name, as_of)
+                 for spec in specs]
+    fs.delete_tree(spark, work)
+    return published
+
+
 def run_rebootstrap(spark: SparkSession, dump: DataFrame, taken_at: int, root: str, as_of: int,
                     spec: CatalogSpec = CHOCOLATES_FR, base: DataFrame | None = None) -> str:
     """Rebuild the catalog from a dump taken at ``taken_at`` and publish it as version ``<name>_<as_of>``.
@@ -189,6 +207,23 @@ def run_refresh(spark: SparkSession, landed: DataFrame, root: str, as_of: int,
         return run_apply(spark, staged_rows(objects, w), root, as_of, spec, fmt, keep, replace_partial, base)
 
 
+def run_refresh_csv(spark: SparkSession, delta: DataFrame, root: str, as_of: int,
+                    spec: CatalogSpec = CHOCOLATES_FR) -> tuple[str, int, int]:
+    """Keep a catalog of comma-separated version directories current in place.
+
+    The typed ``delta`` (an empty text counts as missing) is upserted into the newest version, and the result becomes the
+    version directory ``<name>_<as_of>`` in the same format.  Returns it and the rows before and after, which are counted
+    while the base is read and the result written.
+    """
+    _, directory = root_version(spark, root, spec.name)
+    current, target = (f"{root.rstrip('/')}/{d}" for d in (directory, f"{spec.name}_{int(as_of)}"))
+    before, after = Observation("before"), Observation("after")
+    base = read_csv_version(spark, current).observe(before, F.count(F.lit(1)).alias("rows"))
+    rows = merge.upsert(base, materialized_winners(delta, spec), key=spec.key)
+    write_csv_version(rows.observe(after, F.count(F.lit(1)).alias("rows")), target, like=current)
+    return target, before.get["rows"], after.get["rows"]
+
+
 # ---------------------------------------------------------------- jobs over the catalog tables
 
 def bootstrap_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,6 +284,36 @@ def apply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_committed(spark, target)
 
 
+def recovered_updates(landed: DataFrame, base: DataFrame, watermark: int, spec: CatalogSpec = CHOCOLATES_FR) -> DataFrame:
+    """Landed updates that a refresh skips as older than the watermark, though the base has an older state or none.
+
+    One row for each such code, its newest complete one, with the update time that the base has (``catalog_t``).
+    """
+    t = F.col(spec.change_column)
+    late = rec.flatten_records(rec.read_records(landed, keep=()).filter(t < watermark))
+    known = base.groupBy(spec.key).agg(F.max(t).alias("catalog_t"))
+    return (refresh_winners(late, spec).join(known, spec.key, "left")
+            .filter(F.col("catalog_t").isNull() | (F.col("catalog_t") < t)).select(*CATALOG_COLUMNS, "catalog_t"))
+
+
+def recover_skipped_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the landed updates that every refresh skips and publish a version that has them."""
+    base, w = inputs.current_with_watermark(spark, tables_dir)
+    fs.scratch_root(spark)
+    found = recovered_updates(inputs.landed(spark, tables_dir), base, w).checkpoint()
+    publish_snapshot(merge.upsert(base, found), fs.fresh_dir(spark, "catalog"), CHOCOLATES_FR.name, _publish_time(w))
+    return found
+
+
+RECOVER_SKIPPED_UPDATES_SQL = f"""
+SELECT w.*, c.catalog_t FROM (SELECT {COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY code ORDER BY {NEWEST_ORDER}) AS rn
+  FROM (SELECT {FLAT_FIELDS} FROM {OBJECTS}) WHERE last_updated_t < {WATERMARK} AND {COMPLETE}) WHERE rn = 1) w
+LEFT JOIN (SELECT code, max(last_updated_t) AS catalog_t FROM {CUR_ROWS} GROUP BY code) c ON w.code = c.code
+WHERE c.catalog_t IS NULL OR c.catalog_t < w.last_updated_t
+"""
+
+
 def _apply_sql(delta: str) -> str:
     winners = (f"(SELECT {COLS} FROM (SELECT *, row_number() OVER (PARTITION BY code ORDER BY {NEWEST_ORDER}) AS rn "
                f"FROM {delta} WHERE code IS NOT NULL AND {COMPLETE}) WHERE rn = 1)")

@@ -21,12 +21,31 @@ def read_csv_version(spark: SparkSession, version_dir: str) -> DataFrame:
     Hyphens in names become underscores, absent columns are NULL and others are dropped.  An empty field is NULL, other
     text stays as it is, and text that is no number is NULL in a number column.
     """
+    tables = [_text_parts(spark, paths) for paths in _parts_by_header(spark, version_dir).values()]
+    return type_catalog_text(reduce(DataFrame.union, tables)) if tables else spark.createDataFrame([], CATALOG_DDL)
+
+
+def _parts_by_header(spark: SparkSession, version_dir: str) -> dict[str, list[str]]:
     by_header: dict[str, list[str]] = {}
     for e in fs.list_dir(spark, version_dir):
         if not e.is_dir and e.name.endswith(".csv") and e.name[0] not in "._" and e.size:
             by_header.setdefault(fs.first_line(spark, e.path), []).append(e.path)
-    tables = [_text_parts(spark, paths) for paths in by_header.values()]
-    return type_catalog_text(reduce(DataFrame.union, tables)) if tables else spark.createDataFrame([], CATALOG_DDL)
+    return by_header
+
+
+def write_csv_version(rows: DataFrame, version_dir: str, like: str | None = None) -> None:
+    """Write typed catalog rows as a committed version directory of comma-separated parts.
+
+    The parts are written as ``read_csv_version`` reads them: a quote inside a value is ``\\"``, a missing value is empty.  Their header has
+    the names that the catalog columns have in the version ``like``.  Spark writes ``_SUCCESS`` last, so a stopped attempt is never read as
+    a version.  A directory that exists is an error.
+    """
+    names = {}
+    for header in _parts_by_header(rows.sparkSession, like) if like else ():
+        names |= {c.strip().replace("-", "_"): c.strip() for c in header.split(",")}
+    (rows.select(*[F.col(c).alias(names.get(c, c)) for c in CATALOG_COLUMNS]).hint("rebalance")
+     .write.mode("errorifexists").option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(version_dir))
 
 
 def _text_parts(spark: SparkSession, paths: list[str]) -> DataFrame:

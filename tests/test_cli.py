@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 from snapcat import cli
+from snapcat.sources.delimited import read_csv_table
 from snapcat.sources.snapshots import read_version
 from tests.test_jobs import dump_row, write_dump
 from tests.test_streaming import record
@@ -19,6 +20,8 @@ def test_bootstrap_refresh_and_current(spark, scratch, capsys):
     assert cli.main(["refresh", "--landing", f"{scratch}/landing.jsonl", "--layout", "lines", "--root", root,
                      "--as-of", "1700000400"]) == 0
     assert cli.main(["current", "--root", root]) == 0
+    assert cli.main(["preview", "--root", root, "--out", f"{scratch}/preview", "--rows", "1"]) == 0
+    assert read_csv_table(spark, f"{scratch}/preview").count() == 1
     lines = [json.loads(x) for x in capsys.readouterr().out.strip().splitlines()]
     assert lines[1]["inserted"] == 1 and lines[1]["updated"] == 1 and lines[2]["version"] == 1_700_000_400
     assert sorted(r.code for r in read_version(spark, root, "chocolates").collect()) == ["0001", "0003"]

@@ -88,3 +88,26 @@ def test_feed_landing_lands_complete_runs_and_reports_missing_pages(spark, scrat
     landed = read_landing(spark, f"{scratch}/landing").collect()
     assert {r.run_id for r in landed} == {1} and len(landed) == 5
     assert [(r.run_id, r.missing_pages) for r in spark.read.parquet(f"{scratch}/report").collect()] == [(2, [2])]
+
+
+def test_catalogs_cut_together_equal_those_cut_alone(spark, scratch):
+    from dataclasses import replace
+
+    from snapcat.spec import CHOCOLATES_FR, Facet
+
+    spain = replace(CHOCOLATES_FR, name="spain", facets=(Facet("countries", "Spain", "countries_tags", "en:spain"),))
+    write_dump(f"{scratch}/dump.csv", [dump_row("1"), dump_row("2", countries="Spain,France"), dump_row("3", countries="Spain", fat_100g=""),
+                                       dump_row("4", countries="Spain", countries_tags="en:spain", categories="Tea", categories_tags="en:tea")])
+    dump = read_dump(spark, f"{scratch}/dump.csv")
+    jobs.run_bootstrap_all(spark, dump, f"{scratch}/all", 5, [CHOCOLATES_FR, spain])
+    for spec in (CHOCOLATES_FR, spain):
+        jobs.run_bootstrap(spark, dump, f"{scratch}/one", 5, spec)
+        together, alone = (triples(read_version(spark, f"{scratch}/{r}", spec.name)) for r in ("all", "one"))
+        assert together == alone and len(alone) == 2
+
+
+def test_updates_older_than_the_watermark_are_recovered(spark):
+    base = catalog(spark, [("1", 50, "Newer"), ("2", 10, "Older"), (None, 1, "x")])
+    texts = [record("1", 40), record("2", 40, "Late"), record("2", 30), record("3", 40), record("4", 100), record("5", 40, "")]
+    found = jobs.recovered_updates(spark.createDataFrame([(t,) for t in texts], "record string"), base, 100)
+    assert sorted((r.code, r.product_name, r.catalog_t) for r in found.collect()) == [("2", "Late", 10), ("3", "Chocolat", None)]

@@ -45,3 +45,36 @@ def test_segment_facets_with_null_lists(spark):
                                      "categories_tags string")
     assert sorted(r.code for r in segment.filter_segment(df, CHOCOLATES_FR).collect()) == ["a", "b"]
     assert sorted(r.code for r in segment.filter_segment(df, CHOCOLATES_FR, trim=True).collect()) == ["a", "b", "c"]
+
+
+def test_many_segments_from_one_scan_equal_single_runs(spark):
+    from itertools import product
+
+    from snapcat.operators.segment import filter_segment, with_segments
+    from snapcat.spec import CatalogSpec, Facet
+
+    places = [("France", "en:france"), ("Spain", "en:spain"), ("Italy", "en:italy"), ("Peru", "en:peru")]
+    kinds = [("Chocolates", "en:chocolates"), ("Teas", "en:teas"), ("Snacks", "en:snacks"), ("Jams", "fr:jams"), ("Oils", "en:oils")]
+    specs = [CatalogSpec(f"{p[1][3:]}-{k[1][3:]}", (Facet("countries", p[0], "countries_tags", p[1]),
+                                                   Facet("categories", k[0], "categories_tags", k[1])))
+             for p, k in product(places, kinds)]
+    lists = [None, "", "France", "Spain,France", "Snacks, Teas", "Teas,Snacks", "Peru,Peru"]
+    tags = [None, "", "en:france,en:italy", "en:teas,en:oils,en:teas", "fr:jams"]
+    rows = [(str(i), *r) for i, r in enumerate(product(lists, tags, lists, tags))]
+    df = spark.createDataFrame(rows, "code string, countries string, countries_tags string, categories string, categories_tags string")
+    for trim in (False, True):
+        got = sorted(tuple(r) for r in with_segments(df, specs, trim=trim).select("segment", "code").collect())
+        single = None
+        for spec in specs:
+            part = filter_segment(df, spec, trim=trim).selectExpr(f"'{spec.name}'", "code")
+            single = part if single is None else single.union(part)
+        assert got == sorted(map(tuple, single.collect())) and len(got) > 100
+
+
+def test_a_spread_sample_covers_many_brands_and_repeats(spark):
+    from snapcat.operators.segment import spread_sample
+
+    rows = spark.range(2000).selectExpr("cast(id as string) as code", "case when id < 1900 then 'big' else concat('b', id % 10) end as brands_tags")
+    first = [tuple(r) for r in spread_sample(rows, 22).collect()]
+    assert first == [tuple(r) for r in spread_sample(rows.repartition(7), 22).collect()]
+    assert len(first) == 22 and [sum(b == x for _, b in first) for x in ("big", "b1", "b9")] == [2, 2, 2]
