@@ -1,6 +1,7 @@
 """Documents that hold items of a test set, also edited or paraphrased ones.
 
-Word n-grams of the test items are looked up in every document.  Where some are found that are rare in the corpus, or several,
+Word n-grams of the test items, whole and with one word left open, are looked up in every document.  Where some are found that
+are rare in the corpus, or several,
 the words around them are aligned with the item (Smith-Waterman: the best local alignment, with changed, missing and added
 words).  The score is the alignment's share of a perfect one.
 """
@@ -12,14 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapcat.llm.words import Texts, ngrams, text_slices, words
+from snapcat.llm.words import Texts, Words, mix, ngrams, text_slices, words
 from snapcat.llm.work import map_batches, read_table, saved
 
 MATCH, CHANGE, GAP = 2, -1, 1
 #: Words of test items that are looked up at a time; a larger test set takes more passes over the documents.
 ITEM_WORDS = 2_000_000
-#: Share of the documents that a rare n-gram occurs in at most.
-RARE = 0.001
+#: A rare n-gram occurs in at most this many distinct texts, or in this share of all documents if that is more.
+RARE_TEXTS, RARE = 1000, 0.001
 
 
 def align(text: np.ndarray, item: np.ndarray) -> tuple[int, int, int]:
@@ -47,6 +48,23 @@ def _best(text: np.ndarray, item: np.ndarray, enough: int | None = None) -> tupl
     return best, end
 
 
+def seeds(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all n-grams of ``size`` words, and of all with any one further word in their middle; and where each begins.
+
+    The open ones are found even where every third word was changed.
+    """
+    whole, at = ngrams(found, size)
+    half, begin = ngrams(found, size // 2)
+    row, span = found.row, size // 2 + 1
+    hashes = np.zeros(len(row) + span, np.uint64)
+    hashes[begin] = half
+    held = np.zeros(len(row) + span, bool)
+    held[begin] = True
+    first = begin[held[begin + span]]
+    first = first[row[first] == row[first + span]]
+    return (np.concatenate((whole, mix(hashes[first] + mix(hashes[first + span] ^ np.uint64(size))))), np.concatenate((at, first)))
+
+
 class TestItems:
     """Words and n-grams of some test items."""
 
@@ -55,7 +73,7 @@ class TestItems:
         found = words(Texts(np.frombuffer(b"".join(encoded), np.uint8), np.cumsum([0, *map(len, encoded)])), True, True)
         self.size, self.names = size, [name for name, _ in items]
         self.words = [found.hash[a:b].copy() for a, b in zip(found.first[:-1], found.first[1:], strict=True)]
-        grams, at = ngrams(found, size)
+        grams, at = seeds(found, size)
         row = found.row[at]
         order = np.argsort(grams, kind="stable")
         self.grams, self.item, self.place = grams[order], row[order], (at - found.first[row])[order]
@@ -64,7 +82,7 @@ class TestItems:
         """Stretches of documents around n-grams of an item: one row for each stretch and item."""
         for rows, texts in text_slices(batch, "text"):
             found = words(texts, True, True)
-            grams, at = ngrams(found, self.size)
+            grams, at = seeds(found, self.size)
             low, high = (np.searchsorted(self.grams, grams, side) for side in ("left", "right"))
             count = high - low
             hit = np.repeat(np.flatnonzero(count), count[count > 0])
@@ -133,8 +151,8 @@ def find_test_items(docs: DataFrame, items: DataFrame, least: float = 0.5, size:
         total = docs.count() if total is None else total
         found = saved(map_batches(rows, block.find, f"id {kind}, text_hash bigint, item int, grams array<bigint>, "
                                                     "start bigint, words binary"), "test-item-seeds")
-        rare = (found.select("id", "text_hash", F.explode("grams").alias("gram")).distinct().groupBy("gram").count()
-                .where(F.col("count") <= RARE * total).select("gram"))
+        rare = (found.select("text_hash", F.explode("grams").alias("gram")).distinct().groupBy("gram").count()
+                .where(F.col("count") <= max(RARE_TEXTS, RARE * total)).select("gram"))
         seeded = (found.withColumn("several", F.size("grams") > 1)
                   .withColumn("gram", F.when(F.size("grams") == 1, F.col("grams")[0])))
         chosen = seeded.where("several").unionByName(seeded.where("not several").join(rare, "gram", "left_semi"))

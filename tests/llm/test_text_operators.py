@@ -61,6 +61,32 @@ def nothing(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
+@pytest.mark.parametrize("others", [0, 1200])
+def test_edited_test_items_match_all_alignments(spark, texts, others):
+    """Every pair whose best alignment scores half or more, in small and larger tables alike."""
+    rng = random.Random(6)
+    plain = texts[7].split()
+    items = [plain[:4], plain[10:22], plain[30:60]]
+    rows = [" ".join(items[0]), " ".join(w if i % 3 else "new" for i, w in enumerate(items[2], start=1)), " ".join(items[1][3:])]
+    for k in range(40):
+        own = [w if rng.random() > k / 80 else rng.choice(("x", "y z", "")) for w in rng.choice(items[1:])]
+        rows.append(" ".join(("before it", *own, "after it")))
+    rows += [" ".join(rng.choices(texts[20].split(), k=20)) for _ in range(others)]
+
+    def best(text: list[str], item: list[str]) -> int:
+        table = np.zeros((len(item) + 1, len(text) + 1), int)
+        for i, a in enumerate(item, start=1):
+            for j, b in enumerate(text, start=1):
+                table[i, j] = max(0, table[i - 1, j - 1] + (2 if a == b else -1), table[i - 1, j] - 1, table[i, j - 1] - 1)
+        return int(table.max())
+
+    expected = {(i, k) for i, text in enumerate(rows[:43]) for k, item in enumerate(items) if best(text.split(), item) >= len(item)}
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    asked = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id int, text string")
+    found = {(r.id, r.item_id) for r in find_test_items(docs, asked).collect()}
+    assert found == expected and len(expected) >= 30
+
+
 @pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80), (2, 70)])
 def test_near_duplicates_match_all_pairs(docs, texts, size, percent):
     sets = []
