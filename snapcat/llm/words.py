@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; arrays of eight bytes for each of them are held.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 _SEED = np.random.default_rng(20240229)
 _BYTE = _SEED.integers(0, 2**64, 256, dtype=np.uint64)
