@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapcat.llm.components import connected_components
-from snapcat.llm.work import map_batches, read_table, saved, with_id
+from snapcat.llm.work import map_batches, read_table, release_memory, saved, with_id
 from snapcat.llm.words import Texts, mix, shingle_sets, text_slices, words
 
 #: Ratio between the bounds of a size band.
@@ -118,6 +118,7 @@ def _keyed(size: int, percent: int):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.repeat(nodes[new], [len(k) for k in keys]).view(np.int64)),
                          pa.array(np.concatenate(keys).view(np.int64))], ["node", "key"])
+        release_memory()
 
     return run
 

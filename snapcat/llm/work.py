@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable
 
 import pyarrow as pa
@@ -40,10 +41,19 @@ def map_batches(df: DataFrame, make: Callable[[pa.RecordBatch], Iterable[pa.Reco
         for batch in batches:
             if batch.num_rows:
                 yield from make(batch)
+        release_memory()
 
     return df.mapInArrow(run, schema)
 
 
+def release_memory() -> None:
+    """Give what a finished task has freed back to the system, as Spark keeps its Python process for later tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def lists(values, offsets) -> pa.Array:
     """A list column from its flat values and the places where each row's begin."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
