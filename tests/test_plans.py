@@ -50,7 +50,7 @@ def test_records_are_parsed_once_even_under_filters(spark):
     assert text.count("parseJson") == 1
     staged = jobs.staged_rows(table(spark, data_dir("sf0.01"), "landed_records"), 0)
     text = jobs.refresh_winners(staged)._jdf.queryExecution().optimizedPlan().toString()
-    assert text.count("from_json") == 1 and text.count("parseJson") == 1
+    assert text.count("parseJson") == 1 and text.count("variant_get") == 1 and "from_json" not in text
 
 
 def test_feed_landing_parses_only_the_chosen_bodies(spark):
