@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from snapcat.llm.components import connected_components
-from snapcat.llm.neighbours import _listed, fit_clusters, nearest_vectors
+from snapcat.llm.neighbours import CentreGraph, _listed, fit_clusters, nearest_vectors
 from snapcat.llm.sharding import shard_rows
 
 
@@ -52,18 +53,46 @@ def test_lists_hold_one_topic_each_with_thousands_of_centres():
     vectors = rng.normal(size=(50, 16))[topic] + 0.02 * rng.normal(size=(8192, 16))
     centres = fit_clusters(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), 4096)
     batch = pa.record_batch({"id": topic, "vector": list(vectors)})
-    lists = pa.Table.from_batches(_listed(centres)(batch)).group_by("list").aggregate([("id", "count_distinct")])
+    lists = pa.Table.from_batches(_listed(CentreGraph(centres), 1)(batch)).group_by("list").aggregate([("id", "count_distinct")])
     assert np.mean(lists["id_count_distinct"].to_numpy() == 1) > 0.95
 
 
-def test_no_neighbour_is_missed_among_vectors_without_structure(spark):
-    vectors = np.random.default_rng(6).normal(size=(20_000, 64))
+@pytest.mark.parametrize("topics", [0, 30, 1500])
+def test_graph_finds_the_nearest_of_thousands_of_centres(topics):
+    rng = np.random.default_rng(7)
+    vectors = rng.normal(size=(20_512, 32))
+    if topics:
+        vectors = 0.1 * vectors + rng.normal(size=(topics, 32))[rng.integers(0, topics, len(vectors))]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    centres = fit_clusters(vectors[512:], 4096)
+    graph = CentreGraph(centres)
+    found = np.concatenate([graph.search(vectors[i:i + 128], 1.25)[0].argmin(axis=1) for i in range(0, 512, 128)])
+    assert np.mean(found == (vectors[:512] @ centres.T).argmax(axis=1)) > 0.95
+
+
+@pytest.mark.parametrize("exact", [False, True])
+@pytest.mark.parametrize("topics", [0, 40])
+def test_neighbours_of_many_vectors(spark, topics, exact):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(20_000, 64))
+    if topics:
+        vectors = 0.05 * vectors + rng.normal(size=(topics, 64))[rng.integers(0, topics, len(vectors))]
     rows = spark.createDataFrame(pa.table({"vec_id": np.arange(20_000), "embedding": list(vectors)}))
-    found = nearest_vectors(rows, F.col("vec_id") % 50 == 0).toPandas().sort_values(["query_id", "rank"])
+    found = nearest_vectors(rows, F.col("vec_id") % 50 == 0, exact=exact).toPandas().sort_values(["query_id", "rank"])
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     score = unit[::50] @ unit.T
     score[np.arange(400), np.arange(0, 20_000, 50)] = -9
-    assert found.vec_id.tolist() == np.argsort(-score, axis=1)[:, :5].ravel().tolist()
+    wanted, got = np.argsort(-score, axis=1)[:, :5], found.vec_id.to_numpy().reshape(400, 5)
+    hits = sum(len(set(a) & set(b)) for a, b in zip(wanted.tolist(), got.tolist(), strict=True))
+    assert hits == 2000 if exact else hits >= 1900
+
+
+def test_tiny_and_huge_numbers_and_repeated_ids(spark):
+    rows = [(0, [1e-200, 0.0]), (1, [1e200, 1e199]), (2, [1.0, 1.0]), (2, [0.0, 1.0]), (50, [0.0, -3.0]), (50, [5.0, 0.0])]
+    found = nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0)
+    near = {(r.query_id, r["rank"]): (r.vec_id, round(r.score, 6)) for r in found.collect()}
+    assert near == {(0, 1): (50, 1.0), (0, 2): (1, 0.995037), (0, 3): (2, 0.707107),
+                    (50, 1): (0, 0.0), (50, 2): (1, -0.099504), (50, 3): (2, -0.707107)}
 
 
 def test_components_of_a_long_path_and_a_star(spark):
