@@ -2,17 +2,18 @@
 
 Training and scoring are distributed MLlib estimators; only model
 coefficients and cluster centres (small, bounded by the feature and cluster
-counts) live on the driver.
+counts) live on the driver.  Words and tags are hashed into a fixed number of
+features, so no vocabulary is collected and none is cut.
 """
 
 from __future__ import annotations
 
+from math import isclose
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (
-    CountVectorizer, HashingTF, IDF, Imputer, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler,
-)
+from pyspark.ml.feature import HashingTF, IDF, Imputer, RegexTokenizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,34 +23,37 @@ from snapcat.functions.text import parse_decimal
 
 ECO_NUMBERS = ("energy_kcal_100g", "fat_100g", "saturated_fat_100g", "carbohydrates_100g", "sugars_100g",
                "proteins_100g", "nutrition_score_fr_100g")
+#: Features that categories and tags are hashed into.
+TAG_FEATURES = 1 << 14
 
 
 def eco_features(dump: DataFrame) -> DataFrame:
-    """Model inputs for the eco score: category, tag lists and parsed nutrients; ``label`` when known."""
+    """Model inputs for the eco score: category and tags, each marked with its kind, and parsed nutrients; ``label`` when known."""
     eco = parse_decimal("ecoscore_score")
+
+    def marked(kind: str, tags):
+        return F.transform(F.coalesce(F.filter(tags, lambda t: t != ""), F.array().cast("array<string>")),
+                           lambda t: F.concat(F.lit(kind), t))
+
     return dump.select(
         "code",
-        F.coalesce(F.nullif(F.col("main_category"), F.lit("")), F.lit("(none)")).alias("main_cat"),
-        F.coalesce(F.filter(split_tags("labels_tags"), lambda t: t != ""), F.array()).alias("label_tags"),
-        F.coalesce(F.filter(split_tags("categories_tags"), lambda t: t != ""), F.array()).alias("cat_tags"),
+        F.concat(F.array(F.concat(F.lit("main "), F.coalesce(F.nullif(F.col("main_category"), F.lit("")), F.lit("(none)")))),
+                 marked("label ", split_tags("labels_tags")), marked("category ", split_tags("categories_tags"))).alias("tags"),
         *[parse_decimal(c).alias(c) for c in ECO_NUMBERS],
         F.when((eco >= 0) & (eco <= 100), eco).alias("label"),
     )
 
 
 def fit_ecoscore(labeled: DataFrame) -> PipelineModel:
-    """Fit a regularized linear model of the eco score on one-hot category, tag counts and nutrients."""
+    """Fit a regularized linear model of the eco score on hashed category and tags, and nutrients."""
     imputed = [f"{c}_i" for c in ECO_NUMBERS]
     stages = [
-        StringIndexer(inputCol="main_cat", outputCol="main_idx", handleInvalid="keep"),
-        OneHotEncoder(inputCol="main_idx", outputCol="main_vec", handleInvalid="keep"),
-        CountVectorizer(inputCol="label_tags", outputCol="label_vec", binary=True, minDF=5.0),
-        CountVectorizer(inputCol="cat_tags", outputCol="cat_vec", binary=True, minDF=5.0),
+        HashingTF(inputCol="tags", outputCol="tag_vec", binary=True, numFeatures=TAG_FEATURES),
         Imputer(inputCols=list(ECO_NUMBERS), outputCols=imputed, strategy="median"),
-        VectorAssembler(inputCols=["main_vec", "label_vec", "cat_vec", *imputed], outputCol="features",
+        VectorAssembler(inputCols=["tag_vec", *imputed], outputCol="features",
                         handleInvalid="keep"),
         LinearRegression(featuresCol="features", labelCol="label", regParam=0.05, elasticNetParam=0.0,
-                         maxIter=100),
+                         maxIter=30, solver="l-bfgs"),
     ]
     return Pipeline(stages=stages).fit(labeled)
 
@@ -91,14 +95,14 @@ CENTRE_SCHEMA = ("cluster int, c_energy double, c_fat double, c_saturated_fat do
 CLUSTER_SCHEMA = "code string, " + CENTRE_SCHEMA
 
 
-def nutrient_clusters(rows: DataFrame, k: int = 8, seed: int = 7, max_rounds: int = 50) -> DataFrame:
+def nutrient_clusters(rows: DataFrame, k: int = 8, seed: int = 7, max_rounds: int = 1000) -> DataFrame:
     """Assign every point to one of ``k`` clusters by its unscaled nutrient vector.
 
     MLlib k-means (k-means|| start) finds the centres; then Lloyd rounds are
-    run as Spark aggregations until the assignment is stable, so that every
-    point's centre is its nearest and every centre is the mean of its points.
-    Each round moves only ``k`` centres (a bounded broadcast) and one grouped
-    aggregation.
+    run as Spark aggregations until no centre moves by more than rounding, so
+    that every point's centre is its nearest and every centre is the mean of its
+    points.  Each round moves only ``k`` centres (a bounded broadcast) and one
+    grouped aggregation.  Fails if centres still move after ``max_rounds``.
     """
     pts = rows.filter(F.col("code").isNotNull()).select("code", *NUTRIENT_AXES).dropna(subset=list(NUTRIENT_AXES))
     spark = rows.sparkSession
@@ -112,7 +116,6 @@ def nutrient_clusters(rows: DataFrame, k: int = 8, seed: int = 7, max_rounds: in
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="features").fit(vec)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     try:
-        assigned = None
         for _ in range(max_rounds):
             assigned = _assign(pts, centres)
             # k rows: one mean per cluster.
@@ -121,9 +124,12 @@ def nutrient_clusters(rows: DataFrame, k: int = 8, seed: int = 7, max_rounds: in
             new = [list(c) for c in centres]
             for r in means:
                 new[r["cluster"]] = [float(r[c]) for c in NUTRIENT_AXES]
-            if new == centres:
+            # Means over many tasks differ in their last digits from run to run.
+            if all(isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) for one, other in zip(new, centres) for a, b in zip(one, other)):
                 break
             centres = new
+        else:
+            raise RuntimeError(f"cluster centres still move after {max_rounds} rounds")
         table = spark.createDataFrame([(i, *c) for i, c in enumerate(centres)], CENTRE_SCHEMA)
         return _assign(pts, centres).select("code", "cluster").join(F.broadcast(table), "cluster").select(
             "code", "cluster", "c_energy", "c_fat", "c_saturated_fat", "c_carbohydrates", "c_sugars", "c_proteins")

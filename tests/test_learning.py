@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from snapcat.operators import learning as ml
@@ -73,3 +74,8 @@ def test_fewer_distinct_points_than_clusters(spark):
     assert {c for c, _ in out.values()} == {0, 1, 2}
     assert out["0"] == out["1"] and out["3"] == out["4"] and out["2"][1] == 200.0
     assert ml.nutrient_clusters(df.limit(0)).count() == 0
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark):
+    with pytest.raises(RuntimeError, match="still move"):
+        ml.nutrient_clusters(inputs.current(spark, data_dir("sf0.01")), max_rounds=0)
