@@ -62,6 +62,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--quarantine")
     parser.add_argument("--as-of", type=int, dest="as_of")
     parser.add_argument("--out")
+    parser.add_argument("--buckets", type=int)
     parser.add_argument("--rows", type=int, default=30)
     parser.add_argument("--endpoint")
     parser.add_argument("--run-id", type=int, dest="run_id", default=1)
@@ -77,7 +78,7 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.job == "bootstrap":
         dump = read_dump(spark, args.dump, args.sep, args.quote)
-        out = {"published": jobs.run_bootstrap(spark, dump, args.root, args.as_of, spec)}
+        out = {"published": jobs.run_bootstrap(spark, dump, args.root, args.as_of, spec, buckets=args.buckets)}
     elif args.job == "import":
         out = {"published": [path for _, path in import_csv_catalog(spark, args.csv_root, args.root, spec.name)]}
     elif args.job == "stage":

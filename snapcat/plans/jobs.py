@@ -24,8 +24,9 @@ from snapcat.sinks import fs
 from snapcat.sources import records as rec
 from snapcat.sources.csv_catalog import read_csv_version, write_csv_version
 from snapcat.sources.delimited import read_csv_table, type_catalog_text, write_csv_table
+from snapcat.sources.buckets import bucket_count
 from snapcat.sources.snapshots import (
-    VersionSuperseded, publish_snapshot, read_committed, read_version, root_version,
+    VersionSuperseded, committed_data, publish_snapshot, read_committed, read_version, root_version,
 )
 from snapcat.spec import CATALOG_COLUMNS, CHOCOLATES_FR, RECORD_KEYS, CatalogSpec
 
@@ -100,9 +101,12 @@ def merge_counts(base: DataFrame, delta: DataFrame, spec: CatalogSpec = CHOCOLAT
 # ---------------------------------------------------------------- jobs with side effects
 
 def run_bootstrap(spark: SparkSession, dump: DataFrame, root: str, as_of: int,
-                  spec: CatalogSpec = CHOCOLATES_FR, fmt: str = "parquet") -> str:
-    """Publish the first catalog version ``<name>_<as_of>`` cut from the dump."""
-    return publish_snapshot(bootstrap_rows(dump, spec), root, spec.name, as_of, fmt=fmt)
+                  spec: CatalogSpec = CHOCOLATES_FR, fmt: str = "parquet", buckets: int | None = None) -> str:
+    """Publish the first catalog version ``<name>_<as_of>`` cut from the dump.
+
+    With ``buckets``, it and the versions that follow it are laid out by code, so versions are joined without a shuffle.
+    """
+    return publish_snapshot(bootstrap_rows(dump, spec), root, spec.name, as_of, fmt=fmt, buckets=buckets)
 
 
 def run_bootstrap_all(spark: SparkSession, dump: DataFrame, root: str, as_of: int, specs: Sequence[CatalogSpec]) -> list[str]:
@@ -172,18 +176,21 @@ def run_apply(spark: SparkSession, delta: DataFrame, root: str, as_of: int,
     """
     winners = materialized_winners(delta, spec)
 
-    def merged(rows: DataFrame, source: str, parent: int | None, replace: bool) -> tuple[str, MergeCounts]:
+    def merged(rows: DataFrame, source: str, parent: int | None, replace: bool,
+               buckets: int | None = None) -> tuple[str, MergeCounts]:
         counts = merge_counts(rows, delta, spec, winners)
         log.info("merge into %s: %s", source, counts)
         return publish_snapshot(applied_rows(rows, delta, spec, winners), root, spec.name, as_of, keep=keep, fmt=fmt,
-                                replace_partial=replace, parent=parent), counts
+                                replace_partial=replace, parent=parent, buckets=buckets), counts
 
     if base is not None:
         return merged(base, "the given rows", None, replace_partial)
     while True:
         parent, directory = root_version(spark, root, spec.name)
+        current = f"{root.rstrip('/')}/{directory}"
         try:
-            return merged(read_committed(spark, f"{root.rstrip('/')}/{directory}", fmt), directory, parent, replace_partial)
+            return merged(read_committed(spark, current, fmt), directory, parent, replace_partial,
+                          bucket_count(spark, committed_data(spark, current)))
         except VersionSuperseded as other:  # each turn follows a version of another job, so there is always progress
             log.warning("merging again: %s", other)
             replace_partial = True

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from snapcat.functions.versions import path_version
 from snapcat.sinks import fs
+from snapcat.sources.buckets import bucket_count, read_buckets, write_buckets
 from snapcat.spec import CATALOG_COLUMNS
 
 SUCCESS = "_SUCCESS"
@@ -115,8 +116,10 @@ def committed_data(spark: SparkSession, version_dir: str) -> str:
 
 
 def read_committed(spark: SparkSession, version_dir: str, fmt: str = "parquet") -> DataFrame:
-    """The catalog rows of one committed version directory."""
-    return spark.read.format(fmt).load(committed_data(spark, version_dir)).select(*CATALOG_COLUMNS)
+    """The catalog rows of one committed version directory; a version in buckets joins others without a shuffle."""
+    data = committed_data(spark, version_dir)
+    rows = read_buckets(spark, data) if bucket_count(spark, data) else spark.read.format(fmt).load(data)
+    return rows.select(*CATALOG_COLUMNS)
 
 
 def version_dirs(spark: SparkSession, root: str, name: str) -> list[tuple[int, str]]:
@@ -154,7 +157,8 @@ _PUBLISHED: set[str] = set()
 
 
 def publish_snapshot(df: DataFrame, root: str, name: str, version: int, keep: int | None = 2,
-                     fmt: str = "parquet", replace_partial: bool = False, parent: int | None = None) -> str:
+                     fmt: str = "parquet", replace_partial: bool = False, parent: int | None = None,
+                     buckets: int | None = None) -> str:
     """Publish rows as committed version ``<name>_<version>`` and retire older versions.
 
     The rows are written to a fresh ``attempt=<id>`` folder inside the version
@@ -170,14 +174,20 @@ def publish_snapshot(df: DataFrame, root: str, name: str, version: int, keep: in
 
     ``parent`` names the version that the rows were built on.  The commit then fails with ``VersionSuperseded`` if another
     job has published since, so of two jobs that start from one version only one can follow it, and the other's caller merges again.
+    With ``buckets``, the rows are laid out by code in so many parts (see ``write_buckets``).
     """
+    if buckets and fmt != "parquet":
+        raise ValueError("only Parquet versions can have buckets")
     spark = df.sparkSession
     target = f"{root.rstrip('/')}/{name}_{int(version)}"
     if fs.exists(spark, target):
         if fs.exists(spark, f"{target}/{SUCCESS}") or not replace_partial:
             raise FileExistsError(f"version {name}_{version} already exists under {root}")
     attempt = f"attempt={uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").format(fmt).save(f"{target}/{attempt}")
+    if buckets:
+        write_buckets(df, f"{target}/{attempt}", buckets)
+    else:
+        df.write.mode("errorifexists").format(fmt).save(f"{target}/{attempt}")
     if parent is not None:
         _follow(spark, root, name, parent, int(version), attempt)
     fs.commit_text(spark, f"{target}/{SUCCESS}", attempt)
