@@ -229,12 +229,11 @@ def nearest_vectors(vectors: DataFrame, is_query, count: int = 5, id_col: str =
                     vector_col: str = "embedding", exact: bool = False) -> DataFrame:
     """For every row that ``is_query`` holds for, its ``count`` nearest other rows: query_id, rank, vec_id and score.
 
-    Nearness is the cosine of the original vectors in double precision; ties go to the smaller id.  Nine in ten of the true
-    neighbours are found at least, all of them if ``exact``, which reads more.  Ids should be unique: of rows
-    that share one, that with the smallest vector asks, and a query near several of them can return fewer rows.  Vectors that are null, zero
-    or of another length than most, and those with a null or non-finite number, take no part, nor do null ids.  Copies of one
-    vector tie everywhere, so they are one entry that names the ``count`` + 1 smallest ids, which are all that can be in a
-    result.
+    Nearness is the cosine of the original vectors in double precision; ties go to the smaller id.  Some neighbours can be missed,
+    fewer than one in ten in tests; ``exact`` finds all of them and reads more.  Vectors that are null, zero or of another length
+    than most, and those with a null or non-finite number, take no part, nor do null ids.  Copies of one vector tie everywhere, so
+    they are one entry that names the ``count`` + 1 smallest ids, which are all that can be in a result.  Ids should be unique: of
+    rows that share one, that with the smallest vector asks, and a query near several of them can return fewer rows.
     """
     numbers = F.col(vector_col).cast("array<double>")
     rows = vectors.where(F.col(id_col).isNotNull() & numbers.isNotNull()).select(
