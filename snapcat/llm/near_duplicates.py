@@ -198,8 +198,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_
              .select("leader", "node", "chunk", F.least("chunk", "other").alias("low"),
                      F.greatest("chunk", "other").alias("high")))
     wanted = first.join(met.select("node").distinct(), "node", "left_semi").select("node", "id", "text_hash")
-    texts = (rows.join(wanted.withColumnRenamed("id", "id1"), "text_hash").where("id <=> id1")
-             .select("node", "text"))
+    # Saved, so that the whole texts of this shuffle are off the disks before the next ones deal out those that met.
+    texts = saved(rows.join(wanted.withColumnRenamed("id", "id1"), "text_hash").where("id <=> id1")
+                  .select("node", "text"), "candidate-texts")
     links = (dealt.join(texts, "node").select("leader", "low", "high", "chunk", "node", "text")
              .groupBy("leader", "low", "high").applyInArrow(_verified(size, percent), "a bigint, b bigint"))
     labels = connected_components(links)
