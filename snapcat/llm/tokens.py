@@ -5,12 +5,15 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable
+from itertools import chain
 
 import numpy as np
 
 #: A blank or line end between two characters that are not white space: byte-level tokenizers begin a token there.
 _BETWEEN = re.compile(r"(?<=\S)(?=[ \n]\S)")
-_UNEVEN = re.compile(r"\s[ \n]|[ \n]\s")
+#: Without any of these, all white space of a text is single blanks and line ends.
+_UNEVEN = ("  ", " \n", "\n ", "\n\n",
+           *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"))
 #: Words kept with their ids in each Python process (twice as many at most), and the longest that is kept.
 KEPT_WORDS, LONGEST_KEPT = 900_000, 40
 
@@ -34,6 +37,10 @@ class TokenEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        #: How many bytes of text each token stands for: byte-level tokens are written with one character for each.
+        self.token_bytes = np.zeros(max(self.tokenizer.get_vocab().values(), default=0) + 1, np.int64)
+        for token, number in self.tokenizer.get_vocab().items():
+            self.token_bytes[number] = len(token)
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -44,7 +51,7 @@ class TokenEncoder:
             self.known, self.older = {}, self.known
         known, older = self.known, self.older
         new, ended = set(), []
-        for piece in {p for pieces in split for p in pieces if p not in known}:
+        for piece in set(chain.from_iterable(split)).difference(known):
             if piece in older:
                 known[piece] = older[piece]
             elif piece[-1:] in (".", ",") and piece[-2:-1].isalpha():  # a sign after a letter is a token of its own
@@ -55,9 +62,7 @@ class TokenEncoder:
                 new.add(piece)
         todo = [*new, ".", ","]
         for at in range(0, len(todo), 10_000):
-            part = todo[at:at + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                known[word] = np.array(found.ids, self.dtype).tobytes()
+            self._encode_words(todo[at:at + 10_000], known)
         for piece in ended:
             known[piece] = known[piece[:-1]] + known[piece[-1]]
         out = [b"".join(map(known.__getitem__, pieces)) for pieces in split]
@@ -67,9 +72,34 @@ class TokenEncoder:
         return out
 
 
+    def _encode_words(self, todo: list[str], known: dict[str, bytes]) -> None:
+        """Put the ids of new words into ``known``.
+
+        Words that begin with their only blank or line end are encoded as one text, which saves the library's cost of a
+        result for each.  The bytes that its tokens stand for tell where each word's ids end.
+        """
+        joined, alone = [], []
+        for word in todo:
+            (joined if word[:1] in (" ", "\n") and not (word[1:2] or " ").isspace() and not word[-1].isspace() else alone).append(word)
+        if joined:
+            found = np.array(self.tokenizer.encode_batch_fast(["".join(joined)], add_special_tokens=False)[0].ids, self.dtype)
+            reached = np.cumsum(self.token_bytes[found])
+            ends = np.cumsum([len(word.encode()) for word in joined])
+            last = np.searchsorted(reached, ends)
+            if last[-1] == len(found) - 1 and np.array_equal(reached[last], ends):
+                data, begin = found.tobytes(), 0
+                for word, end in zip(joined, ((last + 1) * self.dtype.itemsize).tolist(), strict=True):
+                    known[word] = data[begin:end]
+                    begin = end
+            else:  # a token that stands for other bytes than its own, as one for unknown characters
+                alone += joined
+        for word, own in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False), strict=True):
+            known[word] = np.array(own.ids, self.dtype).tobytes()
+
+
 def _pieces(text: str) -> list[str]:
     """The text cut before every single blank or line end between words."""
-    if _UNEVEN.search(text):
+    if any(map(text.__contains__, _UNEVEN)):
         return _BETWEEN.split(text)
     out = []
     for line in text.split("\n"):

@@ -20,7 +20,7 @@ from snapcat.llm.passages import remove_repeated_passages
 from snapcat.llm.quality import QualityModel, document_quality, fit_quality, marginals, score_quality
 from snapcat.llm.records import read_one, read_record, read_token_records, write_token_records
 from snapcat.llm.secrets import RULES, SecretScanner, find_secrets
-from snapcat.llm.tokens import encoder, tokenizer_path
+from snapcat.llm.tokens import TokenEncoder, encoder, tokenizer_path
 from tests.conftest import data_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -151,6 +151,20 @@ def test_word_wise_encoding_equals_whole_text_encoding():
     assert [np.frombuffer(x, tool.dtype).tolist() for x in tool.encode(own)] == [x[:-1] for x in reference_ids(own, 0)]
 
 
+def test_new_words_are_encoded_as_one_text():
+    tool, asked = TokenEncoder(tokenizer_path()), []
+
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    tokenizer, tool.tokenizer = tool.tokenizer, Recorder()
+    own = " ".join(f"wörd{i}x" for i in range(1000))
+    assert np.frombuffer(tool.encode([own])[0], tool.dtype).tolist() == tokenizer.encode(own).ids
+    assert len(asked) < 10
+
+
 def test_token_records_round_trip(spark, docs, texts, scratch):
     files = write_token_records(docs, f"file://{scratch}/records")
     rows = read_token_records(files).orderBy("id").collect()
