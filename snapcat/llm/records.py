@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from snapcat.llm.tokens import encoder, tokenizer_path
 from snapcat.llm.words import text_slices
-from snapcat.llm.work import read_table, saved
+from snapcat.llm.work import read_table, release_memory, saved
 from snapcat.sinks.fs import fresh_dir, mkdirs
 
 _DOCUMENT = "<?qB"
@@ -85,6 +85,7 @@ def write_token_records(docs: DataFrame, folder: str, vocabulary: str | None = N
                 index.write(np.array(places, "<i8").tobytes())
             yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "path": [f"{folder}/{name}"],
                                               "records": [len(places)], "tokens": [tokens]})
+        release_memory()
 
     mkdirs(docs.sparkSession, folder)
     ordered = (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -116,6 +117,7 @@ def read_token_records(files: DataFrame) -> DataFrame:
                             out, size = [], 0
                 if out:
                     yield _batch(out)
+        release_memory()
 
     return (placed.select("path", "start").repartition("path")
             .mapInArrow(read, "id bigint, start bigint, n_tokens bigint, ids binary"))

@@ -15,7 +15,7 @@ _BETWEEN = re.compile(r"(?<=\S)(?=[ \n]\S)")
 _UNEVEN = ("  ", " \n", "\n ", "\n\n",
            *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"))
 #: Words kept with their ids in each Python process (twice as many at most), and the longest that is kept.
-KEPT_WORDS, LONGEST_KEPT = 900_000, 40
+KEPT_WORDS, LONGEST_KEPT = 400_000, 40
 
 
 def tokenizer_path(path: str | None = None) -> str:
