@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapcat.llm.tokens import encoder, tokenizer_path
+from snapcat.llm.tokens import SLICE_BYTES, encoder, tokenizer_path
 from snapcat.llm.words import text_slices
 from snapcat.llm.work import read_table, release_memory, saved
 from snapcat.sinks.fs import fresh_dir, mkdirs
@@ -66,14 +66,14 @@ def write_token_records(docs: DataFrame, folder: str, vocabulary: str | None = N
     def write(batches: Iterator[pa.RecordBatch]):
         part, store, at, tokens, places = TaskContext.get().partitionId(), None, 0, 0, []
         for batch in batches:
-            for rows, _ in text_slices(batch, "text") if batch.num_rows else ():
+            for rows, texts in text_slices(batch, "text", SLICE_BYTES) if batch.num_rows else ():
                 if store is None:
                     system, base = arrow_fs.FileSystem.from_uri(folder)
                     name = f"part-{part:06d}-{uuid.uuid4().hex[:12]}.records"
                     store = system.open_output_stream(f"{base}/{name}")
                     ids = encoder(path)
                     end = np.array([end_id], ids.dtype).tobytes()
-                for key, own in zip(rows.column(0).to_pylist(), ids.encode(rows.column(1).to_pylist()), strict=True):
+                for key, own in zip(rows.column(0).to_pylist(), ids.encode_bytes(texts), strict=True):
                     record = framed(struct.pack(_DOCUMENT, key is not None, key or 0, ids.dtype.itemsize) + own + end)
                     store.write(record)
                     places.append(at)

@@ -165,6 +165,27 @@ def test_new_words_are_encoded_as_one_text():
     assert len(asked) < 10
 
 
+def test_words_of_letters_need_the_merges_only():
+    tool, asked = TokenEncoder(tokenizer_path()), []
+
+    class Recorder:
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    tokenizer, tool.tokenizer = tool.tokenizer, Recorder()
+    own = ["(blorp) Blörp; zwörf!\nvarné-quem \"ждлор\"", "blorp's, zwörf", None, ""]
+    assert [np.frombuffer(x, tool.dtype).tolist() for x in tool.encode(own)] == [x[:-1] for x in reference_ids(own, 0)]
+    assert not re.search(r"\w{2}", " ".join(asked))
+
+
+def test_places_between_words_hold_beside_any_white_space_and_sign():
+    rng, tool = random.Random(4), encoder(tokenizer_path())
+    bits = [*" \n\t\x1c\x85\xa0\u1680\u2003\u2028\u3000'.-(«“”×÷\u0301\x00", "'s", "'re", "ab", "é", "з", "日", "א", "ʰ", "7", " "]
+    own = ["".join(rng.choices(bits, k=rng.randint(0, 20))) for _ in range(5000)]
+    assert [np.frombuffer(x, tool.dtype).tolist() for x in tool.encode(own)] == [x[:-1] for x in reference_ids(own, 0)]
+
+
 def test_token_records_round_trip(spark, docs, texts, scratch):
     files = write_token_records(docs, f"file://{scratch}/records")
     rows = read_token_records(files).orderBy("id").collect()
