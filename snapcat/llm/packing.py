@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapcat.llm.tokens import encoder, tokenizer_path
+from snapcat.llm.tokens import SLICE_BYTES, encoder, tokenizer_path
 from snapcat.llm.words import text_slices
 from snapcat.llm.work import map_batches, read_table, saved
 
@@ -132,8 +132,8 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, vocabulary: str | None
     def encode(batch: pa.RecordBatch):
         ids = encoder(path)
         end = np.array([end_id], ids.dtype).tobytes()
-        for rows, _ in text_slices(batch, "text"):
-            own = [x + end for x in ids.encode(rows.column(1).to_pylist())]
+        for rows, texts in text_slices(batch, "text", SLICE_BYTES):
+            own = [x + end for x in ids.encode_bytes(texts)]
             yield pa.RecordBatch.from_arrays(
                 [rows.column(0), pa.array(own, pa.binary()),
                  pa.array([len(x) // ids.dtype.itemsize for x in own], pa.int64())], ["id", "ids", "n"])
