Compare dump lines by digest in duplicate_code_report

Symptom: duplicate_code_report shuffled about six times as many bytes as it read, as every line of the dump went through the shuffle with all its 33 texts.
Evidence: over 0.03 GB, 172 of the 177 MB shuffled were written by the first grouping, by code and all other columns.
Fix: lines are grouped by code and a SHA-256 digest of all columns, taken where the line is read; NULL, empty and shifted texts stay apart.
Effect: at 1 GB of input CPU 244 -> 192 s, shuffle 1.78 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 352 -> 134 MB; at 6 GB of input CPU 768 -> 437 s, shuffle 10.70 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.85 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 839 -> 369 MB; with hot keys, at 1 GB of input CPU 188 -> 175 s, shuffle 1.79 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 352 -> 134 MB.

@@ -82,13 +82,20 @@ def blanked_rows_audit(rows: DataFrame, columns=CATALOG_COLUMNS) -> DataFrame:
     )
 
 
+def _line_digest(columns) -> Column:
+    """SHA-256 of a whole line of text columns; the lengths in front keep NULL, '' and shifted texts apart."""
+    lengths = [F.coalesce(F.octet_length(c), F.lit(-1)) for c in columns]
+    return F.unhex(F.sha2(F.concat_ws(",", *lengths, *columns), 256))
+
+
 def duplicate_code_report(dump: DataFrame, columns) -> DataFrame:
     """Codes on more than one line: how many lines and how many distinct lines.
 
     Lines are first counted per distinct (code, line) — combined map-side, so
-    exact repeats of a hot code shrink before the shuffle — then per code.
+    exact repeats of a hot code shrink before the shuffle — then per code.  A
+    digest stands for the line, so its texts are not shuffled.
     """
-    per_line = dump.groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
+    per_line = dump.groupBy("code", _line_digest(columns).alias("line")).agg(F.count(F.lit(1)).alias("n"))
     return (
         per_line.groupBy("code")
         .agg(F.sum("n").cast("bigint").alias("n_rows"), F.count(F.lit(1)).cast("bigint").alias("n_distinct_rows"))
