@@ -9,6 +9,7 @@ exactly are laid end to end and cut; the last of these sequences are powers of t
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from snapcat.llm.tokens import SLICE_BYTES, encoder, tokenizer_path
 from snapcat.llm.words import text_slices
-from snapcat.llm.work import map_batches, read_table, saved
+from snapcat.llm.work import map_batches, read_table, release_memory, saved
 
 
 def best_filling(counts: dict[int, int], room: int) -> dict[int, int]:
@@ -129,58 +130,66 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, vocabulary: str | None
     """
     path, kind = tokenizer_path(vocabulary), docs.schema[id_col].dataType.simpleString()
 
-    def encode(batch: pa.RecordBatch):
-        ids = encoder(path)
+    def encode(batches: Iterator[pa.RecordBatch]):
+        ids, before = encoder(path), 0  # whole sequences of the rows that this task has encoded so far
         end = np.array([end_id], ids.dtype).tobytes()
-        for rows, texts in text_slices(batch, "text", SLICE_BYTES):
-            own = [x + end for x in ids.encode_bytes(texts)]
-            yield pa.RecordBatch.from_arrays(
-                [rows.column(0), pa.array(own, pa.binary()),
-                 pa.array([len(x) // ids.dtype.itemsize for x in own], pa.int64())], ["id", "ids", "n"])
+        for batch in batches:
+            for rows, texts in text_slices(batch, "text", SLICE_BYTES) if batch.num_rows else ():
+                own = [x + end for x in ids.encode_bytes(texts)]
+                n = np.array([len(x) // ids.dtype.itemsize for x in own])
+                full = n // capacity
+                after = before + np.cumsum(full)
+                cuts = (full * capacity * ids.dtype.itemsize).tolist()
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column(0), pa.array([x[:c] for x, c in zip(own, cuts, strict=True)], pa.binary()),
+                     pa.array([x[c:] for x, c in zip(own, cuts, strict=True)], pa.binary()), pa.array(n, pa.int64()),
+                     pa.array(after - full, pa.int64())], ["id", "whole", "remainder", "n", "before"])
+                before = int(after[-1])
+        release_memory()
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    encoded = saved(map_batches(rows, encode, f"id {kind}, ids binary, n bigint")
+    encoded = saved(rows.mapInArrow(encode, f"id {kind}, whole binary, remainder binary, n bigint, before bigint")
                     .withColumn("row", F.monotonically_increasing_id()), "token-ids")
 
     # A row's number has its write task in the upper bits: ranks are counted within tasks, then moved by the tasks before.
-    lengths = encoded.select("row", F.shiftright("row", 33).alias("task"), (F.col("n") % capacity).alias("rest"),
-                             F.floor(F.col("n") / capacity).alias("full"))
-    plan = plan_packing({r.rest: r["count"] for r in lengths.where("rest > 0").groupBy("rest").count().collect()},
-                        capacity)
+    encoded = encoded.withColumns({"task": F.shiftright("row", 33), "rest": F.col("n") % capacity,
+                                   "full": F.floor(F.col("n") / capacity)})
+    remainders = encoded.where("rest > 0")
+    plan = plan_packing({r.rest: r["count"] for r in remainders.groupBy("rest").count().collect()}, capacity)
+    tail = plan.tail + len(plan.ends) + int(plan.ends[0]) // capacity
+
+    # Whole sequences, most of a long text, are not shuffled: to be numbered they need just one number for each write task.
+    by_task = encoded.groupBy("task").agg(F.sum("full").alias("count")).select("task", F.coalesce(F.sum("count").over(
+        Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("tasks_before"))
+    whole = encoded.where("full > 0").join(F.broadcast(by_task), "task").select(
+        "id", F.col("whole").alias("ids"), F.lit(0).cast("bigint").alias("first"), "n", F.expr(
+            f"transform(sequence(0, full - 1), i -> struct(i * {capacity} as start, {capacity} as length, "
+            f"{tail} + tasks_before + before + i as sequence, 0 as offset))").cast(_CUTS).alias("cuts"))
+
     earlier = Window.partitionBy("rest").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    by_rest = lengths.groupBy("task", "rest").agg(F.count("*").alias("count")).select(
+    by_rest = remainders.groupBy("task", "rest").agg(F.count("*").alias("count")).select(
         "task", "rest", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("ranks_before"))
-    by_task = lengths.groupBy("task").agg(F.sum("full").alias("count")).select("task", F.coalesce(F.sum("count").over(
-        Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("full_before"))
-    ranked = (lengths
+    ranked = (remainders.select("row", "task", "rest")
               .withColumn("rank", F.row_number().over(Window.partitionBy("task", "rest").orderBy("row")) - 1)
-              .withColumn("before", F.sum("full").over(Window.partitionBy("task").orderBy("row")) - F.col("full"))
-              .join(by_rest, ["task", "rest"]).join(by_task, "task")
-              .select("row", "rest", (F.col("rank") + F.col("ranks_before")).alias("rank"),
-                      (F.col("before") + F.col("full_before")).alias("first_full")))
-    tail = plan.tail + len(plan.ends) + int(plan.ends[0]) // capacity
+              .join(by_rest, ["task", "rest"]).select("row", "rest", (F.col("rank") + F.col("ranks_before")).alias("rank")))
 
     def place(batch: pa.RecordBatch):
         length, rank = (batch.column(i).to_numpy().astype(np.int64) for i in (1, 2))
-        some = np.flatnonzero(length)
-        cuts: list[list] = [[] for _ in range(len(length))]
-        for i, own in zip(some.tolist(), place_pieces(plan, capacity, length[some], rank[some]) if len(some) else [],
-                          strict=True):
-            cuts[i] = [dict(zip(("start", "length", "sequence", "offset"), c, strict=True)) for c in own]
+        cuts = [[dict(zip(("start", "length", "sequence", "offset"), c, strict=True)) for c in own]
+                for own in place_pieces(plan, capacity, length, rank)]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(3), pa.array(cuts, pa.list_(pa.struct(
-                [(k, pa.int64()) for k in ("start", "length", "sequence", "offset")])))], ["row", "first_full", "cuts"])
+            [batch.column(0), pa.array(cuts, pa.list_(pa.struct(
+                [(k, pa.int64()) for k in ("start", "length", "sequence", "offset")])))], ["row", "cuts"])
 
-    placed = map_batches(ranked, place, f"row bigint, first_full bigint, cuts {_CUTS}")
+    placed = remainders.join(map_batches(ranked, place, f"row bigint, cuts {_CUTS}"), "row").select(
+        "id", F.col("remainder").alias("ids"), (F.col("full") * capacity).alias("first"), "n", "cuts")
 
     def cut(batch: pa.RecordBatch):
         dtype, out, size = encoder(path).dtype, [], 0
-        for key, own, first, cuts in zip(*(batch.column(i) for i in range(4)), strict=True):
+        for key, own, first, n, cuts in zip(*(batch.column(i) for i in range(5)), strict=True):
             ids = np.frombuffer(own.as_buffer(), dtype).astype("<u4")
-            full = len(ids) // capacity
-            pieces = [(i * capacity, capacity, tail + first.as_py() + i, 0) for i in range(full)]
-            pieces += [(full * capacity + c["start"], c["length"], c["sequence"], c["offset"]) for c in cuts.as_py()]
-            out += [(key.as_py(), s, n, ids[s:s + n].tobytes(), len(ids), q, o) for s, n, q, o in pieces]
+            doc, begin, tokens = key.as_py(), first.as_py(), n.as_py()
+            out += [(doc, begin + s, k, ids[s:s + k].tobytes(), tokens, q, o) for s, k, q, o in map(dict.values, cuts.as_py())]
             size += ids.nbytes
             if size > 1 << 22:
                 yield piece_batch(out, batch.schema.field(0).type)
@@ -188,7 +197,7 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, vocabulary: str | None
         if out:
             yield piece_batch(out, batch.schema.field(0).type)
 
-    return map_batches(encoded.join(placed, "row").select("id", "ids", "first_full", "cuts"), cut,
+    return map_batches(whole.union(placed), cut,
                        f"id {kind}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, "
                        "offset bigint")
 

@@ -239,6 +239,33 @@ def test_packing_keeps_every_token_id_once_without_padding(docs, texts):
         assert at <= 256 and at & (at - 1) == 0
 
 
+def test_packed_sequences_are_full_for_repeated_and_missing_ids_of_several_tasks(spark, texts):
+    rows = [(None if i % 5 == 0 else i % 7, t) for i, t in enumerate(texts)]
+    packed = pack_documents(spark.createDataFrame(rows, "doc_id int, text string").repartition(5), capacity=64).collect()
+    filled = defaultdict(int)
+    for r in packed:
+        filled[r.sequence_id] += r.length
+    ids = defaultdict(list)
+    for (key, _), own in zip(rows, reference_ids(texts, 1), strict=True):
+        ids[key] += own
+    assert max(filled.values()) == 64 and sum(n < 64 for n in filled.values()) <= 6
+    found = defaultdict(list)
+    for r in packed:
+        found[r.id] += np.frombuffer(r.ids, "<u4").tolist()
+    assert {k: sorted(v) for k, v in found.items()} == {k: sorted(v) for k, v in ids.items()}
+
+
+def test_only_remainders_of_documents_are_shuffled(spark, docs):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a large table
+    try:
+        packed = pack_documents(docs, capacity=64)
+        text = spark._jvm.PythonSQLUtils.explainString(packed._jdf.queryExecution(), "formatted")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    columns = {c for x in re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", text) for c in re.findall(r"(\w+)#", x)}
+    assert "remainder" in columns and not columns & {"whole", "ids", "text"}
+
+
 def test_edited_test_items_are_found_and_clean_documents_are_not(spark, texts):
     item = " ".join(texts[7].split()[:40])
     edited = item.split()
